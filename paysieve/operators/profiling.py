@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paysieve.fields import KEY, LABEL
 from paysieve.functions.numbers import without_nan
-from paysieve.functions.sql import array_of, literal, quoted
+from paysieve.functions.sql import array_of, is_one_of, literal, quoted
 from paysieve.operators.columns import keep_columns, numeric_columns, text_columns
 from paysieve.operators.ordered import lower_median, running_sums
 from paysieve.operators.partitioning import spread_small
@@ -23,6 +23,8 @@ from paysieve.sources.tables import small_table
 # A column with a larger share of nulls among the training rows is not used.
 MAX_NULL_SHARE = 0.9
 
+_FLOATING = ("double", "float")
+
 
 def cells(table: DataFrame, values: Iterable[str], value_type: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and SQL expression in ``values``: its ``position`` from 0 and its ``value``."""
@@ -49,7 +51,7 @@ def _per_column(figures: DataFrame, columns: Sequence[str], zeros: Sequence[str]
 def null_counts(table: DataFrame) -> DataFrame:
     """Per column: ``n_rows``, ``n_null``, ``n_nan`` and ``null_share``. NaN is not null."""
     states = (
-        f"IF({quoted(name)} IS NULL, NULL, {f'isnan({quoted(name)})' if kind in ('double', 'float') else 'false'})"
+        f"IF({quoted(name)} IS NULL, NULL, {f'isnan({quoted(name)})' if kind in _FLOATING else 'false'})"
         for name, kind in table.dtypes
     )
     counts = cells(table, states, "boolean").groupBy("position").agg(
@@ -120,19 +122,25 @@ def control_totals(table: DataFrame) -> DataFrame:
 
 
 def cardinality(table: DataFrame) -> DataFrame:
-    """Per numeric and text column, how many values it has other than null and NaN, and how many differ."""
-    numeric, text = numeric_columns(table), text_columns(table)
-    kinds = {
-        "numeric": (numeric, number_cells(table, numeric).where("NOT isnan(value)")),
-        "text": (text, cells(table, map(quoted, text), "string")),
-    }
+    """Per column: how many values it has other than null and NaN, and exactly how many of them differ."""
+    floating = [name for name, kind in table.dtypes if kind in _FLOATING]
+    # Everything else is compared as text, which unlike a double tells large neighbouring ids apart.
+    others = [name for name, kind in table.dtypes if kind not in _FLOATING]
     reports = []
-    for kind, (columns, values) in kinds.items():
+    for columns, values in (
+        (floating, number_cells(table, floating).where("NOT isnan(value)")),
+        (others, cells(table, (f"string({quoted(name)})" for name in others), "string")),
+    ):
         counts = values.where("value IS NOT NULL").groupBy("position", "value").count()
         figures = counts.groupBy("position").agg(F.sum("count").alias("n_values"), F.count("*").alias("n_distinct"))
-        reports.append(_per_column(figures, columns, ["n_values", "n_distinct"]).withColumn("kind", F.lit(kind)))
-    both = reports[0].unionByName(reports[1])
-    return both.selectExpr("column_name", "kind", "n_values", "n_distinct", "n_distinct <= 1 AS is_constant")
+        reports.append(_per_column(figures, columns, ["n_values", "n_distinct"]))
+    return DataFrame.unionByName(*reports).selectExpr(
+        "column_name",
+        f"IF({is_one_of('column_name', numeric_columns(table))}, 'numeric', 'text') AS kind",
+        "n_values",
+        "n_distinct",
+        "n_distinct <= 1 AS is_constant",
+    )
 
 
 def medians(table: DataFrame, columns: Sequence[str], max_null_share: float = MAX_NULL_SHARE) -> DataFrame:
