@@ -12,7 +12,7 @@ from paysieve.functions.scores import is_flagged
 from paysieve.models.store import Model
 from paysieve.operators.conform import accepted, fill_absent
 from paysieve.operators.records import count_absent, parse_records
-from paysieve.operators.uploads import parse_uploads
+from paysieve.operators.uploads import parse_files, parse_uploads
 
 ANSWER = (KEY, PROBABILITY, "fraud")
 REJECTION = ("reason", "bad_fields")
@@ -46,6 +46,11 @@ def answer_uploads(uploads: DataFrame, model: Model, catalog: Catalog = UPLOAD_F
     return _answer(parse_uploads(uploads, _wanted(model, catalog), catalog), model, catalog, keep, "line_text")
 
 
+def answer_files(lines: DataFrame, model: Model, catalog: Catalog = UPLOAD_FIELDS) -> DataFrame:
+    """As ``answer_uploads``, for the numbered lines of CSV files."""
+    return _answer(parse_files(lines, _wanted(model, catalog), catalog), model, catalog, lines.columns, "line_text")
+
+
 def with_known_id(answers: DataFrame) -> DataFrame:
     """The answers that name their transaction. An id is null if it was sent so, and 0 if it was left out."""
     return answers.where(F.col(KEY) != 0)

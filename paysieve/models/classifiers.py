@@ -57,7 +57,7 @@ class VectorModel:
 
     def score(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep``, then the classifier's ``raw_score`` for fraud, and ``fraud_probability``."""
-        return self.score_vectors(self.preprocessing.vectors(table, keep), keep)
+        return self.score_vectors(self.preprocessing.vectors(self.preprocessing.pack(table, keep)), keep)
 
     def score_vectors(self, vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
         """As ``score``, for rows that already have their ``features``."""
@@ -72,11 +72,11 @@ def fit_classifier(classifier: Classifier, preprocessing: Preprocessing, vectors
     """Fit a classifier on labelled vectors that ``preprocessing`` made."""
     # Boosting checkpoints its residuals every few trees, provided that the session has a folder for it.
     checkpoint_folder(vectors.sparkSession)
-    # Declaring both classes keeps the output two-valued even if the rows hold only one.
-    two_classes = vectors.withColumn(LABEL, vectors[LABEL].cast("double")).withMetadata(
-        LABEL, {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    )
-    return VectorModel(preprocessing, classifier.fit(two_classes))
+    if isinstance(classifier, RandomForestClassifier):
+        # A forest that has seen no fraud gives no fraud probability at all, unless both classes are declared.
+        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+        vectors = vectors.select("features", vectors[LABEL].cast("double").alias(LABEL, metadata=two_classes))
+    return VectorModel(preprocessing, classifier.fit(vectors))
 
 
 def column_importances(model: VectorModel) -> DataFrame:

@@ -8,7 +8,7 @@ else 0, so null and unseen values leave a column's slots all zero.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -22,7 +22,8 @@ from paysieve.fields import KEY, LABEL
 from paysieve.functions.sql import array_of, literal, quoted
 from paysieve.operators.categories import vocabularies
 from paysieve.operators.columns import numeric_columns, require_columns, text_columns
-from paysieve.operators.partitioning import look_up, spread_small
+from paysieve.operators.packing import NUMBERS, TEXTS, Packed, pack
+from paysieve.operators.partitioning import look_up
 from paysieve.operators.profiling import medians
 from paysieve.session import side_by_side
 from paysieve.sources.scratch import materialize
@@ -34,9 +35,9 @@ SLOTS_SCHEMA = "slot bigint, column_name string, kind string, category string, f
 MAX_INLINE_CATEGORIES = 2000
 
 
-def fill_gaps(table: DataFrame, fills: Mapping[str, float]) -> DataFrame:
-    """The table with null and NaN in the given columns replaced. Types and other values stay as they are."""
-    return table.fillna(dict(fills)) if fills else table
+def fill_gaps(table: DataFrame, learned: DataFrame) -> DataFrame:
+    """Replace null and NaN by the ``medians`` that were learned. Types and other values stay as they are."""
+    return table.fillna(dict(learned.select("column_name", "median_value").collect()))
 
 
 @dataclass(frozen=True)
@@ -75,61 +76,64 @@ class Preprocessing:
             found[slot.column_name][slot.category] = slot.slot
         return dict(found)
 
-    def encode(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``keep``, then ``n_features``, ``n_imputed``, the filled ``numbers`` and the ascending ``hot_slots``."""
+    def pack(self, table: DataFrame, keep: Sequence[str]) -> Packed:
+        """A table's input columns, ready to be encoded. Fails if one is absent. A number matches no category."""
         require_columns(table, self.columns)
-        is_text = set(text_columns(table))
-        text = [b.column_name for b in self.blocks if b.kind == "category" and b.column_name in is_text]
-        raw = array_of((f"double({quoted(block.column_name)})" for block in self._numeric), "double")
-        rows = spread_small(
-            table.selectExpr(*map(quoted, keep), f"{raw} AS _raw", f"{array_of(map(quoted, text), 'string')} AS _text")
-        )
-
-        hot = []
-        for i, name in enumerate(text):
+        categorical = {block.column_name for block in self.blocks if block.kind == "category"}
+        text = [name for name in text_columns(table) if name in categorical]
+        return pack(table, [block.column_name for block in self._numeric], text, keep)
+
+    def encode(self, table: Packed) -> DataFrame:
+        """The kept columns, ``n_features``, ``n_imputed``, the filled ``numbers`` and the ascending ``hot_slots``."""
+        rows, hot = table.rows, []
+        for i, name in enumerate(table.text):
             if vocabulary := self._inline_vocabularies.get(name):
                 entries = ", ".join(f"{literal(category)}, {slot}" for category, slot in vocabulary.items())
-                hot.append(f"try_element_at(map({entries}), _text[{i}])")
-            else:
-                table_of_slots = self.slots.where(F.col("column_name") == name)
-                table_of_slots = table_of_slots.selectExpr("category AS _category", f"int(slot) AS _slot{i}")
-                rows = look_up(rows.withColumn("_category", F.col("_text")[i]), table_of_slots, "_category")
+                hot.append(f"try_element_at(map({entries}), {TEXTS}[{i}])")
+            elif name in self.columns:
+                slots = self.slots.where(F.col("column_name") == name)
+                slots = slots.selectExpr("category AS _category", f"int(slot) AS _slot{i}")
+                rows = look_up(rows.withColumn("_category", F.col(TEXTS)[i]), slots, "_category")
                 hot.append(f"_slot{i}")
 
+        places = array_of((str(table.numeric.index(block.column_name)) for block in self._numeric), "int")
         fills = array_of((literal(block.fill_value) for block in self._numeric), "double")
+        rows = rows.withColumn("_values", F.expr(f"transform({places}, i -> nanvl({NUMBERS}[i], NULL))"))
         return rows.selectExpr(
-            *map(quoted, keep),
+            *map(quoted, table.keep),
             f"{self.width} AS n_features",
-            "size(filter(_raw, x -> x IS NULL OR isnan(x))) AS n_imputed",
-            f"zip_with(_raw, {fills}, (x, fill) -> IF(x IS NULL OR isnan(x), fill, x)) AS numbers",
+            "size(filter(_values, x -> x IS NULL)) AS n_imputed",
+            f"zip_with(_values, {fills}, (x, fill) -> coalesce(x, fill)) AS numbers",
             f"sort_array(array_compact({array_of(hot, 'int')})) AS hot_slots",
         )
 
-    def sparse_rows(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``keep``, then ``n_features``, the ascending non-zero ``slots`` and their ``slot_values``."""
+    def sparse_rows(self, table: Packed) -> DataFrame:
+        """The kept columns, ``n_features``, the ascending non-zero ``slots`` and their ``slot_values``."""
         numeric_slots = array_of((str(block.first_slot) for block in self._numeric), "int")
         entries = f"""sort_array(concat(
             filter(zip_with({numeric_slots}, numbers, (slot, x) -> struct(slot, x)), entry -> entry.x != 0),
             transform(hot_slots, slot -> struct(slot, 1D AS x))
         ))"""
-        rows = self.encode(table, keep).withColumn("_entries", F.expr(entries))
-        return rows.selectExpr(*map(quoted, keep), "n_features", "_entries.slot AS slots", "_entries.x AS slot_values")
+        return self.encode(table).withColumn("_entries", F.expr(entries)).selectExpr(
+            *map(quoted, table.keep), "n_features", "_entries.slot AS slots", "_entries.x AS slot_values"
+        )
 
-    def vectors(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``keep`` and the MLlib vector ``features``: the numeric slots, then the category slots."""
+    def vectors(self, table: Packed) -> DataFrame:
+        """The kept columns and the MLlib vector ``features``: the numeric slots, then the category slots."""
+        keep = [quoted(name) for name in table.keep]
         numeric_slots = {block.first_slot for block in self._numeric}
         category_slots = [str(slot) for slot in range(self.width) if slot not in numeric_slots]
-        parts = self.encode(table, keep).select(
-            *map(quoted, keep),
-            array_to_vector(F.col("numbers")).alias("_numbers", metadata=_sized(len(numeric_slots))),
+        parts = self.encode(table).select(
+            *keep,
+            array_to_vector(F.col("numbers")).alias("numbers", metadata=_sized(len(numeric_slots))),
             F.col("hot_slots").cast("array<string>"),
         )
-        inputs = ["_numbers"] if numeric_slots else []
+        inputs = ["numbers"] if numeric_slots else []
         if category_slots:
-            parts = CountVectorizerModel.from_vocabulary(category_slots, "hot_slots", "_one_hot").transform(parts)
-            inputs.append("_one_hot")
+            parts = CountVectorizerModel.from_vocabulary(category_slots, "hot_slots", "one_hot").transform(parts)
+            inputs.append("one_hot")
         assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(parts)
-        return assembled.select(*map(quoted, keep), F.col("features").alias("features", metadata=_sized(self.width)))
+        return assembled.select(*keep, F.col("features").alias("features", metadata=_sized(self.width)))
 
 
 def _sized(width: int) -> dict:
@@ -137,19 +141,24 @@ def _sized(width: int) -> dict:
     return {"ml_attr": {"num_attrs": width}}
 
 
-def fit_preprocessing(train: DataFrame, exclude: Sequence[str] = ()) -> Preprocessing:
-    """Learn medians and vocabularies from all of ``train``.
+def pack_features(table: DataFrame, keep: Sequence[str] = ()) -> Packed:
+    """Pack what can become a feature: the numeric and text columns other than the key, the label and ``keep``."""
+    without = (KEY, LABEL, *keep)
+    return pack(table, numeric_columns(table, without), text_columns(table, without), keep)
+
+
+def fit_preprocessing(train: Packed) -> Preprocessing:
+    """Learn medians and vocabularies of the packed columns that are not too sparse.
 
-    Features are its numeric and text columns that are not too sparse, except the key, the label and
-    ``exclude``. Numbers take the first slots, in code-point order of name; then come the text columns
-    in the same order, each with its categories by falling count.
+    Numbers take the first slots, in code-point order of name. Then come the text columns in the same
+    order, each with its categories by falling count.
     """
-    spark, without = train.sparkSession, (KEY, LABEL, *exclude)
+    spark = train.rows.sparkSession
     learned, vocabulary = side_by_side(
         spark,
         [
-            lambda: medians(train, numeric_columns(train, without)).select("column_name", "median_value").collect(),
-            lambda: materialize(vocabularies(train, text_columns(train, without))),
+            lambda: medians(train).select("column_name", "median_value").collect(),
+            lambda: materialize(vocabularies(train)),
         ],
     )
     numeric = [(slot, name, "numeric", "", median) for slot, (name, median) in enumerate(sorted(learned))]

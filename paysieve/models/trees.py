@@ -33,6 +33,9 @@ NODES_SCHEMA = (
 # A model's size is set by its training parameters, not by the data: 50 trees of depth 7 have under 13,000 nodes.
 MAX_NODES = 100_000
 _TERMS_PER_SUM = 50
+# Whole-stage code generation would put all trees into one method, too large for the JVM to compile. It
+# passes over a step that holds a lambda, whose code is then split into small methods; this one adds nothing.
+_PLUS_NOTHING = " + aggregate(array(0), 0, (a, b) -> a + b)"
 
 
 @dataclass(frozen=True)
@@ -125,7 +128,8 @@ class BoostedTrees:
     def _per_tree(self, table: DataFrame, at_leaf: Callable[[Node], str]) -> list[str]:
         require_columns(table, self.inputs)
         types = dict(table.dtypes)
-        return [_descend(root, types, at_leaf) for root in self.roots]
+        first, *rest = (_descend(root, types, at_leaf) for root in self.roots)
+        return [first + _PLUS_NOTHING, *rest]
 
     def score(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``keep``, then the margin as ``raw_score``, and ``fraud_probability``."""

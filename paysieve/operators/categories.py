@@ -8,18 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.fields import LABEL, TIME
-from paysieve.functions.sql import quoted
+from paysieve.functions.sql import array_of, literal
 from paysieve.operators.ordered import running_sums
-from paysieve.operators.profiling import MAX_NULL_SHARE, cells, column_at_position
+from paysieve.operators.packing import Packed, pack
+from paysieve.operators.profiling import MAX_NULL_SHARE
 from paysieve.sources.scratch import materialize
 
 
-def category_counts(table: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), **figures: Column) -> DataFrame:
-    """``n_rows`` per ``column_name`` and ``category``, null included, and any aggregates over ``keep``."""
-    counts = cells(table, map(quoted, columns), "string", keep).groupBy("position", "value").agg(
+def category_counts(table: Packed, **figures: Column) -> DataFrame:
+    """``n_rows`` per ``column_name`` and ``category``, null included, and any aggregates over the kept columns."""
+    counts = table.text_cells().groupBy("position", "value").agg(
         F.count("*").alias("n_rows"), *(figure.alias(name) for name, figure in figures.items())
     )
-    return counts.select(column_at_position(columns), F.col("value").alias("category"), "n_rows", *figures)
+    names = array_of(map(literal, table.text), "string")
+    return counts.selectExpr(f"{names}[position] AS column_name", "value AS category", "n_rows", *figures)
 
 
 def _with_column_figures(counts: DataFrame, **figures: Column) -> DataFrame:
@@ -29,12 +31,12 @@ def _with_column_figures(counts: DataFrame, **figures: Column) -> DataFrame:
     return counts.join(F.broadcast(per_column), "column_name")
 
 
-def vocabularies(train: DataFrame, columns: Sequence[str], max_null_share: float = MAX_NULL_SHARE) -> DataFrame:
+def vocabularies(train: Packed, max_null_share: float = MAX_NULL_SHARE) -> DataFrame:
     """Number the categories of each column that is not too sparse from 0, by falling count, then code point.
 
     ``block_width`` is the column's number of categories. A column of ids is ranked by many tasks.
     """
-    counts = category_counts(train, columns).withColumns(
+    counts = category_counts(train).withColumns(
         {"n_null": F.expr("IF(category IS NULL, n_rows, 0)"), "n_categories": F.expr("int(category IS NOT NULL)")}
     )
     ranked = running_sums(counts, ["column_name"], [F.desc("n_rows"), "category"], ["n_rows", "n_null", "n_categories"])
@@ -50,14 +52,13 @@ def vocabularies(train: DataFrame, columns: Sequence[str], max_null_share: float
 
 def newcomers(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The categories that occur in test but never in train, for the columns that are not too sparse in train."""
-    seen = category_counts(train, columns).withColumnRenamed("n_rows", "n_train")
-    met = category_counts(test, columns, [TIME], first_dt=F.min(TIME))
+    seen = category_counts(pack(train, text=columns)).withColumnRenamed("n_rows", "n_train")
+    met = category_counts(pack(test, text=columns, keep=[TIME]), first_dt=F.min(TIME))
     both = seen.unionByName(met, allowMissingColumns=True).groupBy("column_name", "category").agg(
         F.sum("n_train").alias("n_train"), F.sum("n_rows").alias("n_rows"), F.min("first_dt").alias("first_dt")
     )
-    both = _with_column_figures(
-        both, test_rows=F.sum("n_rows"), null_share=F.expr("sum(n_train) FILTER (WHERE category IS NULL) / sum(n_train)")
-    )
+    null_share = F.expr("sum(n_train) FILTER (WHERE category IS NULL) / sum(n_train)")
+    both = _with_column_figures(both, test_rows=F.sum("n_rows"), null_share=null_share)
     is_new = F.col("category").isNotNull() & F.col("n_train").isNull()
     return both.where(is_new & (F.zeroifnull("null_share") <= MAX_NULL_SHARE)).selectExpr(
         "column_name", "category", "n_rows", "n_rows / test_rows AS row_share", "first_dt"
@@ -66,7 +67,7 @@ def newcomers(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> Data
 
 def fraud_rates(labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per category, null included: its fraud rate, and as ``lift`` how many times the overall rate that is."""
-    counts = category_counts(labelled, columns, [LABEL], n_fraud=F.count_if(F.col(LABEL) == 1))
+    counts = category_counts(pack(labelled, text=columns, keep=[LABEL]), n_fraud=F.count_if(F.col(LABEL) == 1))
     return _with_column_figures(counts, overall_rate=F.sum("n_fraud") / F.sum("n_rows")).selectExpr(
         *counts.columns, "n_fraud / n_rows AS fraud_rate", "try_divide(n_fraud / n_rows, overall_rate) AS lift"
     )

@@ -10,34 +10,50 @@ wanted fields become columns, so scoring does not pay for the hundreds that its
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.fields import Catalog, Field
+from paysieve.fields import Catalog
 from paysieve.functions.numbers import whole_number
-from paysieve.functions.sql import array_of, literal, quoted
+from paysieve.functions.sql import array_of, is_one_of, literal, quoted
+from paysieve.operators.columns import with_pinned
 
 
-def places_of(wanted: Iterable[str], names: str) -> str:
-    """SQL for ``places``, given SQL for the array of names beside ``sent``. The first of equal names counts."""
-    return f"transform({array_of(map(literal, wanted), 'string')}, name -> int(array_position({names}, name)))"
+def with_places(rows: DataFrame, names: str, wanted: Sequence[str]) -> DataFrame:
+    """Add ``places``, given the column that holds the names beside ``sent``. The first of equal names counts."""
+    if any(not name or "," in name for name in wanted):
+        raise ValueError("a field name must not be empty or hold a comma")
+    # Searching one short string is many times faster than searching an array of strings.
+    listed = f"array_join(transform({names}, name -> IF({is_one_of('name', wanted)}, name, '')), ',')"
+    places = f"transform({array_of(map(literal, wanted), 'string')}, name -> find_in_set(name, _listed))"
+    return with_pinned(rows, "_listed", listed).withColumn("places", F.expr(places)).drop("_listed")
 
 
-def _typed(value: str, field: Field) -> str:
-    cast = f"try_cast({value} AS {field.type})"
-    return f"coalesce({whole_number(f'try_cast({value} AS string)')}, {cast})" if field.type == "bigint" else cast
+def _values_of_type(field_type: str, wanted: Sequence[str], catalog: Catalog) -> tuple[list[str], str]:
+    """The wanted fields of one type, and SQL for the array of their values."""
+    found = {i: name for i, name in enumerate(wanted) if catalog[name].type == field_type}
+    indexes = array_of(map(str, found), "int")
+    defaults = array_of((literal(catalog[name].default) for name in found.values()), field_type)
+    # A short CSV line ends before some of its places, which makes those values null.
+    sent = "get(sent, places[i] - 1)"
+    value = f"try_cast({sent} AS {field_type})"
+    if field_type == "bigint":
+        value = f"coalesce({whole_number(f'try_cast({sent} AS string)')}, {value})"
+    return list(found.values()), f"zip_with({indexes}, {defaults}, (i, absent) -> IF(places[i] = 0, absent, {value}))"
 
 
 def fill_absent(parsed: DataFrame, wanted: Sequence[str], catalog: Catalog, keep: Sequence[str]) -> DataFrame:
     """The columns ``keep``, then one typed column for each wanted field."""
-    fields = (
-        f"IF(get(places, {i}) = 0, {literal(catalog[name].default)}, "
-        f"{_typed(f'get(sent, get(places, {i}) - 1)', catalog[name])}) AS {quoted(name)}"
-        for i, name in enumerate(wanted)
-    )
-    return parsed.selectExpr(*map(quoted, keep), *fields)
+    rows, sources = with_pinned(parsed, "places", "places"), {}
+    for field_type in sorted({catalog[name].type for name in wanted}):
+        names, values = _values_of_type(field_type, wanted, catalog)
+        rows = rows.withColumn(f"_{field_type}", F.expr(values))
+        sources |= {name: f"get(_{field_type}, {i})" for i, name in enumerate(names)}
+    # Coming out of a generator, the fields stay plain columns and are not inlined wherever a model tests them.
+    fields = ", ".join(f"{sources[name]} AS {quoted(name)}" for name in wanted)
+    return rows.selectExpr(*map(quoted, keep), f"inline(array(struct({fields})))")
 
 
 def rejection_reason(malformed: Column) -> Column:

@@ -21,26 +21,20 @@ def joined_names(transactions: DataFrame, identity: DataFrame) -> dict[str, str]
     return original_names(transactions.columns + identity_names)
 
 
-def attach_identity(transactions: DataFrame, identity: DataFrame, mark: bool = False) -> DataFrame:
+def attach_identity(transactions: DataFrame, identity: DataFrame) -> DataFrame:
     """Left-join identity records to transactions, keeping every column of both under its cleaned name.
 
-    A transaction comes out once per matching identity row, or once with nulls. ``mark`` adds the
-    column ``has_identity``. Spark cannot split a hot key on the optional side of an outer join, so
-    such keys are salted.
+    A transaction comes out once per matching identity row, or once with nulls. Spark cannot split a
+    hot key on the optional side of an outer join, so such keys are salted.
     """
     joined_names(transactions, identity)
-    transactions = normalize_names(transactions)
-    identity = normalize_names(identity)
+    transactions, identity = normalize_names(transactions), normalize_names(identity)
     is_hot = hot_key_test(identity, KEY)
-    identity = identity.withColumn("has_identity", F.lit(True))
-    matched = F.col("has_identity").isNotNull()
     if is_hot is None:
-        joined = transactions.join(identity, KEY, "left")
-    else:
-        identity, transactions = salt_sides(identity, transactions, is_hot)
-        # A hot key has matches under some salt, so its copies that found none are surplus.
-        joined = transactions.join(identity, [KEY, SALT], "left").where(matched | ~is_hot).drop(SALT)
-    return joined.withColumn("has_identity", matched) if mark else joined.drop("has_identity")
+        return transactions.join(identity, KEY, "left")
+    identity, transactions = salt_sides(identity.withColumn("_matched", F.lit(True)), transactions, is_hot)
+    # A hot key has matches under some salt, so its copies that found none are surplus.
+    return transactions.join(identity, [KEY, SALT], "left").where(F.col("_matched") | ~is_hot).drop(SALT, "_matched")
 
 
 def check_keys(sides: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:

@@ -22,12 +22,21 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
-def spread_small(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a few small files out to all cores ahead of costly work. Large inputs are not shuffled."""
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether a batch comes from so few and small files that its scan cannot use all cores."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or input_bytes(rows) > cores * SMALL_INPUT_BYTES or len(rows.inputFiles()) >= cores:
-        return rows
-    return rows.repartition(cores)
+    return not rows.isStreaming and input_bytes(rows) <= cores * SMALL_INPUT_BYTES and len(rows.inputFiles()) < cores
+
+
+def spread(rows: DataFrame, by: str | None = None) -> DataFrame:
+    """Deal rows out to all cores. Dealt ``by`` a column, their places and order depend on nothing else."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, by).sortWithinPartitions(by) if by else rows.repartition(cores)
+
+
+def spread_small(rows: DataFrame, by: str | None = None) -> DataFrame:
+    """``spread`` a small input ahead of costly work. A large one is not shuffled."""
+    return spread(rows, by) if leaves_cores_idle(rows) else rows
 
 
 def hot_key_test(rows: DataFrame, key: str) -> Column | None:

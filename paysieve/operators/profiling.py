@@ -1,23 +1,18 @@
-"""Per-column statistics of wide tables.
-
-Each profile scans its table once and turns every row into narrow (column, value) cells, which are
-aggregated before the shuffle. One aggregate per column and statistic would instead generate code by
-the megabyte.
-"""
+"""Per-column statistics of wide tables. Each profile scans its table once, however many columns it has."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.fields import KEY, LABEL
 from paysieve.functions.numbers import without_nan
-from paysieve.functions.sql import array_of, is_one_of, literal, quoted
+from paysieve.functions.sql import is_one_of, quoted
 from paysieve.operators.columns import keep_columns, numeric_columns, text_columns
 from paysieve.operators.ordered import lower_median, running_sums
-from paysieve.operators.partitioning import spread_small
+from paysieve.operators.packing import Packed, derived_cells, pack
 from paysieve.sources.tables import small_table
 
 # A column with a larger share of nulls among the training rows is not used.
@@ -26,22 +21,6 @@ MAX_NULL_SHARE = 0.9
 _FLOATING = ("double", "float")
 
 
-def cells(table: DataFrame, values: Iterable[str], value_type: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and SQL expression in ``values``: its ``position`` from 0 and its ``value``."""
-    packed = spread_small(table.selectExpr(*keep, f"{array_of(values, value_type)} AS packed"))
-    return packed.select(*keep, F.posexplode_outer("packed").alias("position", "value")).where("position IS NOT NULL")
-
-
-def number_cells(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``cells`` of numeric columns, as doubles."""
-    return cells(table, (f"double({quoted(name)})" for name in columns), "double")
-
-
-def column_at_position(columns: Sequence[str]) -> Column:
-    """The ``column_name`` that a cell's position stands for."""
-    return F.expr(f"{array_of(map(literal, columns), 'string')}[position]").alias("column_name")
-
-
 def _per_column(figures: DataFrame, columns: Sequence[str], zeros: Sequence[str] = ()) -> DataFrame:
     """Replace positions by names. Columns of an empty table still get a row, with ``zeros`` as 0."""
     names = small_table(figures.sparkSession, enumerate(columns), "position int, column_name string")
@@ -54,7 +33,7 @@ def null_counts(table: DataFrame) -> DataFrame:
         f"IF({quoted(name)} IS NULL, NULL, {f'isnan({quoted(name)})' if kind in _FLOATING else 'false'})"
         for name, kind in table.dtypes
     )
-    counts = cells(table, states, "boolean").groupBy("position").agg(
+    counts = derived_cells(table, states, "boolean").groupBy("position").agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.isnull("value")).alias("n_null"),
         F.count_if("value").alias("n_nan"),
@@ -85,7 +64,8 @@ def without_dropped(table: DataFrame, roles: DataFrame) -> DataFrame:
 
 def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation and range of numeric columns, without null and NaN."""
-    figures = number_cells(table, columns).where("value IS NOT NULL AND NOT isnan(value)").groupBy("position").agg(
+    values = pack(table, columns).number_cells().where("value IS NOT NULL AND NOT isnan(value)")
+    figures = values.groupBy("position").agg(
         F.count("*").alias("n_values"),
         F.avg("value").alias("mean_value"),
         F.stddev_samp("value").alias("std_value"),
@@ -98,7 +78,7 @@ def describe(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 def gaps_and_sums(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per numeric column: ``n_gaps`` (null and NaN), and the count ``n_present`` and ``total`` of the rest."""
     value = without_nan("value")
-    figures = number_cells(table, columns).groupBy("position").agg(
+    figures = pack(table, columns).number_cells().groupBy("position").agg(
         F.count_if(value.isNull()).alias("n_gaps"), F.count(value).alias("n_present"), F.sum(value).alias("total")
     )
     return _per_column(figures, columns, ["n_gaps", "n_present", "total"])
@@ -111,7 +91,7 @@ def control_totals(table: DataFrame) -> DataFrame:
         f"double({quoted(name)})" if name in numeric else f"double(length(string({quoted(name)})))"
         for name in table.columns
     )
-    totals = cells(table, measures, "double").groupBy(F.col("position").alias("ordinal")).agg(
+    totals = derived_cells(table, measures, "double").groupBy(F.col("position").alias("ordinal")).agg(
         F.count("*").alias("n_rows"),
         F.count_if(F.isnull("value")).alias("n_null"),
         F.sum(without_nan("value")).alias("total"),
@@ -128,8 +108,8 @@ def cardinality(table: DataFrame) -> DataFrame:
     others = [name for name, kind in table.dtypes if kind not in _FLOATING]
     reports = []
     for columns, values in (
-        (floating, number_cells(table, floating).where("NOT isnan(value)")),
-        (others, cells(table, (f"string({quoted(name)})" for name in others), "string")),
+        (floating, pack(table, floating).number_cells().where("NOT isnan(value)")),
+        (others, pack(table, text=others).text_cells()),
     ):
         counts = values.where("value IS NOT NULL").groupBy("position", "value").count()
         figures = counts.groupBy("position").agg(F.sum("count").alias("n_values"), F.count("*").alias("n_distinct"))
@@ -143,13 +123,13 @@ def cardinality(table: DataFrame) -> DataFrame:
     )
 
 
-def medians(table: DataFrame, columns: Sequence[str], max_null_share: float = MAX_NULL_SHARE) -> DataFrame:
+def medians(table: Packed, max_null_share: float = MAX_NULL_SHARE) -> DataFrame:
     """For the numeric columns that are not too sparse: ``n_rows``, ``n_values`` and the exact lower median.
 
     The median is 0 for a column without values. Most columns have few distinct values, so counting
     those is several times cheaper than a quantile sketch, and the result does not depend on partitioning.
     """
-    counts = number_cells(table, columns).groupBy("position", "value").count()
+    counts = table.number_cells().groupBy("position", "value").count()
     counts = counts.withColumn("n_values", F.when(without_nan("value").isNull(), 0).otherwise(F.col("count")))
     figures = running_sums(counts, ["position"], ["value"], ["n_values"]).groupBy("position").agg(
         F.sum("count").alias("n_rows"),
@@ -157,14 +137,14 @@ def medians(table: DataFrame, columns: Sequence[str], max_null_share: float = MA
         F.sum("n_values").alias("n_values"),
         lower_median("value", "n_values").alias("median_value"),
     )
-    named = _per_column(figures, columns, ["n_rows", "null_share", "n_values", "median_value"])
+    named = _per_column(figures, table.numeric, ["n_rows", "null_share", "n_values", "median_value"])
     return named.where(F.col("null_share") <= max_null_share).drop("null_share")
 
 
 def distribution_shift(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per numeric column: each side's missing share and mean, and the exact Kolmogorov-Smirnov distance."""
-    both = number_cells(train, columns).withColumn("in_train", F.lit(True)).unionByName(
-        number_cells(test, columns).withColumn("in_train", F.lit(False))
+    both = pack(train, columns).number_cells().withColumn("in_train", F.lit(True)).unionByName(
+        pack(test, columns).number_cells().withColumn("in_train", F.lit(False))
     )
     counts = both.groupBy("position", without_nan("value").alias("value")).agg(
         F.count_if("in_train").alias("train_rows"), F.count_if(~F.col("in_train")).alias("test_rows")

@@ -11,7 +11,7 @@ from paysieve.fields import RECORD_FIELDS, Catalog, names_of_type
 from paysieve.functions.numbers import decimal_number, whole_number
 from paysieve.functions.sql import is_one_of
 from paysieve.operators.columns import with_pinned
-from paysieve.operators.conform import places_of, rejection_reason
+from paysieve.operators.conform import rejection_reason, with_places
 from paysieve.operators.partitioning import spread_small
 from paysieve.sources.scratch import materialize
 from paysieve.sources.tables import small_table
@@ -58,9 +58,7 @@ def parse_records(requests: DataFrame, wanted: Sequence[str] = (), catalog: Cata
     per_member = f"transform(sent, (value, i) -> IF({is_bad}, names[i], NULL))"
     members = _with_members(spread_small(requests))
     checked = with_pinned(members, "bad_fields", f"coalesce(sort_array(array_compact({per_member})), array())")
-    return checked.withColumns(
-        {"reason": rejection_reason(F.isnull("names")), "places": F.expr(places_of(wanted, "names"))}
-    )
+    return with_places(checked.withColumn("reason", rejection_reason(F.isnull("names"))), "names", wanted)
 
 
 def count_absent(catalog: Catalog = RECORD_FIELDS) -> str:

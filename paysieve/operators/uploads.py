@@ -20,7 +20,8 @@ from paysieve.fields import PROBABILITY, UPLOAD_FIELDS, Catalog, names_of_type
 from paysieve.functions.numbers import decimal_number, plain_integer, whole_number
 from paysieve.functions.sql import is_one_of, literal
 from paysieve.operators.columns import with_pinned
-from paysieve.operators.conform import places_of, rejection_reason
+from paysieve.operators.conform import rejection_reason, with_places
+from paysieve.operators.partitioning import look_up
 
 # Spellings of a cell without a value.
 MISSING_CELLS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
@@ -82,7 +83,7 @@ def _bind_header(headed: DataFrame, wanted: Sequence[str], catalog: Catalog) ->
             AND array_position(header, name) = i + 1
         THEN {is_one_of("name", names_of_type(catalog, "bigint"))}
     END)"""
-    return headed.withColumns({"needs_whole": F.expr(needs_whole), "places": F.expr(places_of(wanted, "header"))})
+    return with_places(headed, "header", wanted).withColumn("needs_whole", F.expr(needs_whole))
 
 
 def _check_lines(lines: DataFrame) -> DataFrame:
@@ -105,15 +106,30 @@ def parse_uploads(uploads: DataFrame, wanted: Sequence[str] = (), catalog: Catal
     return _check_lines(_data_lines(_bind_header(_pieces(uploads), wanted, catalog)))
 
 
-def summarize_uploads(uploads: DataFrame, answers: DataFrame) -> DataFrame:
-    """Per distinct upload, empty ones too: its scored, rejected and flagged lines and its probability range."""
-    figures = answers.groupBy("request_id").agg(
+def parse_files(lines: DataFrame, wanted: Sequence[str] = (), catalog: Catalog = UPLOAD_FIELDS) -> DataFrame:
+    """As ``parse_uploads``, for files of any size given as ``file_name``, ``line_no`` and ``line_text``."""
+    lines = lines.where("line_text != ''")
+    headers = lines.groupBy("file_name").agg(
+        F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header")
+    )
+    bound = _bind_header(with_pinned(headers, "header", _split_cells("header")), wanted, catalog)
+    return _check_lines(look_up(lines, bound, "file_name", "inner").where("line_no > header_no"))
+
+
+def batch_figures(answers: DataFrame, by: str) -> DataFrame:
+    """Per file with data lines: its scored, rejected and flagged lines and its probability range."""
+    return answers.groupBy(by).agg(
         F.count(PROBABILITY).alias("n_rows"),
         F.count("reason").alias("n_rejected"),
         F.count_if("fraud").alias("n_flagged"),
         F.min(PROBABILITY).alias("min_probability"),
         F.max(PROBABILITY).alias("max_probability"),
     )
+
+
+def summarize_uploads(uploads: DataFrame, answers: DataFrame) -> DataFrame:
+    """The ``batch_figures`` of every distinct upload, empty ones too."""
+    figures = batch_figures(answers, "request_id")
     files = uploads.select("request_id", "file_name").distinct()
     return files.join(figures, "request_id", "left").fillna(0, subset=["n_rows", "n_rejected", "n_flagged"])
 

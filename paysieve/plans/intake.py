@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.fields import FIELD_NAMES, KEY, RECORD_FIELDS, UPLOAD_FIELDS
-from paysieve.models.answers import REJECTION, answer_records, answer_uploads, compare_defaults
+from paysieve.models.answers import answer_records, answer_uploads, compare_defaults
 from paysieve.models.store import load_model
 from paysieve.operators.conform import accepted, fill_absent
 from paysieve.operators.records import field_coverage, parse_records
@@ -13,7 +13,7 @@ from paysieve.operators.review import highest_per_transaction, reconcile
 from paysieve.operators.rows import first_rows
 from paysieve.operators.uploads import infer_schemas, parse_uploads, summarize_uploads
 from paysieve.plans.inputs import joined
-from paysieve.plans.scoring import quarantine_lines, quarantine_records
+from paysieve.plans.scoring import quarantine
 from paysieve.sources.scratch import scratch_folder
 from paysieve.sources.tables import read_table, table_path
 
@@ -34,14 +34,14 @@ def reject_invalid_records(spark: SparkSession, folder: str, output: str | None
     """Quarantine the JSON records that cannot be scored, and say why."""
     checked = parse_records(read_table(spark, folder, "score_requests"))
     path = table_path(output or scratch_folder(spark, "quarantine"), "rejected")
-    return quarantine_records(checked, path).select("request_id", *REJECTION)
+    return quarantine(checked, ["request_id", "body"], path).drop("body")
 
 
 def reject_invalid_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Quarantine the lines of uploads that cannot be scored, and say why, instead of failing their files."""
     checked = parse_uploads(read_table(spark, folder, "batch_uploads"))
     path = table_path(output or scratch_folder(spark, "quarantine"), "rejected")
-    return quarantine_lines(checked, path).select("request_id", "line_no", *REJECTION)
+    return quarantine(checked, ["request_id", "line_no", "line_text"], path).drop("line_text")
 
 
 def request_field_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,28 +1,33 @@
-"""Batch scoring of complete tables, JSON records and uploaded CSV files.
+"""Batch scoring of complete tables, JSON records and CSV batches.
 
-Each job takes its input, model and output paths. The function after it runs the job on a table folder
-with the deployed model, and writes to scratch space unless it is given an ``output`` folder.
+A job takes its input, model and output paths. ``score_table``, ``score_records`` and ``score_csv_batch``
+run one on a table folder with the deployed model, and write to scratch space unless given an ``output``.
+Jobs on partial input write ``answers.jsonl``, and put what they cannot score in ``rejected.parquet``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.fields import KEY, PROBABILITY, RECORD_FIELDS, UPLOAD_FIELDS, Catalog
 from paysieve.functions.scores import prediction
-from paysieve.models.answers import ANSWER, REJECTION, answer_records, answer_uploads
+from paysieve.models.answers import ANSWER, REJECTION, answer_files, answer_records, answer_uploads
 from paysieve.models.store import Model, load_model
 from paysieve.operators.columns import normalize_names, require_columns
 from paysieve.operators.conform import accepted, rejected
-from paysieve.operators.uploads import summarize_uploads
+from paysieve.operators.uploads import batch_figures, summarize_uploads
 from paysieve.plans.inputs import joined
 from paysieve.session import side_by_side
 from paysieve.sources.scratch import materialize, scratch_folder
 from paysieve.sources.sinks import write_csv, write_json_lines, write_parquet
 from paysieve.sources.tables import REQUESTS_SCHEMA, UPLOADS_SCHEMA, read_parquet, table_path
+from paysieve.sources.text_files import read_numbered_lines
 
 
-def predict(table: DataFrame, model: Model, keep: tuple[str, ...] = (KEY,)) -> DataFrame:
+def predict(table: DataFrame, model: Model, keep: Sequence[str] = (KEY,)) -> DataFrame:
     """Score complete rows. Fails if a feature column is absent, since defaults are only for partial input."""
     table = normalize_names(table)
     require_columns(table, model.preprocessing.columns)
@@ -46,27 +51,31 @@ def score_table(spark: SparkSession, folder: str, output: str | None = None) ->
     return _write_predictions(predictions, output or scratch_folder(spark, "predictions"))
 
 
-def quarantine_records(checked: DataFrame, path: str) -> DataFrame:
-    """Write each distinct rejected request, with its body."""
-    requests = rejected(checked).select("request_id", "received_at", "body", *REJECTION)
-    return write_parquet(requests.dropDuplicates(["request_id"]), path)
+def quarantine(checked: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
+    """Write the distinct rejected rows: the ``columns`` that name and hold them, and what is wrong."""
+    return write_parquet(rejected(checked).select(*columns, *REJECTION).distinct(), path)
+
+
+def _write_outcomes(
+    outcomes: DataFrame, key: Sequence[str], raw_text: str, output: str, summary: DataFrame | None = None
+) -> DataFrame:
+    writes = [
+        partial(write_json_lines, accepted(outcomes).select(*key, *ANSWER), f"{output}/answers.jsonl"),
+        partial(quarantine, outcomes, [*key, raw_text], table_path(output, "rejected")),
+    ]
+    if summary is not None:
+        writes.append(partial(write_parquet, summary, table_path(output, "summary")))
+    return side_by_side(outcomes.sparkSession, writes)[0]
 
 
 def score_requests(
     spark: SparkSession, input_path: str, model_folder: str, output: str, *, catalog: Catalog = RECORD_FIELDS
 ) -> DataFrame:
-    """Answer each distinct JSON request of a Parquet table in ``answers.jsonl``, or put it in ``rejected.parquet``."""
-    requests = read_parquet(spark, input_path, REQUESTS_SCHEMA)
-    outcomes = materialize(answer_records(requests, load_model(spark, model_folder), catalog))
-    answers = accepted(outcomes).select("request_id", *ANSWER).dropDuplicates(["request_id"])
-    stored, _ = side_by_side(
-        spark,
-        [
-            lambda: write_json_lines(answers, f"{output}/answers.jsonl"),
-            lambda: quarantine_records(outcomes, table_path(output, "rejected")),
-        ],
-    )
-    return stored
+    """Score each distinct request in a Parquet table of JSON requests."""
+    requests = read_parquet(spark, input_path, REQUESTS_SCHEMA).select("request_id", "body")
+    # Copies are dropped after scoring, when the shuffle no longer has to carry their bodies.
+    outcomes = answer_records(requests, load_model(spark, model_folder), catalog).distinct()
+    return _write_outcomes(materialize(outcomes), ["request_id"], "body", output)
 
 
 def score_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -75,34 +84,37 @@ def score_records(spark: SparkSession, folder: str, output: str | None = None) -
     return score_requests(spark, table_path(folder, "score_requests"), folder, output)
 
 
-def quarantine_lines(checked: DataFrame, path: str) -> DataFrame:
-    """Write the rejected lines of uploads, with their text."""
-    return write_parquet(rejected(checked).select("request_id", "line_no", "line_text", *REJECTION), path)
+def score_json_files(
+    spark: SparkSession, input_path: str, model_folder: str, output: str, *, catalog: Catalog = RECORD_FIELDS
+) -> DataFrame:
+    """Score a file or folder of JSON Lines, one partial record per line."""
+    requests = read_numbered_lines(spark, input_path).where("line_text != ''").withColumnRenamed("line_text", "body")
+    outcomes = answer_records(requests, load_model(spark, model_folder), catalog)
+    return _write_outcomes(materialize(outcomes), ["file_name", "line_no"], "body", output)
 
 
 def score_uploads(
     spark: SparkSession, input_path: str, model_folder: str, output: str, *, catalog: Catalog = UPLOAD_FIELDS
 ) -> DataFrame:
-    """Answer the lines of a Parquet table of CSV uploads in ``answers.jsonl``, or put them in ``rejected.parquet``.
-
-    ``summary.parquet`` gets one row per file.
-    """
+    """Score the lines in a Parquet table of CSV uploads, with one row per upload in ``summary.parquet``."""
     uploads = read_parquet(spark, input_path, UPLOADS_SCHEMA)
     model = load_model(spark, model_folder)
     outcomes = materialize(answer_uploads(uploads.select("request_id", "content"), model, catalog))
-    answers = accepted(outcomes).select("request_id", "line_no", *ANSWER)
-    stored, _, _ = side_by_side(
-        spark,
-        [
-            lambda: write_json_lines(answers, f"{output}/answers.jsonl"),
-            lambda: quarantine_lines(outcomes, table_path(output, "rejected")),
-            lambda: write_parquet(summarize_uploads(uploads, outcomes), table_path(output, "summary")),
-        ],
-    )
-    return stored
+    summary = summarize_uploads(uploads, outcomes)
+    return _write_outcomes(outcomes, ["request_id", "line_no"], "line_text", output, summary)
 
 
 def score_csv_batch(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Score the stored CSV uploads, whatever columns each holds, and write the answers with a summary per file."""
     output = output or scratch_folder(spark, "uploads")
     return score_uploads(spark, table_path(folder, "batch_uploads"), folder, output)
+
+
+def score_csv_files(
+    spark: SparkSession, input_path: str, model_folder: str, output: str, *, catalog: Catalog = UPLOAD_FIELDS
+) -> DataFrame:
+    """Score CSV files of any size, each by its own header, with one row per file in ``summary.parquet``."""
+    lines = read_numbered_lines(spark, input_path)
+    outcomes = materialize(answer_files(lines, load_model(spark, model_folder), catalog))
+    summary = batch_figures(outcomes, "file_name")
+    return _write_outcomes(outcomes, ["file_name", "line_no"], "line_text", output, summary)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from paysieve.session import side_by_side
 from paysieve.sources.scratch import scratch_folder
 from paysieve.sources.sinks import write_parquet
 from paysieve.sources.tables import read_table, table_path
+from paysieve.sources.text_files import read_numbered_lines
 
 
 def request_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,20 +41,24 @@ def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.score_totals(scored(spark, folder, "test"))
 
 
+def _write_log_tables(lines: DataFrame, output: str) -> DataFrame:
+    parsed = service_log.parse_lines(lines)
+    tables = {
+        "entries": parsed.where("kind IS NOT NULL").select(*service_log.ENTRY_COLUMNS),
+        "other_lines": parsed.where("logged_at IS NULL").select(*service_log.LINE, "line_text"),
+    }
+    writes = [partial(write_parquet, rows.distinct(), table_path(output, name)) for name, rows in tables.items()]
+    return side_by_side(lines.sparkSession, writes)[0]
+
+
 def parse_service_log(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Turn raw log lines into the typed table ``entries``, and keep all other lines in ``other_lines``."""
-    output = output or scratch_folder(spark, "service-log")
-    parsed = service_log.parse_lines(read_table(spark, folder, "service_log"))
-    entries = parsed.where("kind IS NOT NULL").select(*service_log.ENTRY_COLUMNS).distinct()
-    others = parsed.where("logged_at IS NULL").select(*service_log.LINE, "line_text").distinct()
-    stored, _ = side_by_side(
-        spark,
-        [
-            lambda: write_parquet(entries, table_path(output, "entries")),
-            lambda: write_parquet(others, table_path(output, "other_lines")),
-        ],
-    )
-    return stored
+    """Turn stored log lines into the typed table ``entries``, and keep all other lines in ``other_lines``."""
+    return _write_log_tables(read_table(spark, folder, "service_log"), output or scratch_folder(spark, "service-log"))
+
+
+def parse_log_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+    """As ``parse_service_log``, for a log file or a folder of them. A file's path serves as its ``file_id``."""
+    return _write_log_tables(read_numbered_lines(spark, input_path).withColumnRenamed("file_name", "file_id"), output)
 
 
 def log_error_digest(spark: SparkSession, folder: str) -> DataFrame:

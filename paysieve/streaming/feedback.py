@@ -18,8 +18,8 @@ from paysieve.models.store import load_model
 from paysieve.operators.labels import VERDICT_ORDER, decided
 from paysieve.sources.keyed_table import KeyedTable, id_ranges
 from paysieve.sources.scratch import scratch_folder
-from paysieve.sources.tables import REPORTS_SCHEMA, REQUESTS_SCHEMA, stream_parquet, table_path
-from paysieve.streaming.runner import start, upserts_into
+from paysieve.sources.tables import REPORTS_SCHEMA, stream_parquet, table_path
+from paysieve.streaming.runner import request_stream, start, upserts_into
 
 # Each half starts with the fields that say which of two is later.
 _SCHEMA = (
@@ -57,7 +57,7 @@ def start_label_feedback(
     continuous: bool = False,
 ) -> StreamingQuery:
     """Keep each transaction's outcome current as requests and verdicts arrive."""
-    answers = answer_records(stream_parquet(spark, requests_path, REQUESTS_SCHEMA), load_model(spark, model_folder))
+    answers = answer_records(request_stream(spark, requests_path), load_model(spark, model_folder))
     scores = with_known_id(answers).select(KEY, F.struct("received_at", "request_id", PROBABILITY).alias("answer"))
     reports = stream_parquet(spark, reports_path, REPORTS_SCHEMA)
     verdicts = decided(reports).select(KEY, F.struct(*VERDICT_ORDER, LABEL).alias("verdict"))

@@ -20,8 +20,8 @@ from paysieve.operators.monitoring import endpoint_totals, hourly_totals, score_
 from paysieve.operators.rows import latest, with_every_key
 from paysieve.sources.keyed_table import KeyedTable
 from paysieve.sources.scratch import scratch_folder
-from paysieve.sources.tables import CALLS_SCHEMA, REQUESTS_SCHEMA, stream_parquet, table_path
-from paysieve.streaming.runner import start, upserts_into
+from paysieve.sources.tables import CALLS_SCHEMA, stream_parquet, table_path
+from paysieve.streaming.runner import request_stream, start, upserts_into
 
 
 def endpoint_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -81,7 +81,7 @@ def start_score_histogram(
     spark: SparkSession, input_path: str, model_folder: str, output: str, checkpoint: str, continuous: bool = False
 ) -> StreamingQuery:
     """Score arriving JSON requests and keep the histogram of their probabilities cumulative across restarts."""
-    answers = answer_records(stream_parquet(spark, input_path, REQUESTS_SCHEMA), load_model(spark, model_folder))
+    answers = answer_records(request_stream(spark, input_path), load_model(spark, model_folder))
     return start(upserts_into(_histogram_table(spark, output), score_totals(answers)), checkpoint, continuous)
 
 

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from paysieve.operators.monitoring import POLL_SECONDS
+from paysieve.operators.partitioning import leaves_cores_idle, spread
 from paysieve.sources.keyed_table import KeyedTable
+from paysieve.sources.tables import REQUESTS_SCHEMA, read_parquet, stream_parquet
+
+
+def request_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Arriving JSON requests. If they come in few small files, all cores share the parsing of each."""
+    requests = stream_parquet(spark, path, REQUESTS_SCHEMA)
+    return spread(requests) if leaves_cores_idle(read_parquet(spark, path, REQUESTS_SCHEMA)) else requests
 
 
 def start(writer: DataStreamWriter, checkpoint: str, continuous: bool) -> StreamingQuery:

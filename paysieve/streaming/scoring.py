@@ -5,16 +5,20 @@ Each job loads its model once per start. To serve a new model, save it to the mo
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.models.answers import ANSWER, REJECTION, answer_records, answer_uploads
+from paysieve.models.classifiers import boosted
 from paysieve.models.store import load_model, load_versioned_model
 from paysieve.operators.conform import accepted
 from paysieve.operators.uploads import summarize_uploads
 from paysieve.plans.daily import score_load
-from paysieve.plans.scoring import quarantine_lines
+from paysieve.plans.scoring import quarantine
+from paysieve.plans.training import train_and_save
 from paysieve.sources.scratch import materialize, scratch_folder
 from paysieve.sources.sinks import write_parquet
 from paysieve.sources.tables import (
@@ -25,7 +29,7 @@ from paysieve.sources.tables import (
     stream_parquet,
     table_path,
 )
-from paysieve.streaming.runner import start
+from paysieve.streaming.runner import request_stream, start
 
 _ANSWER_SCHEMA = "TransactionID bigint, fraud_probability double, fraud boolean"
 _OUTCOMES_SCHEMA = (
@@ -43,13 +47,26 @@ def start_record_scoring(
     so a request is parsed once and both are committed together. The stream keeps no state.
     """
     model, version = load_versioned_model(spark, model_folder)
-    outcomes = answer_records(stream_parquet(spark, input_path, REQUESTS_SCHEMA), model).withColumns(
+    outcomes = answer_records(request_stream(spark, input_path), model).withColumns(
         {"model_version": F.lit(version), "status": F.when(F.isnull("reason"), "answered").otherwise("rejected")}
     )
     writer = outcomes.writeStream.format("parquet").partitionBy("status").option("path", output)
     return start(writer, checkpoint, continuous)
 
 
+def retrain_and_swap(
+    running: StreamingQuery, labelled: DataFrame, model_folder: str, restart: Callable[[], StreamingQuery]
+) -> StreamingQuery:
+    """Replace the model of a scoring stream with boosted trees trained on ``labelled``.
+
+    The stream keeps answering with the old model until the new one is saved. It is then stopped, and
+    ``restart`` resumes it from its checkpoint, so no request is lost or answered by both.
+    """
+    train_and_save(labelled, boosted(), model_folder)
+    running.stop()
+    return restart()
+
+
 def read_record_answers(spark: SparkSession, output: str) -> DataFrame:
     """The answers that ``start_record_scoring`` has committed."""
     answered = read_if_present(spark, output, _OUTCOMES_SCHEMA).where("status = 'answered'")
@@ -81,13 +98,13 @@ def start_upload_scoring(
     model = load_model(spark, model_folder)
 
     def score_batch(uploads: DataFrame, batch_no: int) -> None:
-        answers, quarantine, summary = (
+        answers, rejections, summary = (
             f"{table_path(output, name)}/batch_no={batch_no}" for name in ("answers", "rejected", "summary")
         )
         uploads = materialize(uploads)
         outcomes = materialize(answer_uploads(uploads.drop("file_name"), model))
         write_parquet(accepted(outcomes).select("request_id", "line_no", "received_at", *ANSWER), answers)
-        quarantine_lines(outcomes, quarantine)
+        quarantine(outcomes, ["request_id", "line_no", "line_text"], rejections)
         write_parquet(summarize_uploads(uploads, outcomes), summary)
 
     first_deliveries = stream_parquet(spark, input_path, UPLOADS_SCHEMA).dropDuplicates(["request_id"])

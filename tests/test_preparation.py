@@ -9,10 +9,12 @@ from paysieve.models.store import load_preprocessing, save_preprocessing
 from paysieve.operators import categories, profiling
 from paysieve.operators.columns import align, normalize_names
 from paysieve.operators.identity import attach_identity, check_keys
+from paysieve.operators.packing import pack
 from paysieve.operators.splits import held_out_by_id, held_out_by_time
-from paysieve.plans.preparation import impute
+from paysieve.plans import preparation
+from paysieve.plans.inputs import side_tables
 from paysieve.sources.tables import small_table
-from tests.helpers import NAN, assert_same_rows
+from tests.helpers import NAN, assert_same_rows, land
 
 
 def test_alignment_cleans_sorts_and_keeps_the_label(spark):
@@ -69,16 +71,44 @@ def test_an_empty_table_drops_nothing(spark):
     empty = small_table(spark, [], "x double, y string")
     assert_same_rows(profiling.column_roles(empty), [("x", None, "numeric"), ("y", None, "categorical")])
     assert_same_rows(profiling.describe(empty, ["x"]), [("x", 0, None, None, None, None)])
-    assert_same_rows(profiling.medians(empty, ["x"]), [("x", 0, 0, 0.0)])
+    assert_same_rows(profiling.medians(pack(empty, ["x"])), [("x", 0, 0, 0.0)])
 
 
 def test_gaps_take_the_lower_training_median(spark, many_partitions):
     schema = "x double, whole bigint, never double"
     train = small_table(spark, [(x, 7, NAN) for x in (4.0, 1.0, None, 3.0, NAN, 2.0)], schema)
-    filled, test, _ = impute(train, small_table(spark, [(None, None, None), (NAN, 1, 9.0), (99.0, 2, NAN)], schema))
-    assert sorted(row.x for row in filled.collect()) == [1, 2, 2, 2, 3, 4]
-    assert_same_rows(test, [(2.0, 7, 0.0), (2.0, 1, 9.0), (99.0, 2, 0.0)])
-    assert test.dtypes == train.dtypes
+    test = small_table(spark, [(None, None, None), (NAN, 1, 9.0), (99.0, 2, NAN)], schema)
+    filled = preprocessing.fill_gaps(test, profiling.medians(preprocessing.pack_features(train)))
+    assert_same_rows(filled, [(2.0, 7, 0.0), (2.0, 1, 9.0), (99.0, 2, 0.0)])
+    assert filled.dtypes == test.dtypes
+
+
+def test_enriched_tables_carry_every_column(spark, tables, tmp_path):
+    shown = preparation.enrich_identity(spark, tables, str(tmp_path))
+    train = spark.read.parquet(f"{tmp_path}/train.parquet")
+    transactions, identity = side_tables(spark, tables, "train")
+    assert set(train.columns) == {*transactions.columns, *identity.columns, "has_identity"}
+    assert train.count() == shown.where("side = 'train'").count()
+
+
+def test_steps_deliver_both_tables(spark, tmp_path):
+    rows = [(n, 0, None if n == 0 else float(n), None) for n in range(4)]
+    land(spark, tmp_path / "train_transaction.parquet", rows, "TransactionID bigint, isFraud int, x double, no string")
+    land(spark, tmp_path / "test_transaction.parquet", [("a", NAN, 9)], "no string, x double, TransactionID bigint")
+    land(spark, tmp_path / "train_identity.parquet", [(1, "u")], "TransactionID bigint, id_12 string")
+    land(spark, tmp_path / "test_identity.parquet", [(9, "v")], "TransactionID bigint, `id-12` string")
+
+    def delivered(step):
+        output = str(tmp_path / step.__name__)
+        step(spark, str(tmp_path), output)
+        return (spark.read.parquet(f"{output}/{side}.parquet") for side in ("train", "test"))
+
+    _, test = delivered(preparation.align_schemas)
+    assert_same_rows(test, [(9, "v", "a", NAN)])
+    train, test = delivered(preparation.drop_sparse_columns)
+    assert train.columns == [*test.columns, "isFraud"] == ["TransactionID", "id_12", "x", "isFraud"]
+    train, test = delivered(preparation.impute_median)
+    assert_same_rows(train.select("x").union(test.select("x")), [(1.0,), (2.0,), (2.0,), (2.0,), (3.0,)])
 
 
 def test_distribution_shift_of_disjoint_equal_and_empty_columns(spark, many_partitions):
@@ -91,7 +121,7 @@ def test_distribution_shift_of_disjoint_equal_and_empty_columns(spark, many_part
 
 def test_vocabulary_order_is_count_then_code_point(spark, many_partitions):
     values = ["c", "c", "b", "B", "\U0001f600", "￮", "", None, None, None]
-    ranked = categories.vocabularies(small_table(spark, [(value,) for value in values], "t string"), ["t"])
+    ranked = categories.vocabularies(pack(small_table(spark, [(value,) for value in values], "t string"), text=["t"]))
     expected = [(category, index, 6) for index, category in enumerate(["c", "", "B", "b", "￮", "\U0001f600"])]
     assert_same_rows(ranked.select("category", "category_index", "block_width"), expected)
 
@@ -101,14 +131,15 @@ def test_saved_preprocessing_encodes_odd_text_exactly(spark, tmp_path, monkeypat
     monkeypatch.setattr(preprocessing, "MAX_INLINE_CATEGORIES", inline_limit)
     schema = "TransactionID int, x double, t string, u string"
     train = small_table(spark, [(1, 1.0, "it's", "u"), (2, 5.0, "${env:HOME}", "u"), (3, 9.0, "a\\", None)], schema)
-    save_preprocessing(preprocessing.fit_preprocessing(train), str(tmp_path))
+    save_preprocessing(preprocessing.fit_preprocessing(preprocessing.pack_features(train)), str(tmp_path))
     fitted = load_preprocessing(spark, str(tmp_path))
     test = small_table(spark, [(4, None, "it's", "u"), (5, 0.0, "${env:HOME}", "U"), (6, NAN, None, None)], schema)
+    test = fitted.pack(test, ["TransactionID"])
     encoded = [(4, 5, 1, [5.0], [3, 4]), (5, 5, 0, [0.0], [1]), (6, 5, 1, [5.0], [])]
-    assert_same_rows(fitted.encode(test, ["TransactionID"]), encoded)
+    assert_same_rows(fitted.encode(test), encoded)
     sparse = [(4, 5, [0, 3, 4], [5.0, 1.0, 1.0]), (5, 5, [1], [1.0]), (6, 5, [0], [5.0])]
-    assert_same_rows(fitted.sparse_rows(test, ["TransactionID"]), sparse)
-    vectors = {key: list(vector.toArray()) for key, vector in fitted.vectors(test, ["TransactionID"]).collect()}
+    assert_same_rows(fitted.sparse_rows(test), sparse)
+    vectors = {key: list(vector.toArray()) for key, vector in fitted.vectors(test).collect()}
     assert vectors == {4: [5, 0, 0, 1, 1], 5: [0, 1, 0, 0, 0], 6: [5, 0, 0, 0, 0]}
 
 

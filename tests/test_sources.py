@@ -13,6 +13,7 @@ from paysieve.sources.raw_csv import read_csv
 from paysieve.sources.scratch import checkpoint_folder, scratch_folder
 from paysieve.sources.sinks import write_csv
 from paysieve.sources.tables import REPORTS_SCHEMA, small_table
+from paysieve.sources.text_files import read_numbered_lines
 from paysieve.sources.versions import latest_version, publish_version
 from tests.helpers import NAN, assert_same_rows, at
 
@@ -78,6 +79,18 @@ def test_staging_joins_aligns_and_replaces(spark, tmp_path):
     )
 
 
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    texts = [str(n) * (n % 4) for n in range(3000)]
+    folder = write_raw_files(tmp_path, large="\ufeff" + "\r\n".join(texts), small="a\rb\n\nc\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    try:
+        lines = read_numbered_lines(spark, folder).selectExpr("right(file_name, 9)", "line_no", "line_text")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = [("large.csv", *line) for line in enumerate(texts, start=1)]
+    assert_same_rows(lines, [*expected, ("small.csv", 1, "a\rb"), ("small.csv", 2, ""), ("small.csv", 3, "c")])
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     folder = scratch_folder(spark, "trial")
     assert folder.startswith(spark.sparkContext.getCheckpointDir())
