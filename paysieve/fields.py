@@ -14,6 +14,9 @@ AMOUNT = "TransactionAmt"
 CARD = "card1"
 PROBABILITY = "fraud_probability"
 
+# TransactionDT counts seconds from this time, in UTC.
+CLOCK_START = "2025-01-06"
+
 
 def _numbered(prefix: str, count: int, width: int = 1) -> tuple[str, ...]:
     return tuple(f"{prefix}{number:0{width}d}" for number in range(1, count + 1))

@@ -22,9 +22,9 @@ def sum_or_zero(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
-def decimal_number(text: str) -> str:
-    """SQL for the finite double that decimal text spells, else null."""
-    return f"IF({text} RLIKE {_DECIMAL} AND abs(try_cast({text} AS double)) < double('inf'), double({text}), NULL)"
+def is_decimal(text: str) -> str:
+    """SQL: whether text is a decimal number, with spaces around it or not, that is finite as a double."""
+    return f"({text} RLIKE {_DECIMAL} AND abs(try_cast({text} AS double)) < double('inf'))"
 
 
 def plain_integer(text: str) -> str:

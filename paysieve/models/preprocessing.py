@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from paysieve.fields import KEY, LABEL
 from paysieve.functions.sql import array_of, literal, quoted
 from paysieve.operators.categories import vocabularies
-from paysieve.operators.columns import numeric_columns, require_columns, text_columns
+from paysieve.operators.columns import numeric_columns, require_columns, text_columns, with_pinned
 from paysieve.operators.packing import NUMBERS, TEXTS, Packed, pack
 from paysieve.operators.partitioning import look_up
 from paysieve.operators.profiling import medians
@@ -85,7 +85,7 @@ class Preprocessing:
 
     def encode(self, table: Packed) -> DataFrame:
         """The kept columns, ``n_features``, ``n_imputed``, the filled ``numbers`` and the ascending ``hot_slots``."""
-        rows, hot = table.rows, []
+        rows, hot = with_pinned(table.rows, NUMBERS), []
         for i, name in enumerate(table.text):
             if vocabulary := self._inline_vocabularies.get(name):
                 entries = ", ".join(f"{literal(category)}, {slot}" for category, slot in vocabulary.items())
@@ -98,25 +98,29 @@ class Preprocessing:
 
         places = array_of((str(table.numeric.index(block.column_name)) for block in self._numeric), "int")
         fills = array_of((literal(block.fill_value) for block in self._numeric), "double")
-        rows = rows.withColumn("_values", F.expr(f"transform({places}, i -> nanvl({NUMBERS}[i], NULL))"))
+        value = f"nanvl({NUMBERS}[i], NULL)"
         return rows.selectExpr(
             *map(quoted, table.keep),
             f"{self.width} AS n_features",
-            "size(filter(_values, x -> x IS NULL)) AS n_imputed",
-            f"zip_with(_values, {fills}, (x, fill) -> coalesce(x, fill)) AS numbers",
+            f"size(filter({places}, i -> {value} IS NULL)) AS n_imputed",
+            f"zip_with({places}, {fills}, (i, fill) -> coalesce({value}, fill)) AS numbers",
             f"sort_array(array_compact({array_of(hot, 'int')})) AS hot_slots",
         )
 
     def sparse_rows(self, table: Packed) -> DataFrame:
         """The kept columns, ``n_features``, the ascending non-zero ``slots`` and their ``slot_values``."""
-        numeric_slots = array_of((str(block.first_slot) for block in self._numeric), "int")
-        entries = f"""sort_array(concat(
-            filter(zip_with({numeric_slots}, numbers, (slot, x) -> struct(slot, x)), entry -> entry.x != 0),
-            transform(hot_slots, slot -> struct(slot, 1D AS x))
-        ))"""
-        return self.encode(table).withColumn("_entries", F.expr(entries)).selectExpr(
-            *map(quoted, table.keep), "n_features", "_entries.slot AS slots", "_entries.x AS slot_values"
+        numeric_slots = [block.first_slot for block in self._numeric]
+        nonzero = f"zip_with({array_of(map(str, numeric_slots), 'int')}, numbers, (slot, x) -> IF(x = 0, -1, slot))"
+        rows = self.encode(table).selectExpr(
+            *map(quoted, table.keep),
+            "n_features",
+            f"concat(array_remove({nonzero}, -1), hot_slots) AS slots",
+            "concat(array_remove(numbers, 0D), array_repeat(1D, size(hot_slots))) AS slot_values",
         )
+        if numeric_slots == list(range(len(numeric_slots))):
+            return rows
+        in_order = F.sort_array(F.arrays_zip("slots", "slot_values"))
+        return rows.withColumns({"slots": in_order["slots"], "slot_values": in_order["slot_values"]})
 
     def vectors(self, table: Packed) -> DataFrame:
         """The kept columns and the MLlib vector ``features``: the numeric slots, then the category slots."""

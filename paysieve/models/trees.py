@@ -89,7 +89,7 @@ def _paths(node: Node, steps: tuple[tuple[Node, Node], ...] = ()) -> Iterator[tu
 
 
 def _evaluate(table: DataFrame, keep: Sequence[str], name: str, expression: str) -> DataFrame:
-    return with_pinned(table.selectExpr(*map(quoted, keep), f"{expression} AS {name}"), name, name)
+    return with_pinned(table.selectExpr(*map(quoted, keep), f"{expression} AS {name}"), name)
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paysieve.fields import AMOUNT, CARD, KEY, LABEL, PROBABILITY, TIME
 from paysieve.functions.numbers import sum_or_zero, without_nan
 from paysieve.functions.scores import DAY_SECONDS, is_flagged
-from paysieve.operators.ordered import lower_median, running_sums
+from paysieve.operators.ordered import percentile, running_sums
 from paysieve.operators.partitioning import look_up
 from paysieve.sources.scratch import materialize
 
@@ -17,26 +17,45 @@ def fraud_history(transactions: DataFrame) -> DataFrame:
     """Per card: its class balance, its amounts, and how many payments came after its first fraud."""
     payments = transactions.where(F.isnotnull(CARD)).select(CARD, LABEL, TIME, without_nan(AMOUNT).alias(AMOUNT))
     is_fraud = F.col(LABEL) == 1
-    cards = payments.groupBy(CARD).agg(
-        F.count("*").alias("n_transactions"),
-        F.count_if(is_fraud).alias("n_fraud"),
-        F.avg(AMOUNT).alias("mean_amount"),
-        sum_or_zero(F.when(is_fraud, F.col(AMOUNT))).alias("fraud_amount"),
+    per_amount = payments.groupBy(CARD, AMOUNT).agg(
+        F.count("*").alias("n"),
+        F.count(AMOUNT).alias("n_priced"),
+        F.count_if(is_fraud).alias("frauds"),
+        F.min(F.when(is_fraud, F.col(TIME))).alias("first_fraud"),
+    )
+    cards = running_sums(per_amount, [CARD], [AMOUNT], ["n_priced"]).groupBy(CARD).agg(
+        F.sum("n").alias("n_transactions"),
+        F.sum("frauds").alias("n_fraud"),
+        F.try_divide(F.sum(F.col(AMOUNT) * F.col("n")), F.sum("n_priced")).alias("mean_amount"),
+        percentile(AMOUNT, "n_priced", 50).alias("median_amount"),
+        sum_or_zero(F.col(AMOUNT) * F.col("frauds")).alias("fraud_amount"),
+        F.min("first_fraud").alias("first_fraud_dt"),
     )
+    cards = materialize(cards)
+    first_frauds = cards.where("n_fraud > 0").select(CARD, "first_fraud_dt")
+    later = look_up(payments, first_frauds, CARD, "inner").where(F.col(TIME) > F.col("first_fraud_dt"))
+    counted = cards.join(later.groupBy(CARD).count(), CARD, "left")
+    return counted.select(*cards.columns, F.zeroifnull("count").alias("n_after_first_fraud"))
 
-    amounts = payments.where(F.isnotnull(AMOUNT)).groupBy(CARD, AMOUNT).agg(F.count("*").alias("n"))
-    ranked = running_sums(amounts, [CARD], [AMOUNT], ["n"])
-    medians = ranked.groupBy(CARD).agg(lower_median(AMOUNT, "n").alias("median_amount"))
 
-    first_frauds = payments.where(is_fraud).groupBy(CARD).agg(F.min(TIME).alias("first_fraud_dt"))
-    aftermath = look_up(payments, first_frauds, CARD, "inner").groupBy(CARD).agg(
-        F.min("first_fraud_dt").alias("first_fraud_dt"),
-        F.count_if(F.col(TIME) > F.col("first_fraud_dt")).alias("n_after_first_fraud"),
-    )
-    return cards.join(medians, CARD, "left").join(aftermath, CARD, "left").select(
-        *(CARD, "n_transactions", "n_fraud", "mean_amount", "median_amount", "fraud_amount", "first_fraud_dt"),
-        F.zeroifnull("n_after_first_fraud").alias("n_after_first_fraud"),
+def recent_activity(transactions: DataFrame, seconds: int) -> DataFrame:
+    """Per payment with a card, ``n_recent``: the card's payments from ``seconds`` before it until just before it.
+
+    A payment raises a running count just after its time and lowers it when it has become too old.
+    Each payment then reads that count, so no pairs are formed.
+    """
+    events = transactions.where(F.isnotnull(CARD)).selectExpr(
+        CARD,
+        f"""stack(3,
+            {TIME} + 1, NULL, NULL, 1,
+            {TIME} + {seconds + 1}, NULL, NULL, -1,
+            {TIME}, {KEY}, {LABEL}, 0
+        ) AS ({TIME}, {KEY}, {LABEL}, change)""",
     )
+    changes = events.groupBy(CARD, TIME, KEY, LABEL).agg(F.sum("change").alias("change"))
+    # Changes have a null id, so they sort ahead of the payments of the same second.
+    counts = running_sums(changes, [CARD], [TIME, KEY], ["change"])
+    return counts.where(F.isnotnull(KEY)).selectExpr(KEY, CARD, TIME, LABEL, "change_so_far AS n_recent")
 
 
 def peak_bursts(payments: DataFrame, seconds: int) -> DataFrame:

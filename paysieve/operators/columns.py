@@ -67,11 +67,12 @@ def require_columns(table: DataFrame, needed: Iterable[str]) -> None:
         raise ValueError(f"the input lacks columns that the model needs: {absent}")
 
 
-def with_pinned(rows: DataFrame, name: str, value: Column | str) -> DataFrame:
-    """Add a costly column, given as a ``Column`` or as SQL, so that it is computed once per row.
+def with_pinned(rows: DataFrame, name: str, value: Column | str | None = None) -> DataFrame:
+    """Make sure that a costly column is computed once per row. A ``value``, as ``Column`` or SQL, defines it first.
 
     The optimizer copies a column's definition into filters and lambdas that use it, which for a parser
     or a model multiplies the work. It does not look through a generator, even one of a single row.
     """
-    computed = rows.withColumn(name, F.expr(value) if isinstance(value, str) else value)
-    return computed.withColumn(name, F.explode(F.array(name)))
+    if value is not None:
+        rows = rows.withColumn(name, F.expr(value) if isinstance(value, str) else value)
+    return rows.withColumn(name, F.explode(F.array(name)))

@@ -46,7 +46,7 @@ def _values_of_type(field_type: str, wanted: Sequence[str], catalog: Catalog) ->
 
 def fill_absent(parsed: DataFrame, wanted: Sequence[str], catalog: Catalog, keep: Sequence[str]) -> DataFrame:
     """The columns ``keep``, then one typed column for each wanted field."""
-    rows, sources = with_pinned(parsed, "places", "places"), {}
+    rows, sources = with_pinned(parsed, "places"), {}
     for field_type in sorted({catalog[name].type for name in wanted}):
         names, values = _values_of_type(field_type, wanted, catalog)
         rows = rows.withColumn(f"_{field_type}", F.expr(values))

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.fields import KEY, LABEL
+from paysieve.fields import KEY, LABEL, TIME
+from paysieve.functions.scores import week_no
+from paysieve.operators.ordered import percentile, running_sums
 from paysieve.operators.rows import latest
 
 VERDICT_ORDER = ("reported_at", "report_id")
@@ -35,3 +37,23 @@ def merge_histories(histories: DataFrame) -> DataFrame:
         (F.bool_or("overturned") | (F.min(LABEL) != F.max(LABEL))).alias("overturned"),
     )
     return merged.select(KEY, f"last.{LABEL}", "last.report_id", "last.reported_at", "first_reported_at", "overturned")
+
+
+def verdict_delays(transactions: DataFrame, reports: DataFrame, clock_start: str) -> DataFrame:
+    """Per week of payments: how many have a verdict, how many were overturned, and the wait for the first one.
+
+    Waits are in whole hours, rounded down. ``clock_start`` is the time at which ``TransactionDT`` is 0.
+    """
+    reported = (F.col("first_reported_at") - F.lit(clock_start).cast("timestamp_ntz")).cast("decimal(24, 6)")
+    hours = F.floor((reported - F.col(TIME)) / 3600).cast("bigint").alias("hours")
+    payments = transactions.select(KEY, TIME).join(merge_histories(label_histories(reports)), KEY, "left")
+    waits = payments.groupBy(week_no(), hours).agg(
+        F.count("*").alias("n"), F.count(LABEL).alias("labelled"), F.count_if("overturned").alias("overturned")
+    )
+    return running_sums(waits, ["week_no"], ["hours"], ["labelled"]).groupBy("week_no").agg(
+        F.sum("n").alias("n_transactions"),
+        F.sum("labelled").alias("n_labelled"),
+        F.sum("overturned").alias("n_overturned"),
+        percentile("hours", "labelled", 50).alias("median_wait_hours"),
+        percentile("hours", "labelled", 90).alias("p90_wait_hours"),
+    )

@@ -54,7 +54,7 @@ def _sums_across_blocks(blocks: DataFrame, amounts: Sequence[str]) -> DataFrame:
     ).where("_n_blocks > 1")
 
 
-def lower_median(value: str, count: str) -> Column:
-    """Aggregate over ``running_sums`` of counts in ascending order of value: the value at rank ceil(n/2)."""
-    reaches_middle = (F.col(count) > 0) & (2 * F.col(f"{count}_so_far") >= F.col(f"{count}_total"))
-    return F.min(F.when(reaches_middle, F.col(value)))
+def percentile(value: str, count: str, percent: int) -> Column:
+    """Aggregate over ``running_sums`` of counts by ascending value: the value at rank ceil(n * percent / 100)."""
+    reached = (F.col(count) > 0) & (100 * F.col(f"{count}_so_far") >= percent * F.col(f"{count}_total"))
+    return F.min(F.when(reached, F.col(value)))

@@ -11,7 +11,7 @@ from paysieve.fields import KEY, LABEL
 from paysieve.functions.numbers import without_nan
 from paysieve.functions.sql import is_one_of, quoted
 from paysieve.operators.columns import keep_columns, numeric_columns, text_columns
-from paysieve.operators.ordered import lower_median, running_sums
+from paysieve.operators.ordered import percentile, running_sums
 from paysieve.operators.packing import Packed, derived_cells, pack
 from paysieve.sources.tables import small_table
 
@@ -135,7 +135,7 @@ def medians(table: Packed, max_null_share: float = MAX_NULL_SHARE) -> DataFrame:
         F.sum("count").alias("n_rows"),
         (F.sum(F.when(F.isnull("value"), F.col("count"))) / F.sum("count")).alias("null_share"),
         F.sum("n_values").alias("n_values"),
-        lower_median("value", "n_values").alias("median_value"),
+        percentile("value", "n_values", 50).alias("median_value"),
     )
     named = _per_column(figures, table.numeric, ["n_rows", "null_share", "n_values", "median_value"])
     return named.where(F.col("null_share") <= max_null_share).drop("null_share")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.fields import RECORD_FIELDS, Catalog, names_of_type
-from paysieve.functions.numbers import decimal_number, whole_number
+from paysieve.functions.numbers import is_decimal, whole_number
 from paysieve.functions.sql import is_one_of
 from paysieve.operators.columns import with_pinned
 from paysieve.operators.conform import rejection_reason, with_places
@@ -39,7 +39,7 @@ def _is_unfit(name: str, catalog: Catalog) -> str:
     return f"""CASE
         WHEN is_variant_null(value) THEN false
         WHEN {is_one_of(name, names_of_type(catalog, "double"))}
-            THEN {kind} NOT IN ('DECIMAL', 'BIGINT', 'BOOLEAN') AND {decimal_number(text)} IS NULL
+            THEN {kind} NOT IN ('DECIMAL', 'BIGINT', 'BOOLEAN') AND NOT {is_decimal(text)}
         WHEN {is_one_of(name, names_of_type(catalog, "string"))} THEN {kind} != 'STRING'
         WHEN {is_one_of(name, names_of_type(catalog, "bigint"))}
             THEN {kind} != 'BOOLEAN' AND {whole_number(text)} IS NULL
@@ -66,19 +66,27 @@ def count_absent(catalog: Catalog = RECORD_FIELDS) -> str:
     return f"{len(catalog)} - size(array_distinct(filter(names, name -> {is_one_of('name', catalog)})))"
 
 
+def sent_text(parsed: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """Per wanted ``column_name`` and ``category`` sent in it: how many distinct requests did so, and the first when."""
+    texts = "transform(places, place -> try_cast(get(sent, place - 1) AS string)) AS texts"
+    requests = parsed.selectExpr("request_id", "received_at", texts).distinct()
+    cells = requests.select("received_at", F.posexplode("texts").alias("position", "category")).dropna()
+    return cells.groupBy(F.lit(list(wanted))[F.col("position")].alias("column_name"), "category").agg(
+        F.count("*").alias("n_requests"), F.min("received_at").alias("first_at")
+    )
+
+
 def field_coverage(requests: DataFrame, catalog: Catalog = RECORD_FIELDS) -> DataFrame:
     """Per field or unknown member name: how many well-formed requests omit it, or send it null, unfit or fit."""
-    well_formed = _with_members(spread_small(requests)).where("names IS NOT NULL")
+    well_formed = _with_members(requests.select("request_id", "body").distinct()).where("names IS NOT NULL")
     state = f"IF(is_variant_null(value), 'null', IF({_is_unfit('name', catalog)}, 'invalid', 'valid'))"
     states = f"zip_with(names, sent, (name, value) -> named_struct('field_name', name, 'state', {state}))"
     last_of_each_name = f"filter({states}, (member, i) -> array_position(names, member.field_name) = i + 1)"
-    members = well_formed.selectExpr(
-        "request_id", f"IF(size(array_distinct(names)) = size(names), {states}, {last_of_each_name}) AS members"
-    ).dropDuplicates(["request_id"])
+    members = f"IF(size(array_distinct(names)) = size(names), {states}, {last_of_each_name})"
 
     # A nameless extra member counts the requests themselves in the same pass.
     counts = materialize(
-        members.selectExpr("inline(array_append(members, NULL))")
+        well_formed.selectExpr(f"inline(array_append({members}, NULL))")
         .groupBy("field_name")
         .agg(
             F.count("*").alias("n_sent"),

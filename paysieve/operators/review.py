@@ -49,3 +49,15 @@ def reconcile(answers: DataFrame, offline: DataFrame) -> DataFrame:
     )
     matched = look_up(materialize(online.dropDuplicates(["request_id"])), known, KEY)
     return matched.select(*online.columns, "offline_probability", outcome.alias("outcome"))
+
+
+def repeated_answers(answers: DataFrame) -> DataFrame:
+    """Per transaction that distinct requests or lines have asked about: how far the answers lie apart."""
+    per_transaction = answers.distinct().groupBy(KEY).agg(
+        F.count("*").alias("n_answers"),
+        F.count_if("fraud").alias("n_flagged"),
+        F.min(PROBABILITY).alias("min_probability"),
+        F.max(PROBABILITY).alias("max_probability"),
+    )
+    flag_differs = (F.col("n_flagged") > 0) & (F.col("n_flagged") < F.col("n_answers"))
+    return per_transaction.where("n_answers > 1").withColumn("flag_differs", flag_differs)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.fields import KEY, PROBABILITY
+from paysieve.functions.numbers import sum_or_zero
 from paysieve.operators.columns import with_pinned
 from paysieve.operators.ordered import running_sums
 from paysieve.operators.rows import latest
@@ -112,3 +113,16 @@ def digest_errors(errors: DataFrame) -> DataFrame:
         F.sum("trace_lines").alias("trace_lines"),
         F.max("trace_lines").alias("longest_trace"),
     )
+
+
+def daily_failures(parsed: DataFrame) -> DataFrame:
+    """Per day and scoring endpoint: answered and failed calls, the share that failed, and the rows scored."""
+    outcomes = parsed.where("kind IN ('single', 'batch', 'error')").selectExpr(
+        *LINE, "date(logged_at) AS log_date", "endpoint", "kind", "IF(kind = 'single', 1, n_rows) AS scored"
+    )
+    return outcomes.distinct().groupBy("log_date", "endpoint").agg(
+        F.count("scored").alias("n_answered"),
+        F.count_if(F.col("kind") == "error").alias("n_failed"),
+        F.avg((F.col("kind") == "error").cast("int")).alias("failure_share"),
+        sum_or_zero("scored").alias("n_rows_scored"),
+    )

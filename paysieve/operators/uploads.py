@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.fields import PROBABILITY, UPLOAD_FIELDS, Catalog, names_of_type
-from paysieve.functions.numbers import decimal_number, plain_integer, whole_number
+from paysieve.functions.numbers import is_decimal, plain_integer, whole_number
 from paysieve.functions.sql import is_one_of, literal
 from paysieve.operators.columns import with_pinned
 from paysieve.operators.conform import rejection_reason, with_places
@@ -78,10 +78,9 @@ def _with_cells(lines: DataFrame) -> DataFrame:
 
 def _bind_header(headed: DataFrame, wanted: Sequence[str], catalog: Catalog) -> DataFrame:
     """Add ``places`` and ``needs_whole``: per header cell true for a bigint field, false for a double, else null."""
-    needs_whole = f"""transform(header, (name, i) -> CASE
-        WHEN {is_one_of("name", names_of_type(catalog, "double") + names_of_type(catalog, "bigint"))}
-            AND array_position(header, name) = i + 1
-        THEN {is_one_of("name", names_of_type(catalog, "bigint"))}
+    needs_whole = f"""transform(header, name -> CASE
+        WHEN {is_one_of("name", names_of_type(catalog, "double"))} THEN false
+        WHEN {is_one_of("name", names_of_type(catalog, "bigint"))} THEN true
     END)"""
     return with_places(headed, "header", wanted).withColumn("needs_whole", F.expr(needs_whole))
 
@@ -89,8 +88,9 @@ def _bind_header(headed: DataFrame, wanted: Sequence[str], catalog: Catalog) ->
 def _check_lines(lines: DataFrame) -> DataFrame:
     is_bad = f"""cell IS NOT NULL AND CASE
         WHEN needs_whole[i] THEN {whole_number("cell")} IS NULL
-        WHEN NOT needs_whole[i] THEN {decimal_number("cell")} IS NULL
-    END"""
+        WHEN NOT needs_whole[i] THEN NOT {is_decimal("cell")}
+        ELSE false
+    END AND array_position(header, header[i]) = i + 1"""
     per_cell = f"transform(sent, (cell, i) -> IF({is_bad}, header[i], NULL))"
     checked = with_pinned(_with_cells(lines), "bad_fields", f"coalesce(sort_array(array_compact({per_cell})), array())")
     return checked.withColumn("reason", rejection_reason(F.isnull("sent"))).drop("header", "needs_whole")
@@ -150,7 +150,7 @@ def infer_schemas(uploads: DataFrame, catalog: Catalog = UPLOAD_FIELDS) -> DataF
     figures = values.where("cell IS NOT NULL").groupBy("request_id", "ordinal").agg(
         F.count("*").alias("n_values"),
         F.count(F.expr(plain_integer("cell"))).alias("n_integers"),
-        F.count(F.expr(decimal_number("cell"))).alias("n_decimals"),
+        F.count_if(F.expr(is_decimal("cell"))).alias("n_decimals"),
     )
     inferred_type = """CASE n_values
         WHEN 0 THEN 'empty' WHEN n_integers THEN 'bigint' WHEN n_decimals THEN 'double' ELSE 'string'

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.fields import AMOUNT, KEY, LABEL
+from paysieve.functions.scores import DAY_SECONDS
 from paysieve.operators import cards, categories, profiling
 from paysieve.operators.columns import align, normalize_names, numeric_columns, text_columns
 from paysieve.operators.identity import attach_identity, check_keys
@@ -45,9 +46,9 @@ def table_shapes(spark: SparkSession, folder: str) -> DataFrame:
 
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
     """How many joined training rows are fraudulent and how many honest."""
-    counts = joined(spark, folder, "train").groupBy(LABEL).agg(F.count("*").alias("n_rows"))
-    both = counts.agg(F.collect_list(F.struct(LABEL, "n_rows")).alias("classes"), F.sum("n_rows").alias("total"))
-    return both.select(F.inline("classes"), "total").selectExpr(LABEL, "n_rows", "n_rows / total AS row_share")
+    counts = joined(spark, folder, "train").agg(F.count("*").alias("total"), F.sum(LABEL).alias("frauds"))
+    classes = counts.selectExpr(f"stack(2, 0, total - frauds, 1, frauds) AS ({LABEL}, n_rows)", "total")
+    return classes.where("n_rows > 0").selectExpr(LABEL, "n_rows", "n_rows / total AS row_share")
 
 
 def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,6 +89,11 @@ def card_fraud_profile(spark: SparkSession, folder: str) -> DataFrame:
     return cards.fraud_history(read_table(spark, folder, "train_transaction"))
 
 
+def card_velocity(spark: SparkSession, folder: str, seconds: int = DAY_SECONDS) -> DataFrame:
+    """For each labelled payment, how often its card had paid in the day before: a candidate feature."""
+    return cards.recent_activity(read_table(spark, folder, "train_transaction"), seconds)
+
+
 def unseen_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Category values in test that training never saw, which the encoding silently turns into zeros."""
     train, test = aligned(spark, folder)

@@ -84,6 +84,12 @@ FROM (
 ) GROUP BY card1, first_fraud_dt
 """
 
+CARD_VELOCITY = """
+SELECT TransactionID, card1, TransactionDT, isFraud,
+    count(*) OVER (PARTITION BY card1 ORDER BY TransactionDT RANGE BETWEEN 86400 PRECEDING AND 1 PRECEDING) AS n_recent
+FROM train_transaction WHERE card1 IS NOT NULL
+"""
+
 UNSEEN_CATEGORIES = f"""
 SELECT column_name, cell AS category, count(*) AS n_rows, count(*) / (SELECT count(*) FROM {TEST}) AS row_share,
     min(carried) AS first_dt

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.fields import FIELD_NAMES, KEY, RECORD_FIELDS, UPLOAD_FIELDS
+from paysieve.fields import FIELD_NAMES, KEY, RECORD_FIELDS, UPLOAD_FIELDS, names_of_type
 from paysieve.models.answers import answer_records, answer_uploads, compare_defaults
-from paysieve.models.store import load_model
+from paysieve.models.store import load_model, load_preprocessing
 from paysieve.operators.conform import accepted, fill_absent
-from paysieve.operators.records import field_coverage, parse_records
-from paysieve.operators.review import highest_per_transaction, reconcile
+from paysieve.operators.records import field_coverage, parse_records, sent_text
+from paysieve.operators.review import highest_per_transaction, reconcile, repeated_answers
 from paysieve.operators.rows import first_rows
 from paysieve.operators.uploads import infer_schemas, parse_uploads, summarize_uploads
 from paysieve.plans.inputs import joined
+from paysieve.plans.ledgers import identified_answers
 from paysieve.plans.scoring import quarantine
 from paysieve.sources.scratch import scratch_folder
 from paysieve.sources.tables import read_table, table_path
@@ -78,3 +79,17 @@ def online_offline_gap(spark: SparkSession, folder: str) -> DataFrame:
     model = load_model(spark, folder)
     answers = accepted(answer_records(read_table(spark, folder, "score_requests"), model))
     return reconcile(answers, highest_per_transaction(model.score(joined(spark, folder, "test"), [KEY])))
+
+
+def retry_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """The payments that were scored more than once, and whether asking again was enough to change the flag."""
+    requests, uploads = read_table(spark, folder, "score_requests"), read_table(spark, folder, "batch_uploads")
+    return repeated_answers(identified_answers(requests, uploads, load_model(spark, folder)))
+
+
+def unseen_live_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Text that accepted JSON requests hold in a categorical field and that the deployed model has no slot for."""
+    deployed = load_preprocessing(spark, folder)
+    fields = [name for name in names_of_type(RECORD_FIELDS, "string") if name in deployed.columns]
+    sent = sent_text(accepted(parse_records(read_table(spark, folder, "score_requests"), fields)), fields)
+    return sent.join(deployed.slots, ["column_name", "category"], "left_anti")

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.fields import AMOUNT, FAMILIES, FIELD_NAMES, KEY, LABEL, PROBABILITY, TIME
+from paysieve.fields import AMOUNT, CLOCK_START, FAMILIES, FIELD_NAMES, KEY, LABEL, PROBABILITY, TIME
 from paysieve.functions.scores import is_flagged, week_no
 from paysieve.models import diagnostics
 from paysieve.models.store import load_model
 from paysieve.operators import evaluation
 from paysieve.operators.identity import attach_identity
+from paysieve.operators.labels import verdict_delays
 from paysieve.operators.rows import with_every_key
 from paysieve.operators.service_log import parse_lines, served_scores
 from paysieve.plans.inputs import joined, labelled_test, scored, side_tables
@@ -64,6 +65,12 @@ def weekly_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def label_delay(spark: SparkSession, folder: str, clock_start: str = CLOCK_START) -> DataFrame:
+    """How complete each week's verdicts are and how long they took, to know when a week can be judged or trained on."""
+    transactions, reports = read_table(spark, folder, "test_transaction"), read_table(spark, folder, "label_reports")
+    return verdict_delays(transactions, reports, clock_start)
+
+
 def score_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each week's scores have moved from those of the training period, known before any label is."""
     model = load_model(spark, folder)

@@ -12,6 +12,7 @@ from paysieve.plans.inputs_sql import (
     scoring,
     with_ranks,
 )
+from paysieve.plans.ledgers_sql import LABEL_TABLE
 from paysieve.plans.service_sql import LOG_ENTRIES
 
 _BANDS = "(SELECT unnest([1, 2, 3, 4, 5, 6]) AS band, unnest([0.1, 0.25, 0.5, 0.75, 0.9, 1]::DOUBLE[]) AS upper_bound)"
@@ -82,6 +83,17 @@ SELECT week_no, count(*) AS n_rows, count(isFraud) AS n_labelled, {N_FRAUD} AS n
 FROM {with_ranks("weeks", "week_no")} GROUP BY week_no
 """
 
+LABEL_DELAY = f"""
+SELECT floor(TransactionDT / 604800)::BIGINT AS week_no, count(*) AS n_transactions, count(isFraud) AS n_labelled,
+    {n_where("overturned")} AS n_overturned,
+    list(wait ORDER BY wait NULLS LAST)[(count(wait) + 1) // 2] AS median_wait_hours,
+    list(wait ORDER BY wait NULLS LAST)[(9 * count(wait) + 9) // 10] AS p90_wait_hours
+FROM (
+    SELECT *, floor((epoch(first_reported_at - TIMESTAMP '2025-01-06') - TransactionDT) / 3600)::BIGINT AS wait
+    FROM test_transaction LEFT JOIN ({LABEL_TABLE}) USING (TransactionID)
+) GROUP BY week_no
+"""
+
 SCORE_DRIFT = f"""{scoring(f"(FROM {TRAIN} UNION ALL BY NAME FROM {TEST})")},
 banded AS (
     SELECT floor(TransactionDT / 604800)::BIGINT AS week_no, isFraud IS NULL AS in_test, p, {_BAND} AS own_band,

@@ -65,3 +65,8 @@ def log_error_digest(spark: SparkSession, folder: str) -> DataFrame:
     """The scoring failures in the log by message pattern, with the length of their traces."""
     parsed = service_log.parse_lines(read_table(spark, folder, "service_log"))
     return service_log.digest_errors(service_log.errors_with_traces(parsed))
+
+
+def scoring_failure_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily share of scoring calls that failed. Call counters cannot show it, since they count failures too."""
+    return service_log.daily_failures(service_log.parse_lines(read_table(spark, folder, "service_log")))

@@ -81,3 +81,10 @@ SELECT endpoint, regexp_replace(error_text, '[0-9]+', '#', 'g') AS pattern, coun
     sum(n_lines)::BIGINT AS trace_lines, max(n_lines) AS longest_trace
 FROM traces GROUP BY ALL
 """
+
+SCORING_FAILURE_RATE = f"""
+SELECT logged_at::DATE AS log_date, endpoint, {n_where("kind != 'error'")} AS n_answered,
+    {n_where("kind = 'error'")} AS n_failed, n_failed / count(*) AS failure_share,
+    ({n_where("kind = 'single'")} + coalesce(sum(n_rows), 0))::BIGINT AS n_rows_scored
+FROM ({LOG_ENTRIES}) WHERE kind IN ('single', 'batch', 'error') GROUP BY log_date, endpoint
+"""

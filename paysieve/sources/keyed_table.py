@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.sources import files
 from paysieve.sources.scratch import materialize
-from paysieve.sources.versions import latest_version, new_subfolder, publish_version
+from paysieve.sources.versions import latest_version, new_subfolder, publish_version, version_number
 
 
 def id_ranges(column: str, ids_per_range: int = 1 << 20, n_parts: int = 4096) -> str:
@@ -57,5 +58,15 @@ class KeyedTable:
         written = {part: f"{subfolder}/part={part}" for part in touched}
         publish_version(self.spark, self.path, current, {"layout": layout, "parts": parts | written})
 
+    def superseded_folders(self) -> list[str]:
+        """Folders that later upserts have replaced. Running readers may still need them, so they are kept."""
+        current = latest_version(self.spark, self.path)
+        in_use = tuple(current.note.get("parts", {}).values())
+        return [
+            path
+            for path in files.find(self.spark, f"{self.path}/v*/part=*")
+            if not path.endswith(in_use) and version_number(path.split("/")[-2]) <= current.number
+        ]
+
     def _read_parts(self, subfolders: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in subfolders))

@@ -46,6 +46,11 @@ def new_subfolder(after: Version) -> str:
     return f"v{after.number + 1:06d}-{uuid.uuid4().hex[:12]}"
 
 
+def version_number(subfolder: str) -> int:
+    """The version for which ``new_subfolder`` made a name."""
+    return int(subfolder[1:].partition("-")[0])
+
+
 def publish_version(spark: SparkSession, folder: str, after: Version, note: dict) -> None:
     """Make ``note`` the version that follows ``after``. Fails if another writer got there first."""
     files.publish_text(spark, _note_path(folder, after.number + 1), json.dumps(note))

@@ -6,15 +6,15 @@ import pytest
 
 from paysieve.models import preprocessing
 from paysieve.models.store import load_preprocessing, save_preprocessing
-from paysieve.operators import categories, profiling
+from paysieve.operators import categories, partitioning, profiling
 from paysieve.operators.columns import align, normalize_names
 from paysieve.operators.identity import attach_identity, check_keys
 from paysieve.operators.packing import pack
 from paysieve.operators.splits import held_out_by_id, held_out_by_time
 from paysieve.plans import preparation
-from paysieve.plans.inputs import side_tables
+from paysieve.plans.inputs import joined, side_tables
 from paysieve.sources.tables import small_table
-from tests.helpers import NAN, assert_same_rows, land
+from tests.helpers import NAN, assert_same_rows, land, physical_plan
 
 
 def test_alignment_cleans_sorts_and_keeps_the_label(spark):
@@ -143,6 +143,21 @@ def test_saved_preprocessing_encodes_odd_text_exactly(spark, tmp_path, monkeypat
     assert vectors == {4: [5, 0, 0, 1, 1], 5: [0, 1, 0, 0, 0], 6: [5, 0, 0, 0, 0]}
 
 
+def test_sparse_rows_ascend_even_if_categories_come_first(spark):
+    slots = [(0, "t", "category", "a", 0.0), (1, "x", "numeric", "", 7.0), (2, "y", "numeric", "", 0.0)]
+    fitted = preprocessing.Preprocessing(small_table(spark, slots, preprocessing.SLOTS_SCHEMA))
+    rows = fitted.pack(small_table(spark, [("a", None, -0.0)], "t string, x double, y double"), [])
+    assert_same_rows(fitted.sparse_rows(rows), [(3, [0, 1], [1.0, 7.0])])
+
+
+def test_a_large_input_is_packed_once_per_row_and_not_shuffled(spark, tables, monkeypatch):
+    monkeypatch.setattr(partitioning, "SMALL_INPUT_BYTES", 0)
+    deployed = load_preprocessing(spark, tables)
+    plan = physical_plan(deployed.encode(deployed.pack(joined(spark, tables, "test"), ["TransactionID"])))
+    assert plan.count("AS _numbers") == 1
+    assert "REPARTITION" not in plan
+
+
 def test_split_by_id_ignores_layout_and_follows_the_seed(spark):
     ids = spark.range(5000).toDF("TransactionID")
     held_out = set(ids.coalesce(1).where(held_out_by_id()).collect())

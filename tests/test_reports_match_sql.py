@@ -32,6 +32,7 @@ STATED_IN_SQL = {
     exploration.column_cardinality: exploration_sql.COLUMN_CARDINALITY,
     exploration.fraud_rate_by_category: exploration_sql.FRAUD_RATE_BY_CATEGORY,
     exploration.card_fraud_profile: exploration_sql.CARD_FRAUD_PROFILE,
+    exploration.card_velocity: exploration_sql.CARD_VELOCITY,
     exploration.unseen_categories: exploration_sql.UNSEEN_CATEGORIES,
     exploration.numeric_drift: exploration_sql.NUMERIC_DRIFT,
     preparation.enrich_identity: preparation_sql.ENRICH_IDENTITY,
@@ -52,6 +53,7 @@ STATED_IN_SQL = {
     quality.score_calibration: quality_sql.SCORE_CALIBRATION,
     quality.segment_quality: quality_sql.SEGMENT_QUALITY,
     quality.weekly_quality: quality_sql.WEEKLY_QUALITY,
+    quality.label_delay: quality_sql.LABEL_DELAY,
     quality.score_drift: quality_sql.SCORE_DRIFT,
     quality.boosting_round_curve: quality_sql.BOOSTING_CURVE,
     quality.retired_versus_deployed: quality_sql.RETIRED_VERSUS_DEPLOYED,
@@ -65,6 +67,7 @@ STATED_IN_SQL = {
     service.score_histogram: service_sql.SCORE_HISTOGRAM,
     service.parse_service_log: service_sql.LOG_ENTRIES,
     service.log_error_digest: service_sql.LOG_ERROR_DIGEST,
+    service.scoring_failure_rate: service_sql.SCORING_FAILURE_RATE,
     ledgers.upsert_labels: ledgers_sql.LABEL_TABLE,
     metrics.running_metrics: metrics_sql.RUNNING_METRICS,
     metrics.hourly_traffic_stream: metrics_sql.HOURLY_TRAFFIC,

@@ -104,6 +104,31 @@ def test_online_offline_gap(spark, tables, records, walker):
     assert_same_rows(intake.online_offline_gap(spark, tables), expected)
 
 
+def test_retry_consistency(spark, tables, records, lines):
+    scores = defaultdict(list)
+    for *_, (key, probability, _) in records + lines:
+        scores[key].append(probability)
+    expected = [
+        (key, len(found), sum(p > 0.5 for p in found), min(found), max(found), min(found) <= 0.5 < max(found))
+        for key, found in scores.items()
+        if key and len(found) > 1
+    ]
+    assert_same_rows(intake.retry_consistency(spark, tables), expected)
+
+
+def test_unseen_live_categories(spark, tables, records, walker):
+    known = defaultdict(set)
+    for slot in walker.slots.values():
+        known[slot["column_name"]].add(slot["category"])
+    times = defaultdict(list)
+    for request, _ in records:
+        for name, value in parse_body(request["body"]).values.items():
+            if name in known and isinstance(value, str) and value not in known[name]:
+                times[name, value].append(request["received_at"])
+    expected = [(*key, len(found), min(found)) for key, found in times.items()]
+    assert_same_rows(intake.unseen_live_categories(spark, tables), expected)
+
+
 def test_audit_records_survive_a_rerun(spark, tables, requests, records, tmp_path):
     calls = {call["request_id"]: call for call in stored_rows(tables, "api_calls")}
     answers = {request["request_id"]: answer for request, answer in records}

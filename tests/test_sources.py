@@ -130,6 +130,8 @@ def test_an_upsert_rewrites_only_the_parts_it_touches(spark, tmp_path):
     table.upsert(reports(spark, [(3, 2, 1, at(0))]))
     assert len(before) == 2 and len(before & set(table.read().inputFiles())) == 1
     assert table.read().count() == 3
+    (replaced,) = table.superseded_folders()
+    assert "/v000001-" in replaced and replaced.endswith("/part=0")
 
 
 def test_a_stop_before_publishing_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
