@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,11 +23,6 @@ def prediction() -> Column:
     return is_flagged().cast("double").alias("prediction")
 
 
-def fraud_entry(vector: str) -> Column:
-    """The fraud class's entry of a per-class vector; null for a null or too short vector."""
-    return F.when(F.col(vector).isNotNull(), F.get(vector_to_array(F.col(vector)), 1))
-
-
 def band() -> Column:
     """The number, from 1, of the first band whose upper bound is at least the probability."""
     passed = [(F.col(PROBABILITY) > bound).cast("int") for bound in BAND_BOUNDS[:-1]]

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     Classifier,
     GBTClassifier,
@@ -12,16 +14,22 @@ from pyspark.ml.classification import (
     ProbabilisticClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
 from paysieve.fields import LABEL, PROBABILITY
-from paysieve.functions.scores import fraud_entry
 from paysieve.functions.sql import quoted
+from paysieve.functions.vectors import fraud_entry
 from paysieve.models.preprocessing import Preprocessing
+from paysieve.operators.columns import with_pinned
 from paysieve.operators.splits import SEED
 from paysieve.sources.scratch import checkpoint_folder
 from paysieve.sources.tables import small_table
 
+# MLlib takes the split points of its trees from a sample of this many rows.
+SPLIT_SAMPLE_ROWS = 10_000
+
 
 def logistic(max_iterations: int = 10, penalty: float = 0.01, tolerance: float = 1e-6) -> LogisticRegression:
     """Logistic regression with an L2 penalty on standardized features."""
@@ -45,10 +53,21 @@ def standard_classifiers() -> dict[str, Classifier]:
 
 @dataclass(frozen=True)
 class VectorModel:
-    """A model made of fitted preprocessing and an MLlib classifier of its vectors."""
+    """A model made of fitted preprocessing and MLlib ``stages`` that classify its vectors."""
 
     preprocessing: Preprocessing
-    classifier: ProbabilisticClassificationModel
+    stages: PipelineModel
+
+    @property
+    def classifier(self) -> ProbabilisticClassificationModel:
+        """The fitted classifier."""
+        return self.stages.stages[-1]
+
+    @property
+    def seen_slots(self) -> list[int]:
+        """The slot behind each of the classifier's feature indexes."""
+        first = self.stages.stages[0]
+        return first.getIndices() if isinstance(first, VectorSlicer) else list(range(self.preprocessing.width))
 
     @property
     def inputs(self) -> list[str]:
@@ -61,27 +80,42 @@ class VectorModel:
 
     def score_vectors(self, vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
         """As ``score``, for rows that already have their ``features``."""
-        return self.classifier.transform(vectors).select(
+        scored = self.stages.transform(vectors).select(
             *map(quoted, keep),
             fraud_entry("rawPrediction").alias("raw_score"),
             fraud_entry("probability").alias(PROBABILITY),
         )
+        return with_pinned(scored, PROBABILITY)
+
+
+def _splittable_slots(vectors: DataFrame) -> list[int]:
+    """The slots that are expected to be non-zero at least once in the sample that trees take split points from.
+
+    Trees would hardly ever get to test a rarer one, yet store and scan an integer for it in every row.
+    Rare categories grow with the data, so keeping them would make training quadratic.
+    """
+    counts = vectors.select(Summarizer.metrics("count", "numNonZeros").summary(vectors["features"])).first()[0]
+    frequent = counts["numNonZeros"].toArray() * SPLIT_SAMPLE_ROWS >= counts["count"]
+    return frequent.nonzero()[0].tolist() or [0]
 
 
 def fit_classifier(classifier: Classifier, preprocessing: Preprocessing, vectors: DataFrame) -> VectorModel:
-    """Fit a classifier on labelled vectors that ``preprocessing`` made."""
+    """Fit a classifier on all of the labelled vectors, which ``preprocessing`` made."""
+    if not isinstance(classifier, RandomForestClassifier | GBTClassifier):
+        return VectorModel(preprocessing, Pipeline(stages=[classifier]).fit(vectors))
     # Boosting checkpoints its residuals every few trees, provided that the session has a folder for it.
     checkpoint_folder(vectors.sparkSession)
-    if isinstance(classifier, RandomForestClassifier):
-        # A forest that has seen no fraud gives no fraud probability at all, unless both classes are declared.
-        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        vectors = vectors.select("features", vectors[LABEL].cast("double").alias(LABEL, metadata=two_classes))
-    return VectorModel(preprocessing, classifier.fit(vectors))
+    # A forest that has seen no fraud gives no fraud probability at all, unless both classes are declared.
+    label = vectors[LABEL].cast("double").alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+    slicer = VectorSlicer(inputCol="features", outputCol="splittable", indices=_splittable_slots(vectors))
+    stages = Pipeline(stages=[slicer, classifier.copy({classifier.featuresCol: "splittable"})])
+    return VectorModel(preprocessing, stages.fit(vectors.select("features", label)))
 
 
 def column_importances(model: VectorModel) -> DataFrame:
     """Rank a freshly fitted tree model's input columns by their share of its impurity reduction."""
-    per_slot = model.classifier.featureImportances.toArray()
+    per_slot = np.zeros(model.preprocessing.width)
+    per_slot[model.seen_slots] = model.classifier.featureImportances.toArray()
     columns = [
         (
             block.column_name,

@@ -12,9 +12,8 @@ from paysieve.functions.scores import FLAG_ABOVE, is_flagged
 from paysieve.functions.sql import is_one_of, literal, quoted
 from paysieve.models.store import Model
 from paysieve.models.trees import BoostedTrees, margin_to_probability
-from paysieve.operators.columns import keep_columns, text_columns
+from paysieve.operators.columns import text_columns
 from paysieve.operators.evaluation import evaluate
-from paysieve.operators.partitioning import spread_small
 from paysieve.operators.rows import first_rows, with_every_key
 from paysieve.sources.scratch import materialize
 
@@ -39,7 +38,7 @@ def quality_by_tree_count(labelled: DataFrame, model: BoostedTrees) -> DataFrame
     """Log loss, flags and caught frauds of the model cut off after each of its trees, from one pass."""
     n_trees = len(model.roots)
     margins = f"slice(aggregate(outputs, array(0D), (m, x) -> array_append(m, element_at(m, -1) + x)), 2, {n_trees})"
-    outputs = spread_small(model.tree_outputs(labelled, [LABEL]))
+    outputs = model.tree_outputs(labelled, [LABEL])
     steps = outputs.selectExpr(LABEL, f"{margins} AS margins").select(
         LABEL, F.posexplode_outer("margins").alias("tree_no", "margin")
     )
@@ -60,8 +59,7 @@ def quality_without(labelled: DataFrame, model: Model, families: Mapping[str, Se
     ``n_flipped`` counts the rows whose flag differs from the one that the complete row gets. Each row is
     scored once per family where it lies, so nothing is joined.
     """
-    columns = [LABEL, *model.inputs]
-    complete = model.score(spread_small(keep_columns(labelled, columns)), columns)
+    complete = model.score(labelled, [LABEL, *model.inputs])
     variants = complete.withColumn("_flagged", is_flagged()).select(
         "*", F.explode(F.lit(list(range(len(families))))).alias("_family")
     )

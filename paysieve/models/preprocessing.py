@@ -13,13 +13,12 @@ from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from paysieve.fields import KEY, LABEL
 from paysieve.functions.sql import array_of, literal, quoted
+from paysieve.functions.vectors import sparse_vector
 from paysieve.operators.categories import vocabularies
 from paysieve.operators.columns import numeric_columns, require_columns, text_columns, with_pinned
 from paysieve.operators.packing import NUMBERS, TEXTS, Packed, pack
@@ -32,7 +31,8 @@ from paysieve.sources.tables import small_table
 SLOTS_SCHEMA = "slot bigint, column_name string, kind string, category string, fill_value double"
 
 # A vocabulary up to this size becomes a literal in the plan. A larger one stays a table and is joined.
-MAX_INLINE_CATEGORIES = 2000
+MAX_INLINE_BYTES = 32 << 10
+_BYTES_PER_SLOT = 40
 
 
 def fill_gaps(table: DataFrame, learned: DataFrame) -> DataFrame:
@@ -48,9 +48,12 @@ class Preprocessing:
 
     @cached_property
     def blocks(self) -> list[Row]:
-        """Per input column, in slot order: ``column_name``, ``kind``, ``first_slot``, ``n_slots``, ``fill_value``."""
+        """Per input column in slot order: its name, kind, first slot, number of slots, fill and vocabulary size."""
         blocks = self.slots.groupBy("column_name", "kind").agg(
-            F.min("slot").alias("first_slot"), F.count("*").alias("n_slots"), F.min("fill_value").alias("fill_value")
+            F.min("slot").alias("first_slot"),
+            F.count("*").alias("n_slots"),
+            F.min("fill_value").alias("fill_value"),
+            F.sum(F.octet_length("category") + _BYTES_PER_SLOT).alias("n_bytes"),
         )
         return sorted(blocks.collect(), key=lambda block: block.first_slot)
 
@@ -70,7 +73,7 @@ class Preprocessing:
 
     @cached_property
     def _inline_vocabularies(self) -> dict[str, dict[str, int]]:
-        small = [b.column_name for b in self.blocks if b.kind == "category" and b.n_slots <= MAX_INLINE_CATEGORIES]
+        small = [b.column_name for b in self.blocks if b.kind == "category" and b.n_bytes <= MAX_INLINE_BYTES]
         found = defaultdict(dict)
         for slot in sorted(self.slots.where(F.col("column_name").isin(small)).collect(), key=lambda row: row.slot):
             found[slot.column_name][slot.category] = slot.slot
@@ -86,14 +89,16 @@ class Preprocessing:
     def encode(self, table: Packed) -> DataFrame:
         """The kept columns, ``n_features``, ``n_imputed``, the filled ``numbers`` and the ascending ``hot_slots``."""
         rows, hot = with_pinned(table.rows, NUMBERS), []
+        sizes = {block.column_name: block.n_bytes for block in self.blocks}
         for i, name in enumerate(table.text):
             if vocabulary := self._inline_vocabularies.get(name):
                 entries = ", ".join(f"{literal(category)}, {slot}" for category, slot in vocabulary.items())
                 hot.append(f"try_element_at(map({entries}), {TEXTS}[{i}])")
-            elif name in self.columns:
+            elif name in sizes:
                 slots = self.slots.where(F.col("column_name") == name)
                 slots = slots.selectExpr("category AS _category", f"int(slot) AS _slot{i}")
-                rows = look_up(rows.withColumn("_category", F.col(TEXTS)[i]), slots, "_category")
+                rows = rows.withColumn("_category", F.col(TEXTS)[i])
+                rows = look_up(rows, slots, "_category", table_bytes=sizes[name])
                 hot.append(f"_slot{i}")
 
         places = array_of((str(table.numeric.index(block.column_name)) for block in self._numeric), "int")
@@ -123,26 +128,10 @@ class Preprocessing:
         return rows.withColumns({"slots": in_order["slots"], "slot_values": in_order["slot_values"]})
 
     def vectors(self, table: Packed) -> DataFrame:
-        """The kept columns and the MLlib vector ``features``: the numeric slots, then the category slots."""
-        keep = [quoted(name) for name in table.keep]
-        numeric_slots = {block.first_slot for block in self._numeric}
-        category_slots = [str(slot) for slot in range(self.width) if slot not in numeric_slots]
-        parts = self.encode(table).select(
-            *keep,
-            array_to_vector(F.col("numbers")).alias("numbers", metadata=_sized(len(numeric_slots))),
-            F.col("hot_slots").cast("array<string>"),
-        )
-        inputs = ["numbers"] if numeric_slots else []
-        if category_slots:
-            parts = CountVectorizerModel.from_vocabulary(category_slots, "hot_slots", "one_hot").transform(parts)
-            inputs.append("one_hot")
-        assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(parts)
-        return assembled.select(*keep, F.col("features").alias("features", metadata=_sized(self.width)))
-
-
-def _sized(width: int) -> dict:
-    """Column metadata that tells MLlib a vector's size, which it would otherwise run a job to find."""
-    return {"ml_attr": {"num_attrs": width}}
+        """The kept columns and ``features``, a sparse MLlib vector."""
+        features = sparse_vector(self.width, "slots", "slot_values")
+        sized = features.alias("features", metadata={"ml_attr": {"num_attrs": self.width}})
+        return self.sparse_rows(table).select(*map(quoted, table.keep), sized)
 
 
 def pack_features(table: DataFrame, keep: Sequence[str] = ()) -> Packed:

@@ -35,12 +35,13 @@ def _as_node_table(model: VectorModel) -> BoostedTrees:
     saved = f"{scratch_folder(spark, 'trees')}/classifier"
     model.classifier.save(saved)
     weights = array_of(map(literal, model.classifier.treeWeights), "double")
+    slots = array_of(map(literal, model.seen_slots), "int")
     nodes = spark.read.parquet(f"{saved}/data").selectExpr(
         "bigint(treeID) AS tree_no",
         "bigint(nodeData.id) AS node_no",
         "bigint(nodeData.leftChild) AS left_child",
         "bigint(nodeData.rightChild) AS right_child",
-        "bigint(nodeData.split.featureIndex) AS slot",
+        f"coalesce(get({slots}, nodeData.split.featureIndex), -1L) AS slot",
         "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
         "nodeData.prediction AS node_value",
         f"{weights}[treeID] AS tree_weight",
@@ -85,7 +86,7 @@ def save_model(model: Model, folder: str) -> None:
         if isinstance(model, BoostedTrees):
             model.nodes.write.parquet(table_path(target, "model_nodes"))
         else:
-            PipelineModel([model.classifier]).save(f"{target}/classifier")
+            model.stages.save(f"{target}/classifier")
         log.info("wrote the model to %s", target)
 
 
@@ -93,7 +94,7 @@ def load_versioned_model(spark: SparkSession, folder: str) -> tuple[Model, int]:
     """The current model of a folder and its version number."""
     preprocessing, source, number = _current_version(spark, folder)
     if files.exists(spark, f"{source}/classifier"):
-        return VectorModel(preprocessing, PipelineModel.load(f"{source}/classifier").stages[0]), number
+        return VectorModel(preprocessing, PipelineModel.load(f"{source}/classifier")), number
     return BoostedTrees(preprocessing, read_parquet(spark, table_path(source, "model_nodes"), NODES_SCHEMA)), number
 
 

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from paysieve.sources.scratch import materialize
 
 
-def running_sums(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]) -> DataFrame:
+def running_sums(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+) -> DataFrame:
     """Add ``<amount>_so_far`` (this row included) and ``<amount>_total`` within each group.
 
     ``order`` must tell the rows of a group apart, so aggregate equal rows first. Amounts are not null.

@@ -13,9 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.fields import KEY
 from paysieve.functions.sql import array_of, quoted
-from paysieve.operators.partitioning import spread_small
 from paysieve.sources.scratch import materialize
 
 NUMBERS, TEXTS = "_numbers", "_texts"
@@ -58,10 +56,9 @@ def pack(table: DataFrame, numeric: Sequence[str] = (), text: Sequence[str] = ()
     numbers = array_of((f"double({quoted(name)})" for name in numeric), "double")
     texts = array_of((f"string({quoted(name)})" for name in text), "string")
     rows = table.selectExpr(*map(quoted, keep), f"{numbers} AS {NUMBERS}", f"{texts} AS {TEXTS}")
-    # Tree models sample rows by their place, which therefore must not depend on labels or on input order.
-    return Packed(spread_small(rows, by=KEY if KEY in keep else None), numeric, text, keep)
+    return Packed(rows, numeric, text, keep)
 
 
 def derived_cells(table: DataFrame, values: Iterable[str], value_type: str) -> DataFrame:
     """For each row and each SQL expression in ``values``: the expression's ``position`` and its ``value``."""
-    return _unpivot(spread_small(table.selectExpr(f"{array_of(values, value_type)} AS derived")), "derived")
+    return _unpivot(table.selectExpr(f"{array_of(values, value_type)} AS derived"), "derived")

@@ -12,6 +12,7 @@ HOT_KEY_ROWS = 200_000
 MAX_HOT_KEYS = 1000
 # One task can handle an input of this size whatever its keys are.
 SMALL_INPUT_BYTES = 16 << 20
+MAX_BROADCAST_BYTES = 64 << 20
 
 SALT = "_salt"
 
@@ -29,9 +30,9 @@ def leaves_cores_idle(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, by: str | None = None) -> DataFrame:
-    """Deal rows out to all cores. Dealt ``by`` a column, their places and order depend on nothing else."""
+    """Deal rows out to all cores. Dealt ``by`` a column, where a row goes depends on nothing else."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, by).sortWithinPartitions(by) if by else rows.repartition(cores)
+    return rows.repartition(cores, by) if by else rows.repartition(cores)
 
 
 def spread_small(rows: DataFrame, by: str | None = None) -> DataFrame:
@@ -63,8 +64,15 @@ def salt_sides(many: DataFrame, one: DataFrame, is_hot: Column) -> tuple[DataFra
     return many.withColumn(SALT, own_salt), one.withColumn(SALT, F.explode(every_salt))
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Left or inner join to a table with one row per key, however many of ``rows`` share a key."""
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", table_bytes: int | None = None
+) -> DataFrame:
+    """Left or inner join to a table with one row per key, however many of ``rows`` share a key.
+
+    The table is broadcast if its measured size ``table_bytes`` allows. Otherwise hot keys are salted.
+    """
+    if table_bytes is not None and table_bytes <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), key, how)
     is_hot = hot_key_test(rows, key)
     if is_hot is None:
         return rows.join(table, key, how)

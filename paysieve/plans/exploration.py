@@ -11,9 +11,9 @@ from paysieve.fields import AMOUNT, KEY, LABEL
 from paysieve.functions.scores import DAY_SECONDS
 from paysieve.operators import cards, categories, profiling
 from paysieve.operators.columns import align, normalize_names, numeric_columns, text_columns
-from paysieve.operators.identity import attach_identity, check_keys
+from paysieve.operators.identity import check_keys
 from paysieve.operators.splits import held_out_by_id
-from paysieve.plans.inputs import SIDES, aligned, joined, side_tables, stack
+from paysieve.plans.inputs import SIDES, aligned, join_on_all_cores, joined, side_tables, stack
 from paysieve.session import side_by_side
 from paysieve.sources.tables import read_table, small_table
 
@@ -23,7 +23,7 @@ def table_shapes(spark: SparkSession, folder: str) -> DataFrame:
     stages = {}
     for side in SIDES:
         stages[f"{side}_transaction"], stages[f"{side}_identity"] = tables = side_tables(spark, folder, side)
-        stages[f"{side}_joined"] = attach_identity(*tables)
+        stages[f"{side}_joined"] = join_on_all_cores(*tables)
     train, test = align(stages["train_joined"], stages["test_joined"])
     roles, n_valid, *counts = side_by_side(
         spark,

@@ -19,6 +19,7 @@ from paysieve.models.store import load_model
 from paysieve.operators.columns import align, normalize_names
 from paysieve.operators.identity import attach_identity
 from paysieve.operators.labels import with_current_label
+from paysieve.operators.partitioning import spread_small
 from paysieve.sources.tables import read_table
 
 SIDES = ("train", "test")
@@ -29,9 +30,14 @@ def side_tables(spark: SparkSession, folder: str, side: str) -> tuple[DataFrame,
     return read_table(spark, folder, f"{side}_transaction"), read_table(spark, folder, f"{side}_identity")
 
 
+def join_on_all_cores(transactions: DataFrame, identity: DataFrame) -> DataFrame:
+    """``attach_identity``, with a small transaction table first shared out so that later steps use all cores."""
+    return attach_identity(spread_small(normalize_names(transactions), by=KEY), identity)
+
+
 def joined(spark: SparkSession, folder: str, side: str) -> DataFrame:
     """One side's transactions with their identity records."""
-    return attach_identity(*side_tables(spark, folder, side))
+    return join_on_all_cores(*side_tables(spark, folder, side))
 
 
 def aligned(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -43,7 +49,7 @@ def labelled_test(spark: SparkSession, folder: str) -> DataFrame:
     """The joined test rows with their current verdict, if any. It is attached while ids are still unique."""
     transactions, identity = side_tables(spark, folder, "test")
     reports = read_table(spark, folder, "label_reports")
-    return attach_identity(with_current_label(normalize_names(transactions), reports), identity)
+    return join_on_all_cores(with_current_label(normalize_names(transactions), reports), identity)
 
 
 def scored(spark: SparkSession, folder: str, side: str, keep: Sequence[str] = ()) -> DataFrame:

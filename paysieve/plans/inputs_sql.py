@@ -62,7 +62,8 @@ def scoring(rows: str) -> str:
 def with_ranks(rows: str, by: str = "NULL") -> str:
     """The rows with the ``mid_rank`` of ``p`` among the labelled rows of their group, for ``AUC``."""
     group = f"PARTITION BY {by}, isFraud IS NULL"
-    return f"(SELECT *, rank() OVER ({group} ORDER BY p) + (count(*) OVER ({group}, p) - 1) / 2 AS mid_rank FROM {rows})"
+    mid_rank = f"rank() OVER ({group} ORDER BY p) + (count(*) OVER ({group}, p) - 1) / 2"
+    return f"(SELECT *, {mid_rank} AS mid_rank FROM {rows})"
 
 
 def n_where(condition: str) -> str:

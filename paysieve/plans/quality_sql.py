@@ -18,7 +18,9 @@ from paysieve.plans.service_sql import LOG_ENTRIES
 _BANDS = "(SELECT unnest([1, 2, 3, 4, 5, 6]) AS band, unnest([0.1, 0.25, 0.5, 0.75, 0.9, 1]::DOUBLE[]) AS upper_bound)"
 _BAND = f"(SELECT min(band) FROM {_BANDS} WHERE p <= upper_bound)"
 
-ROC_AUC = f"{scoring(TRAIN)} SELECT {N_FRAUD} AS n_fraud, {N_HONEST} AS n_honest, {AUC} AS auc FROM {with_ranks('scored')}"
+ROC_AUC = f"""{scoring(TRAIN)}
+SELECT {N_FRAUD} AS n_fraud, {N_HONEST} AS n_honest, {AUC} AS auc FROM {with_ranks("scored")}
+"""
 
 ROC_CURVE = f"""{scoring(TRAIN)},
 ranked AS (
@@ -42,7 +44,9 @@ SELECT *, sum(n_actual * class_f1) OVER () / sum(n_actual) OVER () AS weighted_f
 """
 
 THRESHOLD_SWEEP = f"""{scoring(TRAIN)},
-cut AS (SELECT isFraud, p, nullif(TransactionAmt, 'nan') AS amount, unnest(range(1, 100))::INT AS cutoff_pct FROM scored)
+cut AS (
+    SELECT isFraud, p, nullif(TransactionAmt, 'nan') AS amount, unnest(range(1, 100))::INT AS cutoff_pct FROM scored
+)
 SELECT cutoff_pct, {n_where("flagged AND isFraud = 1")} AS tp, {n_where("flagged AND isFraud = 0")} AS fp,
     {N_FRAUD} - tp AS fn, {N_HONEST} - fp AS tn,
     tp / nullif(tp + fp, 0) AS fraud_precision, tp / nullif(tp + fn, 0) AS fraud_recall,

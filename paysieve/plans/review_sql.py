@@ -3,7 +3,9 @@
 from paysieve.plans.inputs_sql import N_FLAGGED, TEST, scoring
 
 _PAYMENTS = f"""{scoring(TEST)},
-payments AS (SELECT TransactionID, TransactionDT, TransactionAmt, ProductCD, card1, max(p) AS p FROM scored GROUP BY ALL)
+payments AS (
+    SELECT TransactionID, TransactionDT, TransactionAmt, ProductCD, card1, max(p) AS p FROM scored GROUP BY ALL
+)
 """
 
 REVIEW_QUEUE = f"""{_PAYMENTS}

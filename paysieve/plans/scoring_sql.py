@@ -2,7 +2,9 @@
 
 from paysieve.plans.inputs_sql import N_FLAGGED, TEST, scoring
 
-PREDICTIONS = f"{scoring(TEST)} SELECT TransactionID, p AS fraud_probability, (p > 0.5)::DOUBLE AS prediction FROM scored"
+PREDICTIONS = f"""{scoring(TEST)}
+SELECT TransactionID, p AS fraud_probability, (p > 0.5)::DOUBLE AS prediction FROM scored
+"""
 
 PREDICTIONS_BY_DAY = f"""{scoring(TEST)}
 SELECT floor(TransactionDT / 86400)::BIGINT AS day_no, count(*) AS n_rows,

@@ -25,4 +25,5 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("n_lines"), F.max("row_no").alias("last_row"))
     last_line = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
     offsets = splits.select("file_name", "split", (last_line - F.col("last_row")).alias("offset"))
-    return lines.join(offsets, ["file_name", "split"]).selectExpr("file_name", "row_no + offset AS line_no", "line_text")
+    placed = lines.join(offsets, ["file_name", "split"])
+    return placed.selectExpr("file_name", "row_no + offset AS line_no", "line_text")

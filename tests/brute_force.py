@@ -141,8 +141,8 @@ def split_upload(content):
     """The header's cells, and for each data line its number and its cells, or None if it is malformed."""
     lines = (content or "").removeprefix("\ufeff").replace("\r\n", "\n").split("\n")
     numbered = [(line_no, split_cells(line)) for line_no, line in enumerate(lines, start=1) if line]
-    header = numbered[0][1] if numbered else None
-    return header, [(no, cells if header and cells and len(cells) <= len(header) else None) for no, cells in numbered[1:]]
+    (_, header), *data = numbered or [(0, None)]
+    return header, [(no, cells if header and cells and len(cells) <= len(header) else None) for no, cells in data]
 
 
 def parse_upload(content):
@@ -152,7 +152,8 @@ def parse_upload(content):
         parsed = Parsed(malformed=cells is None)
         for name, place in places.items() if cells else ():
             cell, field_type = cells[place] if place < len(cells) else "", UPLOAD_FIELDS[name].type
-            parsed.values[name] = None if cell in MISSING else cell if field_type == "string" else number(cell, field_type)
+            value = cell if field_type == "string" else number(cell, field_type)
+            parsed.values[name] = None if cell in MISSING else value
         yield line_no, parsed
 
 

@@ -1,7 +1,9 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
 from datetime import datetime, timedelta
+from functools import cache
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -26,6 +28,10 @@ def stored_rows(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def json_lines(folder):
+    return [json.loads(line) for part in folder.glob("part-*") for line in part.read_text().splitlines()]
+
+
 def land(spark, folder, rows, schema):
     """Add one Parquet file to a folder."""
     small_table(spark, rows, schema).coalesce(1).write.mode("append").parquet(str(folder))
@@ -42,20 +48,25 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def _sort_key(value):
-    if isinstance(value, (list, tuple)):
-        return (3, [_sort_key(item) for item in value])
+@cache
+def _scalar_key(value):
     if isinstance(value, float):
-        return (2, 0) if math.isnan(value) else (1, float(f"{value:.7g}"))
+        return (2, 0) if math.isnan(value) else (1, value if value.is_integer() else float(f"{value:.7g}"))
     return (0, 0) if value is None else (1, value)
 
 
+def _sort_key(value):
+    return (3, [_sort_key(item) for item in value]) if isinstance(value, (list, tuple)) else _scalar_key(value)
+
+
 def _alike(left, right, tolerance):
+    if left == right:
+        return True
     if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
         return len(left) == len(right) and all(_alike(a, b, tolerance) for a, b in zip(left, right))
     if isinstance(left, float) and isinstance(right, (int, float)):
         return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance) or math.isnan(left) and math.isnan(right)
-    return left == right
+    return False
 
 
 def assert_same_rows(actual, expected, tolerance=1e-9):

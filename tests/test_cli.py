@@ -1,14 +1,12 @@
 """Jobs run from the command line on plain files."""
 
-import json
-
 import pytest
 
 from paysieve import cli
 from paysieve.models.store import save_model
 from paysieve.sources.tables import CALLS_SCHEMA
 from paysieve.streaming.metrics import hourly_table
-from tests.helpers import amount_model, assert_same_rows, at, land, stored_rows
+from tests.helpers import amount_model, assert_same_rows, at, json_lines, land, stored_rows
 
 
 @pytest.fixture
@@ -25,8 +23,8 @@ def run(spark, tmp_path):
 
 
 def answers_in(output):
-    answers = (json.loads(line) for part in output.glob("answers.jsonl/part-*") for line in part.read_text().splitlines())
-    return [(row["file_name"].rpartition("/")[2], row["line_no"], row["TransactionID"], row["fraud"]) for row in answers]
+    for row in json_lines(output / "answers.jsonl"):
+        yield row["file_name"].rpartition("/")[2], row["line_no"], row["TransactionID"], row["fraud"]
 
 
 def test_every_command_explains_itself(capsys):
@@ -45,9 +43,10 @@ def test_a_report_takes_options_and_writes_its_result(spark, tables, tmp_path):
 
 def test_scoring_a_table_again_replaces_the_predictions(spark, tmp_path, run):
     for key in (1, 2):
-        land(spark, tmp_path / "input", [("x", 150.0, key)], "extra string, ` TransactionAmt` double, TransactionID int")
+        land(spark, tmp_path / "input", [("x", 150.0, key)], "note string, ` TransactionAmt` double, TransactionID int")
         output = run("score_parquet")
-    assert_same_rows(spark.read.parquet(f"{output}/predictions.parquet").drop("fraud_probability"), [(1, 1.0), (2, 1.0)])
+    predictions = spark.read.parquet(f"{output}/predictions.parquet")
+    assert_same_rows(predictions.drop("fraud_probability"), [(1, 1.0), (2, 1.0)])
     assert spark.read.csv(f"{output}/predictions.csv", header=True).count() == 2
 
 

@@ -70,14 +70,19 @@ def test_recent_activity_counts_earlier_payments_only(spark, many_partitions):
     chance = random.Random(4)
     rows = [(key, chance.choice([1, 1, 2, None]), chance.randrange(60), 0) for key in range(400)]
     payments = small_table(spark, rows, "TransactionID bigint, card1 bigint, TransactionDT bigint, isFraud int")
-    expected = [(*row, sum(card == row[1] and 0 < row[2] - t <= 10 for _, card, t, _ in rows)) for row in rows if row[1]]
+    expected = [
+        (key, card, time, label, sum(other == card and 0 < time - earlier <= 10 for _, other, earlier, _ in rows))
+        for key, card, time, label in rows
+        if card
+    ]
     assert_same_rows(cards.recent_activity(payments, 10), expected)
 
 
 def test_card_history_without_amounts_or_frauds(spark):
     rows = [(1, 1, 5, NAN), (1, 0, 5, None), (1, 0, 6, NAN), (2, 0, 1, 4.0), (2, 0, 2, 2.0), (None, 1, 0, 1.0)]
     payments = small_table(spark, rows, "card1 bigint, isFraud int, TransactionDT bigint, TransactionAmt double")
-    assert_same_rows(cards.fraud_history(payments), [(1, 3, 1, None, None, 0.0, 5, 1), (2, 2, 0, 3.0, 2.0, 0.0, None, 0)])
+    expected = [(1, 3, 1, None, None, 0.0, 5, 1), (2, 2, 0, 3.0, 2.0, 0.0, None, 0)]
+    assert_same_rows(cards.fraud_history(payments), expected)
 
 
 def test_queue_ties_go_to_the_lower_id(spark):

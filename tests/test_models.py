@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql.types import StructType
 
-from paysieve.functions.scores import fraud_entry
+from paysieve.functions.vectors import fraud_entry
 from paysieve.models import store
 from paysieve.models.diagnostics import reasons_for_flags
 from paysieve.models.preprocessing import SLOTS_SCHEMA, Preprocessing
@@ -47,7 +47,8 @@ def test_a_number_matches_no_category(spark):
 def test_repeated_rows_each_get_their_reasons_and_ties_go_by_name(spark):
     model = stumps(spark, (1, 0.0, -9.0, 1.0), (1, 5.0, 0.0, 1.0), (2, 0.0, -0.5, 2.0), (0, 0.5, 0.0, 3.0))
     rows = [(1, None, 9.0, 1), (1, None, 9.0, 1), (2, "it's", None, None), (3, None, -1.0, 1)]
-    reasons = reasons_for_flags(small_table(spark, rows, "TransactionID bigint, t string, x double, n bigint"), model, 3)
+    table = small_table(spark, rows, "TransactionID bigint, t string, x double, n bigint")
+    reasons = reasons_for_flags(table, model, 3)
     expected = [(1, 1, "n", 1.0), (1, 2, "x", 1.0)] * 2 + [(2, 1, "t", 1.5), (2, 2, "x", 0.5)]
     assert_same_rows(reasons.drop("fraud_probability"), expected)
 

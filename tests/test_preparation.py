@@ -120,15 +120,16 @@ def test_distribution_shift_of_disjoint_equal_and_empty_columns(spark, many_part
 
 
 def test_vocabulary_order_is_count_then_code_point(spark, many_partitions):
-    values = ["c", "c", "b", "B", "\U0001f600", "￮", "", None, None, None]
+    values = ["c", "c", "b", "B", "\U0001f600", "\uffee", "", None, None, None]
     ranked = categories.vocabularies(pack(small_table(spark, [(value,) for value in values], "t string"), text=["t"]))
-    expected = [(category, index, 6) for index, category in enumerate(["c", "", "B", "b", "￮", "\U0001f600"])]
+    expected = [(category, index, 6) for index, category in enumerate(["c", "", "B", "b", "\uffee", "\U0001f600"])]
     assert_same_rows(ranked.select("category", "category_index", "block_width"), expected)
 
 
-@pytest.mark.parametrize("inline_limit", [2000, 2], ids=["literal vocabulary", "joined vocabulary"])
-def test_saved_preprocessing_encodes_odd_text_exactly(spark, tmp_path, monkeypatch, inline_limit):
-    monkeypatch.setattr(preprocessing, "MAX_INLINE_CATEGORIES", inline_limit)
+@pytest.mark.parametrize("inline, broadcast", [(999, 999), (50, 999), (50, 0)], ids=["literal", "broadcast", "joined"])
+def test_saved_preprocessing_encodes_odd_text_exactly(spark, tmp_path, monkeypatch, inline, broadcast):
+    monkeypatch.setattr(preprocessing, "MAX_INLINE_BYTES", inline)
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", broadcast)
     schema = "TransactionID int, x double, t string, u string"
     train = small_table(spark, [(1, 1.0, "it's", "u"), (2, 5.0, "${env:HOME}", "u"), (3, 9.0, "a\\", None)], schema)
     save_preprocessing(preprocessing.fit_preprocessing(preprocessing.pack_features(train)), str(tmp_path))

@@ -18,17 +18,20 @@ from tests.helpers import amount_model, assert_same_rows, physical_plan, stored_
 # Made up for the test: bodies that are broken or odd on purpose.
 ODD_BODIES = [
     *(None, "", " ", "null", "1", '"text"', "[]", '[{"C1": 1}]', "{", '{"C1": 1', '{"C1": 1,}', "{'C1': 1}", "{C1: 1}"),
-    *('{"C1": 1} x', '{"C1": 1}{"C1": 2}', '{"C1": 1},{"C1": 2}', '{"C1": 1}]', '{"C1": 1},{"0": 0}]', '﻿{"C1": 1}'),
+    *('{"C1": 1} x', '{"C1": 1}{"C1": 2}', '{"C1": 1},{"C1": 2}', '{"C1": 1}]'),
+    *('{"C1": 1},{"0": 0}]', '\ufeff{"C1": 1}'),
     *('{"C1": NaN}', '{"C1": Infinity}', '{"C1": 01}', '{"C1": +1}', '{"C1": .5}', '{"M1": "a\tb"}', '{"x": "\\q"}'),
     *("{}", ' {"C1": 1}\r\n', '{"\\u0043\\u0031": 7}', '{"c1": "x"}', '{"": 1}', '{"x": {"C1": "a", "C1": []}}'),
     *('{"C1": "x", "C1": 2}', '{"C1": 2, "C1": "x"}', '{"C1": 2, "C1": null}', '{"C1": {"a": 1, "a": 2}}'),
     '{"card1": 1.5, "V10": [], "V2": "x", "M1": 1, "addr1": {}}',
 ]
 ODD_VALUES = [
-    *("null", "true", "false", "[]", "{}", '""', '" "', '"NaN"', '"Infinity"', '"null"', '"true"', '"é\\n"', '"١"'),
+    *("null", "true", "false", "[]", "{}", '""', '" "', '"NaN"', '"Infinity"', '"null"', '"true"'),
+    *('"\u00e9\\n"', '"\u0661"'),
     *("0", "-0.0", "1500.0", "1.5", "1.5e3", "15e-1", "1e999", "1e308", "0e99", "1.00000000000000000001"),
     *("9223372036854775807", "9223372036854775808", "-9223372036854775808", "9007199254740993.0", "1" + "0" * 400),
-    *('"1500.0"', '" 7 "', '"\\t7"', '"7\\n"', '"+7"', '"7."', '".5"', '"."', '"1e3"', '"1e"', '"1d"', '"0x10"', '"1,5"'),
+    *('"1500.0"', '" 7 "', '"\\t7"', '"7\\n"', '"+7"', '"7."', '".5"', '"."', '"1e3"', '"1e"', '"1d"'),
+    *('"0x10"', '"1,5"', '"1 5"', '"--1"', '"1_0"'),
     *('"1e999"', '"1e-999"', '"0e99"', '"12000e-3"', '"12001e-3"', '"9223372036854775807.0"', '"9223372036854775808"'),
 ]
 SHOWN = ["TransactionID", "card1", "C1", "M1", "ProductCD", "id_12"]
@@ -45,6 +48,10 @@ def odd_requests():
     return list(enumerate(bodies))
 
 
+def judged_bodies():
+    return [(body, parse_body(body)) for _, body in odd_requests()]
+
+
 def as_table(spark, requests):
     return small_table(spark, requests, "request_id bigint, body string")
 
@@ -71,12 +78,12 @@ def test_catalogs_hold_all_fields_in_one_order():
 
 def test_odd_bodies_are_judged_like_a_strict_parser_does(spark):
     checked = parse_records(as_table(spark, odd_requests())).select("body", "reason", "bad_fields")
-    assert_same_rows(checked, [(body, parse_body(body).reason, parse_body(body).bad_fields) for _, body in odd_requests()])
+    assert_same_rows(checked, [(body, parsed.reason, parsed.bad_fields) for body, parsed in judged_bodies()])
 
 
 def test_absent_fields_take_defaults_and_nulls_stay(spark):
     parsed = accepted(parse_records(as_table(spark, odd_requests()), SHOWN))
-    fit = [(body, parse_body(body).complete(RECORD_FIELDS)) for _, body in odd_requests() if not parse_body(body).reason]
+    fit = [(body, judged.complete(RECORD_FIELDS)) for body, judged in judged_bodies() if not judged.reason]
     expected = [(body, *(row[name] for name in SHOWN)) for body, row in fit]
     assert_same_rows(fill_absent(parsed, SHOWN, RECORD_FIELDS, ["body"]), expected, tolerance=0)
 

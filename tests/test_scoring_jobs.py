@@ -1,6 +1,5 @@
 """The jobs that score stored requests and uploads, against parsing and tree walking in plain Python."""
 
-import json
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from math import isnan
@@ -12,7 +11,7 @@ from paysieve.plans import intake, ledgers, scoring
 from paysieve.streaming import feedback, metrics
 from paysieve.streaming import scoring as stream_scoring
 from tests.brute_force import distinct_requests, left_join, parse_body, parse_upload, record_answers, upload_answers
-from tests.helpers import assert_same_rows, stored_rows
+from tests.helpers import assert_same_rows, json_lines, stored_rows
 
 
 @pytest.fixture(scope="module")
@@ -51,10 +50,6 @@ def summaries(uploads, lines):
     return expected
 
 
-def json_lines(folder):
-    return [json.loads(line) for part in folder.glob("part-*") for line in part.read_text().splitlines()]
-
-
 def rounded(value, places):
     if value is None or isnan(value):
         return None
@@ -175,7 +170,8 @@ def test_label_feedback_stream(spark, tables, records):
     in_order = sorted(records, key=lambda found: (found[0]["received_at"], found[0]["request_id"]))
     scores = {key: (request["request_id"], probability) for request, (key, probability, _) in in_order if key}
     reports = sorted(stored_rows(tables, "label_reports"), key=lambda row: (row["reported_at"], row["report_id"]))
-    verdicts = {row["TransactionID"]: (row["report_id"], row["isFraud"]) for row in reports if row["isFraud"] is not None}
+    decided = [row for row in reports if row["isFraud"] is not None]
+    verdicts = {row["TransactionID"]: (row["report_id"], row["isFraud"]) for row in decided}
     outcomes = {(True, 1): "caught", (True, 0): "false_alarm", (False, 1): "missed", (False, 0): "cleared"}
     expected = [
         (key, *scores[key], *verdicts[key], outcomes[scores[key][1] > 0.5, verdicts[key][1]])

@@ -75,7 +75,7 @@ def test_a_message_has_a_kind_only_if_all_of_it_fits(spark):
         START + f"Endpoint=/p, Latency=0.5s, TransactionID={'9' * 19}, FraudProb=0.9, Fraud=True": "other",
         START + "Endpoint=/p, Latency=0.5s, Rows=2, FraudProbRange=(0.1, 0.2), SampleIDs=[]]": "batch",
         START + "/p ERROR: ": "error",
-        START + "/p ERROR: a - B -  c ": "error",
+        START + "/p ERROR: a - B - \u2028c ": "error",
         START + "/p ERROR:": "other",
         START: "other",
         START.rstrip(): None,
@@ -90,7 +90,7 @@ def test_a_message_has_a_kind_only_if_all_of_it_fits(spark):
     assert_same_rows(parsed.select("line_text", "kind"), kinds.items())
     time = datetime(2025, 3, 9, 2, 30, 0, 250000)
     errors = parsed.where("kind = 'error'").select("logged_at", "endpoint", "error_text", "latency_s")
-    assert_same_rows(errors, [(time, "/p", "", None), (time, "/p", "a - B -  c ", None)])
+    assert_same_rows(errors, [(time, "/p", "", None), (time, "/p", "a - B - \u2028c ", None)])
 
 
 def test_traces_run_across_stretches_and_gaps_but_not_across_files(spark, monkeypatch, many_partitions):

@@ -17,7 +17,8 @@ from paysieve.sources.text_files import read_numbered_lines
 from paysieve.sources.versions import latest_version, publish_version
 from tests.helpers import NAN, assert_same_rows, at
 
-ODD_TEXT = [None, "", " ", " a ", "a,b", '"', '""', 'say "x"', "\\", 'a\\"', "#", "null", "NaN", "007", "é\U0001f600"]
+ODD_TEXT = [None, "", " ", " a ", "a,b", '"', '""', 'say "x"', "\\", 'a\\"', "#", "null", "NaN", "007"]
+ODD_TEXT += ["e\u0301", "\U0001f600"]
 
 
 def reports(spark, rows):
@@ -58,7 +59,7 @@ def test_staging_joins_aligns_and_replaces(spark, tmp_path):
     raw = write_raw_files(
         tmp_path / "raw",
         train_transaction="TransactionID,isFraud,V2,V10,C1\n1,0,1.5,NaN,1\n2,1,,2,1\n",
-        train_identity='TransactionID,id_12\n1,é\n1,""\n9,x\n',
+        train_identity='TransactionID,id_12\n1,\u00e9\n1,""\n9,x\n',
         test_transaction="V10,V2,TransactionID\n4,5,3\n",
         test_identity="TransactionID, id-12\n3,ab\n",
     )

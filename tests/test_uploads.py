@@ -14,13 +14,13 @@ from tests.helpers import assert_same_rows, stored_rows
 # Made up for the test: files that are broken or odd on purpose.
 ODD_CELLS = [
     *("", '""', "NA", '"NA"', " NA", "N/A", "nan", "NULL", "None", " ", "x", "true", "inf", "1d", "1_0", "\t1", "1\r2"),
-    *("7", " +7 ", '"7"', "7.", ".5", "1500.0", "1.5e3", "15e-1", "1e999", "9223372036854775807", "9223372036854775808"),
-    *('"a,b"', '"a""b"', '""""', 'a"b', '"a"b', '"a', ' "a"', '"a" ', "é é", "\U0001f600"),
+    *("7", " +7 ", '"7"', "7.", ".5", "1500.0", "1.5e3", "15e-1", "1e999", str(2**63 - 1), str(2**63)),
+    *('"a,b"', '"a""b"', '""""', 'a"b', '"a"b', '"a', ' "a"', '"a" ', "\u00e9\u2028\u00e9", "\U0001f600"),
 ]
 ODD_FILES = [
-    *(None, "", "﻿", "\n\r\n", "C1", "C1\n", "C1\n\n\n1", "﻿\r\n\nC1,M1\r\n1,a\r\n\r\n2\r\n", "C1\n1\r"),
-    *("C1;M1\n1;a", 'C1,"M1\n1,a', '"C1","M1"\n1,a,extra\n1,a,\n,', "C1,C1\n1,x\nx,1", ",\n,", "﻿﻿C1\n1"),
-    " C1,c1,id-01,ID_01,C1\t,K\nx,x,x,x,x,x",
+    *(None, "", "\ufeff", "\n\r\n", "C1", "C1\n", "C1\n\n\n1", "\ufeff\r\n\nC1,M1\r\n1,a\r\n\r\n2\r\n", "C1\n1\r"),
+    *("C1;M1\n1;a", 'C1,"M1\n1,a', '"C1","M1"\n1,a,extra\n1,a,\n,', "C1,C1\n1,x\nx,1", ",\n,", "\ufeff\ufeffC1\n1"),
+    " C1,c1,id-01,ID_01,C1\t,\u212a\nx,x,x,x,x,x",
     *("\n".join([name, *ODD_CELLS]) for name in ("card1", "C1", "M1", "id_12")),
     *(f"x\n{cell}" for cell in ODD_CELLS),
     "\n" * (LINES_PER_PIECE + 3) + "TransactionID\n" + "\r\n".join(map(str, range(3 * LINES_PER_PIECE))),
@@ -59,7 +59,8 @@ def expected_schemas(uploads):
     for request_id, content in uploads:
         header, lines = split_upload(content)
         for place, name in enumerate(header or ()):
-            values = [cells[place] for _, cells in lines if cells and place < len(cells) and cells[place] not in MISSING]
+            column = [cells[place] for _, cells in lines if cells and place < len(cells)]
+            values = [cell for cell in column if cell not in MISSING]
             if name in UPLOAD_FIELDS:
                 binding = "bound" if header.index(name) == place else "repeated"
             else:
