@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     Classifier,
     GBTClassifier,
@@ -24,7 +24,7 @@ from paysieve.functions.vectors import fraud_entry
 from paysieve.models.preprocessing import Preprocessing
 from paysieve.operators.columns import with_pinned
 from paysieve.operators.splits import SEED
-from paysieve.sources.scratch import checkpoint_folder
+from paysieve.sources.scratch import materialize
 from paysieve.sources.tables import small_table
 
 # MLlib takes the split points of its trees from a sample of this many rows.
@@ -102,14 +102,14 @@ def _splittable_slots(vectors: DataFrame) -> list[int]:
 def fit_classifier(classifier: Classifier, preprocessing: Preprocessing, vectors: DataFrame) -> VectorModel:
     """Fit a classifier on all of the labelled vectors, which ``preprocessing`` made."""
     if not isinstance(classifier, RandomForestClassifier | GBTClassifier):
-        return VectorModel(preprocessing, Pipeline(stages=[classifier]).fit(vectors))
-    # Boosting checkpoints its residuals every few trees, provided that the session has a folder for it.
-    checkpoint_folder(vectors.sparkSession)
+        return VectorModel(preprocessing, PipelineModel([classifier.fit(vectors)]))
     # A forest that has seen no fraud gives no fraud probability at all, unless both classes are declared.
     label = vectors[LABEL].cast("double").alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     slicer = VectorSlicer(inputCol="features", outputCol="splittable", indices=_splittable_slots(vectors))
-    stages = Pipeline(stages=[slicer, classifier.copy({classifier.featuresCol: "splittable"})])
-    return VectorModel(preprocessing, stages.fit(vectors.select("features", label)))
+    # Trees run hundreds of jobs, and each ships its input's lineage to every task.
+    sliced = materialize(slicer.transform(vectors).select("splittable", label))
+    trees = classifier.fit(sliced, {classifier.featuresCol: "splittable"})
+    return VectorModel(preprocessing, PipelineModel([slicer, trees]))
 
 
 def column_importances(model: VectorModel) -> DataFrame:

@@ -81,7 +81,7 @@ class Preprocessing:
 
     def pack(self, table: DataFrame, keep: Sequence[str]) -> Packed:
         """A table's input columns, ready to be encoded. Fails if one is absent. A number matches no category."""
-        require_columns(table, self.columns)
+        require_columns(table.columns, self.columns)
         categorical = {block.column_name for block in self.blocks if block.kind == "category"}
         text = [name for name in text_columns(table) if name in categorical]
         return pack(table, [block.column_name for block in self._numeric], text, keep)

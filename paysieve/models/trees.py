@@ -126,7 +126,7 @@ class BoostedTrees:
         return sorted({parent.slot.column_name for steps in paths for parent, _ in steps})
 
     def _per_tree(self, table: DataFrame, at_leaf: Callable[[Node], str]) -> list[str]:
-        require_columns(table, self.inputs)
+        require_columns(table.columns, self.inputs)
         types = dict(table.dtypes)
         first, *rest = (_descend(root, types, at_leaf) for root in self.roots)
         return [first + _PLUS_NOTHING, *rest]

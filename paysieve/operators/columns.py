@@ -60,9 +60,9 @@ def text_columns(table: DataFrame, without: Sequence[str] = ()) -> list[str]:
     return _columns_of(table, StringType, without)
 
 
-def require_columns(table: DataFrame, needed: Iterable[str]) -> None:
-    """Fail, naming them, if the table lacks any of the columns."""
-    absent = sorted(set(needed) - set(table.columns))
+def require_columns(present: Iterable[str], needed: Iterable[str]) -> None:
+    """Fail, naming them, if any of the needed columns is not present."""
+    absent = sorted(set(needed) - set(present))
     if absent:
         raise ValueError(f"the input lacks columns that the model needs: {absent}")
 

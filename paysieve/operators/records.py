@@ -66,6 +66,14 @@ def count_absent(catalog: Catalog = RECORD_FIELDS) -> str:
     return f"{len(catalog)} - size(array_distinct(filter(names, name -> {is_one_of('name', catalog)})))"
 
 
+def member_rows(requests: DataFrame) -> DataFrame:
+    """One row per member of each well-formed body, in order and with repeats, with the value as JSON."""
+    members = _with_members(requests).select(
+        "request_id", F.posexplode(F.reverse(F.arrays_zip("names", "sent"))).alias("ordinal", "member")
+    )
+    return members.selectExpr("request_id", "ordinal", "member.names AS field_name", "to_json(member.sent) AS json")
+
+
 def sent_text(parsed: DataFrame, wanted: Sequence[str]) -> DataFrame:
     """Per wanted ``column_name`` and ``category`` sent in it: how many distinct requests did so, and the first when."""
     texts = "transform(places, place -> try_cast(get(sent, place - 1) AS string)) AS texts"

@@ -134,6 +134,14 @@ def summarize_uploads(uploads: DataFrame, answers: DataFrame) -> DataFrame:
     return files.join(figures, "request_id", "left").fillna(0, subset=["n_rows", "n_rejected", "n_flagged"])
 
 
+def cell_rows(uploads: DataFrame) -> DataFrame:
+    """One row per cell that is not missing in the well-formed lines of each distinct upload, under its header name."""
+    lines = _with_cells(_data_lines(_pieces(uploads)))
+    cells = lines.select("request_id", "line_no", F.posexplode(F.arrays_zip("header", "sent")).alias("ordinal", "pair"))
+    named = cells.selectExpr("request_id", "line_no", "ordinal", "pair.header AS column_name", "pair.sent AS cell")
+    return named.where("cell IS NOT NULL")
+
+
 def infer_schemas(uploads: DataFrame, catalog: Catalog = UPLOAD_FIELDS) -> DataFrame:
     """Per upload and header cell: how the name binds to the catalog, and the narrowest type of its values."""
     pieces = _pieces(uploads.select("request_id", "content"))

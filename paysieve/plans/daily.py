@@ -1,27 +1,28 @@
 """Offline scoring load by load, into a predictions table with one folder per day.
 
-A load adds the folder ``day_no=<day>/load_no=<load>`` to each day for which it has new transactions,
-and touches nothing else. Running a load again under its number replaces what it wrote, so a job that
-stopped midway is completed by repeating it.
+A load adds a folder ``day_no=<day>/load_id=<id>`` to each day for which it has transactions that are not
+stored yet, and touches nothing else. Each such folder is moved into place whole, so a job that stopped
+midway is completed by running it again, however the input is cut the second time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.fields import KEY, PROBABILITY
-from paysieve.functions.scores import day_no, is_flagged
+from paysieve.fields import KEY, PROBABILITY, TIME
+from paysieve.functions.scores import day_no, is_flagged, prediction
 from paysieve.models.store import Model, load_model
-from paysieve.operators.columns import normalize_names
-from paysieve.operators.identity import attach_identity
+from paysieve.operators.columns import keep_columns, normalize_names, require_columns
+from paysieve.operators.identity import attach_identity, joined_names
 from paysieve.operators.rows import in_loads
 from paysieve.plans.inputs import side_tables
-from paysieve.plans.scoring import predict
 from paysieve.sources.scratch import scratch_folder
 from paysieve.sources.tables import read_if_present
 
-PREDICTIONS_SCHEMA = "TransactionID bigint, fraud_probability double, prediction double, day_no bigint, load_no bigint"
+PREDICTIONS_SCHEMA = "TransactionID bigint, fraud_probability double, prediction double, day_no bigint, load_id string"
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
@@ -29,19 +30,27 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     return read_if_present(spark, path, PREDICTIONS_SCHEMA)
 
 
-def score_load(load: DataFrame, load_no: int, identity: DataFrame, model: Model, path: str) -> None:
-    """Score those transactions of a load that no other load has brought, and store them under their days."""
-    load = normalize_names(load).select("*", day_no())
+def scoring_columns(transactions: DataFrame, identity: DataFrame, model: Model) -> DataFrame:
+    """The columns of a batch or stream that ``score_load`` needs. Fails if neither table has one of the features."""
+    require_columns(joined_names(transactions, identity), model.preprocessing.columns)
+    transactions, needed = normalize_names(transactions), {KEY, TIME, *model.inputs}
+    return keep_columns(transactions, [name for name in transactions.columns if name in needed])
+
+
+def score_load(load: DataFrame, identity: DataFrame, model: Model, path: str) -> None:
+    """Score the transactions of a load that are not stored yet, and store them under their days."""
+    load = load.select("*", day_no())
     first_id, last_id, first_day, last_day = load.agg(F.min(KEY), F.max(KEY), F.min("day_no"), F.max("day_no")).first()
     if first_id is None:
         return
-    # The load's ranges reach the scans, so that its cost does not grow with the stored history.
+    # The load's ranges reach the scans, so that it reads little of the stored history.
     in_range = F.col(KEY).between(first_id, last_id)
     stored = read_predictions(load.sparkSession, path).where(F.col("day_no").between(first_day, last_day) & in_range)
-    known = stored.where(F.col("load_no") != load_no).select(KEY).distinct()
-    rows = attach_identity(load.join(known, KEY, "left_anti"), normalize_names(identity).where(in_range))
-    predictions = predict(rows, model, (KEY, "day_no")).withColumn("load_no", F.lit(load_no))
-    writer = predictions.hint("rebalance", "day_no").write.partitionBy("day_no", "load_no")
+    unscored = load.join(stored.select(KEY).distinct(), KEY, "left_anti")
+    scored = model.score(attach_identity(unscored, normalize_names(identity).where(in_range)), [KEY, "day_no"])
+    predictions = scored.select(KEY, PROBABILITY, prediction(), "day_no", F.lit(uuid.uuid4().hex).alias("load_id"))
+    # The folders are new, so nothing is overwritten. This mode moves them as folders, not file by file.
+    writer = predictions.hint("rebalance", "day_no").write.partitionBy("day_no", "load_id")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
@@ -64,6 +73,6 @@ def score_days_incrementally(
     output = output or scratch_folder(spark, "daily")
     transactions, identity = side_tables(spark, folder, "test")
     model = load_model(spark, folder)
-    for load_no, load in enumerate(in_loads(transactions, KEY, n_loads)):
-        score_load(load, load_no, identity, model, output)
+    for load in in_loads(scoring_columns(transactions, identity, model), KEY, n_loads):
+        score_load(load, identity, model, output)
     return summarize_days(read_predictions(spark, output))

@@ -8,10 +8,10 @@ from paysieve.fields import FIELD_NAMES, KEY, RECORD_FIELDS, UPLOAD_FIELDS, name
 from paysieve.models.answers import answer_records, answer_uploads, compare_defaults
 from paysieve.models.store import load_model, load_preprocessing
 from paysieve.operators.conform import accepted, fill_absent
-from paysieve.operators.records import field_coverage, parse_records, sent_text
+from paysieve.operators.records import field_coverage, member_rows, parse_records, sent_text
 from paysieve.operators.review import highest_per_transaction, reconcile, repeated_answers
 from paysieve.operators.rows import first_rows
-from paysieve.operators.uploads import infer_schemas, parse_uploads, summarize_uploads
+from paysieve.operators.uploads import cell_rows, infer_schemas, parse_uploads, summarize_uploads
 from paysieve.plans.inputs import joined
 from paysieve.plans.ledgers import identified_answers
 from paysieve.plans.scoring import quarantine
@@ -19,6 +19,16 @@ from paysieve.sources.scratch import scratch_folder
 from paysieve.sources.tables import read_table, table_path
 
 
+def json_record_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every member of the distinct JSON requests as a row, to look into fields that no catalog knows."""
+    return member_rows(read_table(spark, folder, "score_requests").select("request_id", "body").distinct())
+
+
+def csv_batch_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cell of the distinct uploads as a row, so that files with any headers can be queried together."""
+    return cell_rows(read_table(spark, folder, "batch_uploads"))
+
+
 def conform_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct accepted JSON request as a complete row of all scoring fields, with defaults for absent ones."""
     requests = read_table(spark, folder, "score_requests").dropDuplicates(["request_id"])

@@ -98,10 +98,26 @@ SELECT if(isFraud IS NULL, 'test', 'train') AS side, TransactionID, isFraud,
 FROM numbered JOIN vectors USING (row_no)
 """
 
+_SPARSE_VECTOR = """count(*)::INT AS n_features,
+    coalesce(list(slot::INT ORDER BY slot) FILTER (x != 0), []) AS slots,
+    coalesce(list(x ORDER BY slot) FILTER (x != 0), []) AS slot_values"""
+
 ASSEMBLE_FEATURES = f"""
 WITH {slot_values(TEST)}
-SELECT TransactionID, count(*)::INT AS n_features,
-    coalesce(list(slot::INT ORDER BY slot) FILTER (x != 0), []) AS slots,
-    coalesce(list(x ORDER BY slot) FILTER (x != 0), []) AS slot_values
-FROM numbered JOIN slot_values USING (row_no) GROUP BY row_no, TransactionID
+SELECT TransactionID, {_SPARSE_VECTOR} FROM numbered JOIN slot_values USING (row_no) GROUP BY row_no, TransactionID
+"""
+
+ONE_HOT = f"""
+WITH numbered AS MATERIALIZED (SELECT row_number() OVER () AS row_no, * FROM {TEST}),
+vocabulary AS (SELECT column_name, category AS cell, slot::INT AS slot FROM model_features WHERE kind = 'category')
+SELECT TransactionID, coalesce(list(slot ORDER BY slot) FILTER (slot IS NOT NULL), []) AS hot_slots,
+    (count(cell) - count(slot))::INT AS n_unseen
+FROM {cells("numbered", "row_no")} JOIN numbered ON carried = row_no LEFT JOIN vocabulary USING (column_name, cell)
+WHERE column_name IN (SELECT column_name FROM vocabulary) GROUP BY row_no, TransactionID
+"""
+
+PREVIEW = f"""
+WITH {slot_values(f"(FROM {TRAIN} QUALIFY dense_rank() OVER (ORDER BY TransactionID) <= 3)")}
+SELECT TransactionID, isFraud, {_SPARSE_VECTOR}
+FROM numbered JOIN slot_values USING (row_no) GROUP BY row_no, TransactionID, isFraud
 """

@@ -12,8 +12,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.fields import KEY, PROBABILITY, RECORD_FIELDS, UPLOAD_FIELDS, Catalog
-from paysieve.functions.scores import prediction
+from paysieve.fields import KEY, RECORD_FIELDS, UPLOAD_FIELDS, Catalog
+from paysieve.functions.scores import is_flagged, prediction
 from paysieve.models.answers import ANSWER, REJECTION, answer_files, answer_records, answer_uploads
 from paysieve.models.store import Model, load_model
 from paysieve.operators.columns import normalize_names, require_columns
@@ -27,14 +27,20 @@ from paysieve.sources.tables import REQUESTS_SCHEMA, UPLOADS_SCHEMA, read_parque
 from paysieve.sources.text_files import read_numbered_lines
 
 
-def predict(table: DataFrame, model: Model, keep: Sequence[str] = (KEY,)) -> DataFrame:
-    """Score complete rows. Fails if a feature column is absent, since defaults are only for partial input."""
+def score_complete_rows(table: DataFrame, model: Model) -> DataFrame:
+    """Each row's id and scores. Fails if a feature column is absent, since defaults are only for partial input."""
     table = normalize_names(table)
-    require_columns(table, model.preprocessing.columns)
-    return model.score(table, keep).select(*keep, PROBABILITY, prediction())
+    require_columns(table.columns, model.preprocessing.columns)
+    return model.score(table, [KEY]).select("*", prediction())
 
 
-def _write_predictions(predictions: DataFrame, output: str) -> DataFrame:
+def predict(spark: SparkSession, folder: str, side: str = "train") -> DataFrame:
+    """The deployed model's raw score, probability, class and flag for one side's joined rows. Writes nothing."""
+    return score_complete_rows(joined(spark, folder, side), load_model(spark, folder)).withColumn("fraud", is_flagged())
+
+
+def _write_predictions(table: DataFrame, model_folder: str, output: str) -> DataFrame:
+    predictions = score_complete_rows(table, load_model(table.sparkSession, model_folder)).drop("raw_score")
     stored = write_parquet(predictions, table_path(output, "predictions"))
     write_csv(stored, f"{output}/predictions.csv")
     return stored
@@ -42,13 +48,12 @@ def _write_predictions(predictions: DataFrame, output: str) -> DataFrame:
 
 def score_parquet(spark: SparkSession, input_path: str, model_folder: str, output: str) -> DataFrame:
     """Score a Parquet table of complete transactions into ``predictions.parquet`` and ``predictions.csv``."""
-    return _write_predictions(predict(read_parquet(spark, input_path), load_model(spark, model_folder)), output)
+    return _write_predictions(read_parquet(spark, input_path), model_folder, output)
 
 
 def score_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Score the test transactions with their identity records, and write the predictions as Parquet and CSV."""
-    predictions = predict(joined(spark, folder, "test"), load_model(spark, folder))
-    return _write_predictions(predictions, output or scratch_folder(spark, "predictions"))
+    return _write_predictions(joined(spark, folder, "test"), folder, output or scratch_folder(spark, "predictions"))
 
 
 def quarantine(checked: DataFrame, columns: Sequence[str], path: str) -> DataFrame:

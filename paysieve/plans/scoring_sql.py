@@ -1,11 +1,16 @@
 """Offline predictions, whole and by day, in DuckDB SQL."""
 
-from paysieve.plans.inputs_sql import N_FLAGGED, TEST, scoring
+from paysieve.plans.inputs_sql import N_FLAGGED, TEST, TRAIN, scoring
 
 PREDICTIONS = f"""{scoring(TEST)}
 SELECT TransactionID, p AS fraud_probability, (p > 0.5)::DOUBLE AS prediction FROM scored
 """
 
+TRAINING_SCORES = f"""{scoring(TRAIN)}
+SELECT TransactionID, margin AS raw_score, p AS fraud_probability, (p > 0.5)::DOUBLE AS prediction, p > 0.5 AS fraud
+FROM scored
+"""
+
 PREDICTIONS_BY_DAY = f"""{scoring(TEST)}
 SELECT floor(TransactionDT / 86400)::BIGINT AS day_no, count(*) AS n_rows,
     count(DISTINCT TransactionID) AS n_transactions, {N_FLAGGED} AS n_flagged,

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from paysieve.operators.monitoring import POLL_SECONDS
 from paysieve.operators.partitioning import leaves_cores_idle, spread
 from paysieve.sources.keyed_table import KeyedTable
-from paysieve.sources.tables import REQUESTS_SCHEMA, read_parquet, stream_parquet
+from paysieve.sources.tables import REQUESTS_SCHEMA, read_parquet, small_table, stream_parquet
 
 
 def request_stream(spark: SparkSession, path: str) -> DataFrame:
@@ -23,6 +25,16 @@ def start(writer: DataStreamWriter, checkpoint: str, continuous: bool) -> Stream
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def each_batch(stream: DataFrame, action: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand every micro-batch's new or changed rows, and its number, to a batch job.
+
+    A stateful stream runs in a copy of the session without adaptive execution, where even a few rows
+    would be written as one file per shuffle partition. The union brings them back to the caller's session.
+    """
+    no_rows = small_table(stream.sparkSession, [], stream.schema.toDDL())
+    return stream.writeStream.outputMode("update").foreachBatch(lambda rows, n: action(no_rows.union(rows), n))
+
+
 def upserts_into(table: KeyedTable, changes: DataFrame) -> DataStreamWriter:
-    """Merge each micro-batch's new or changed rows into a table. A batch replayed after a stop changes nothing."""
-    return changes.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
+    """Merge each micro-batch into a table. A batch that is replayed after a stop changes nothing."""
+    return each_batch(changes, lambda rows, _: table.upsert(rows))

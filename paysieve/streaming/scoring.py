@@ -16,7 +16,7 @@ from paysieve.models.classifiers import boosted
 from paysieve.models.store import load_model, load_versioned_model
 from paysieve.operators.conform import accepted
 from paysieve.operators.uploads import summarize_uploads
-from paysieve.plans.daily import score_load
+from paysieve.plans.daily import score_load, scoring_columns
 from paysieve.plans.scoring import quarantine
 from paysieve.plans.training import train_and_save
 from paysieve.sources.scratch import materialize, scratch_folder
@@ -29,7 +29,7 @@ from paysieve.sources.tables import (
     stream_parquet,
     table_path,
 )
-from paysieve.streaming.runner import request_stream, start
+from paysieve.streaming.runner import each_batch, request_stream, start
 
 _ANSWER_SCHEMA = "TransactionID bigint, fraud_probability double, fraud boolean"
 _OUTCOMES_SCHEMA = (
@@ -108,7 +108,7 @@ def start_upload_scoring(
         write_parquet(summarize_uploads(uploads, outcomes), summary)
 
     first_deliveries = stream_parquet(spark, input_path, UPLOADS_SCHEMA).dropDuplicates(["request_id"])
-    return start(first_deliveries.writeStream.foreachBatch(score_batch), checkpoint, continuous)
+    return start(each_batch(first_deliveries, score_batch), checkpoint, continuous)
 
 
 def read_upload_answers(spark: SparkSession, output: str) -> DataFrame:
@@ -136,8 +136,9 @@ def start_daily_scoring(
     """Score the transaction files that have landed since the last run into a predictions table of day folders."""
     model = load_model(spark, model_folder)
 
-    def score_batch(load: DataFrame, load_no: int) -> None:
-        score_load(load, load_no, read_parquet(spark, identity_path), model, output)
+    def score_batch(load: DataFrame, _: int) -> None:
+        score_load(load, read_parquet(spark, identity_path), model, output)
 
-    transactions = stream_parquet(spark, input_path, read_parquet(spark, input_path).schema)
-    return start(transactions.writeStream.foreachBatch(score_batch), checkpoint, continuous)
+    landing = stream_parquet(spark, input_path, read_parquet(spark, input_path).schema)
+    transactions = scoring_columns(landing, read_parquet(spark, identity_path), model)
+    return start(each_batch(transactions, score_batch), checkpoint, continuous)

@@ -12,7 +12,7 @@ from paysieve.models.diagnostics import reasons_for_flags
 from paysieve.models.preprocessing import SLOTS_SCHEMA, Preprocessing
 from paysieve.models.trees import NODES_SCHEMA, BoostedTrees
 from paysieve.plans.inputs import scored
-from paysieve.plans.scoring import predict
+from paysieve.plans.scoring import score_complete_rows
 from paysieve.sources.tables import small_table
 from tests.brute_force import TreeWalker
 from tests.helpers import NAN, amount_model, assert_same_rows, physical_plan
@@ -54,8 +54,9 @@ def test_repeated_rows_each_get_their_reasons_and_ties_go_by_name(spark):
 
 
 def test_a_complete_table_must_have_every_feature(spark):
+    table = small_table(spark, [], "TransactionID bigint, x double")
     with pytest.raises(ValueError, match=r"\['n', 't'\]"):
-        predict(small_table(spark, [], "TransactionID bigint, x double"), stumps(spark, (1, 0.0, -1.0, 1.0)))
+        score_complete_rows(table, stumps(spark, (1, 0.0, -1.0, 1.0)))
 
 
 def test_scoring_reads_only_tested_columns_and_stays_in_the_jvm(spark, tables):

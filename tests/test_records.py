@@ -2,7 +2,7 @@
 
 import json
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -119,6 +119,15 @@ def test_coverage_without_requests_lists_every_field(spark):
     assert_same_rows(field_coverage(as_table(spark, [(1, "{")])), expected_coverage([]))
 
 
+def test_scanned_members_give_back_their_bodies(spark, tables):
+    rebuilt = defaultdict(dict)
+    for member in sorted(intake.json_record_scan(spark, tables).collect()):
+        rebuilt[member.request_id][member.field_name] = json.loads(member.json)
+    for request in stored_rows(tables, "score_requests"):
+        expected = {} if parse_body(request["body"]).malformed else json.loads(request["body"])
+        assert rebuilt[request["request_id"]] == expected
+
+
 def test_request_field_coverage(spark, tables):
     bodies = [request["body"] for request in distinct_requests(stored_rows(tables, "score_requests"))]
     assert_same_rows(intake.request_field_coverage(spark, tables), expected_coverage(bodies))

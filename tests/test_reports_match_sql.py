@@ -44,7 +44,10 @@ STATED_IN_SQL = {
     preparation.index_categories: preparation_sql.INDEX_CATEGORIES,
     preparation.preprocess: preparation_sql.PREPROCESS,
     preparation.assemble_features: preparation_sql.ASSEMBLE_FEATURES,
+    preparation.one_hot: preparation_sql.ONE_HOT,
+    preparation.preview: preparation_sql.PREVIEW,
     scoring.score_table: scoring_sql.PREDICTIONS,
+    scoring.predict: scoring_sql.TRAINING_SCORES,
     daily.score_days_incrementally: scoring_sql.PREDICTIONS_BY_DAY,
     quality.roc_auc: quality_sql.ROC_AUC,
     quality.roc_curve: quality_sql.ROC_CURVE,

@@ -92,6 +92,15 @@ def test_types_of_odd_files(spark):
     assert_same_rows(infer_schemas(as_table(spark, odd_uploads() * 2)), expected_schemas(odd_uploads()))
 
 
+def test_csv_batch_scan(spark, tables):
+    expected = []
+    for request_id, content in stored_uploads(tables):
+        header, lines = split_upload(content)
+        for line_no, cells in lines:
+            expected += [(request_id, line_no, i, header[i], c) for i, c in enumerate(cells or ()) if c not in MISSING]
+    assert_same_rows(intake.csv_batch_scan(spark, tables), expected)
+
+
 def test_infer_upload_schemas(spark, tables):
     assert_same_rows(intake.infer_upload_schemas(spark, tables), expected_schemas(stored_uploads(tables)))
 
