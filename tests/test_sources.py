@@ -49,9 +49,15 @@ def test_only_unknown_columns_are_inferred(spark, tmp_path):
     assert read_csv(spark, f"{folder}/rows.csv").dtypes == expected
 
 
-def test_a_word_in_a_number_column_fails_the_read(spark, tmp_path):
-    folder = write_raw_files(tmp_path, rows="TransactionID,C1\n1,many\n")
-    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
+def test_spellings_of_other_tools_are_understood(spark, tmp_path):
+    folder = write_raw_files(tmp_path, rows="card1,C1\n1500.0,nan\n,NaN\n")
+    assert_same_rows(read_csv(spark, f"{folder}/rows.csv"), [(1500, NAN), (None, NAN)])
+
+
+@pytest.mark.parametrize("line, error", [("1,many", "MALFORMED_RECORD|FAILED_READ"), ("1.5,1", "card1 is not a whole")])
+def test_a_cell_that_does_not_fit_its_type_fails_the_read(spark, tmp_path, line, error):
+    folder = write_raw_files(tmp_path, rows=f"card1,C1\n{line}\n")
+    with pytest.raises(Exception, match=error):
         read_csv(spark, f"{folder}/rows.csv").collect()
 
 
