@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -24,6 +25,7 @@ from paysieve.functions.vectors import fraud_entry
 from paysieve.models.preprocessing import Preprocessing
 from paysieve.operators.columns import with_pinned
 from paysieve.operators.splits import SEED
+from paysieve.session import side_by_side
 from paysieve.sources.scratch import materialize
 from paysieve.sources.tables import small_table
 
@@ -99,17 +101,29 @@ def _splittable_slots(vectors: DataFrame) -> list[int]:
     return frequent.nonzero()[0].tolist() or [0]
 
 
-def fit_classifier(classifier: Classifier, preprocessing: Preprocessing, vectors: DataFrame) -> VectorModel:
-    """Fit a classifier on all of the labelled vectors, which ``preprocessing`` made."""
-    if not isinstance(classifier, RandomForestClassifier | GBTClassifier):
-        return VectorModel(preprocessing, PipelineModel([classifier.fit(vectors)]))
+def _tree_input(vectors: DataFrame) -> tuple[VectorSlicer, DataFrame]:
+    slicer = VectorSlicer(inputCol="features", outputCol="splittable", indices=_splittable_slots(vectors))
     # A forest that has seen no fraud gives no fraud probability at all, unless both classes are declared.
     label = vectors[LABEL].cast("double").alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    slicer = VectorSlicer(inputCol="features", outputCol="splittable", indices=_splittable_slots(vectors))
     # Trees run hundreds of jobs, and each ships its input's lineage to every task.
-    sliced = materialize(slicer.transform(vectors).select("splittable", label))
-    trees = classifier.fit(sliced, {classifier.featuresCol: "splittable"})
-    return VectorModel(preprocessing, PipelineModel([slicer, trees]))
+    return slicer, materialize(slicer.transform(vectors).select("splittable", label))
+
+
+def fit_classifiers(
+    classifiers: Sequence[Classifier], preprocessing: Preprocessing, vectors: DataFrame
+) -> list[VectorModel]:
+    """Fit classifiers side by side on all of the labelled vectors, which ``preprocessing`` made."""
+    trees = [each for each in classifiers if isinstance(each, RandomForestClassifier | GBTClassifier)]
+    slicer, sliced = _tree_input(vectors) if trees else (None, None)
+
+    def fit(classifier: Classifier) -> VectorModel:
+        if classifier in trees:
+            stages = [slicer, classifier.fit(sliced, {classifier.featuresCol: slicer.getOutputCol()})]
+        else:
+            stages = [classifier.fit(vectors)]
+        return VectorModel(preprocessing, PipelineModel(stages))
+
+    return side_by_side(vectors.sparkSession, [partial(fit, classifier) for classifier in classifiers])
 
 
 def column_importances(model: VectorModel) -> DataFrame:

@@ -12,6 +12,7 @@ HOT_KEY_ROWS = 200_000
 MAX_HOT_KEYS = 1000
 # One task can handle an input of this size whatever its keys are.
 SMALL_INPUT_BYTES = 16 << 20
+# A table measured to be no larger than this is sent to every executor instead of being shuffled.
 MAX_BROADCAST_BYTES = 64 << 20
 
 SALT = "_salt"

@@ -59,6 +59,16 @@ def test_a_hot_identity_key_is_split(spark, at_scale):
     assert len(tasks_holding(joined, "TransactionID = 7")) > 1
 
 
+def test_a_salted_join_still_reads_only_the_columns_in_use(spark, at_scale, tmp_path):
+    for name in ("transactions", "identity"):
+        key = "id" if name == "transactions" else "7L"
+        rows = spark.range(99).selectExpr(f"{key} AS TransactionID", f"id AS unused_{name}")
+        rows.write.parquet(f"{tmp_path}/{name}")
+    joined = attach_identity(*(spark.read.parquet(f"{tmp_path}/{name}") for name in ("transactions", "identity")))
+    plan = physical_plan(joined.select("TransactionID"))
+    assert partitioning.SALT in plan and "unused_" not in plan
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_lookup_splits_hot_and_null_keys(spark, at_scale, how):
     rows = spark.range(0, 600, 1, 6).selectExpr("id", "CASE id % 3 WHEN 0 THEN '1' WHEN 1 THEN string(id) END AS key")
