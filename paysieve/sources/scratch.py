@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysieve.session import preferring
 from paysieve.sources import files
 
 SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Stage = Callable[[DataFrame], DataFrame]
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -31,3 +39,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, and cut their lineage with a reliable checkpoint."""
     checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _write_and_reread(parent: str, rows: DataFrame) -> DataFrame:
+    spark, path = rows.sparkSession, f"{parent}/{uuid.uuid4().hex}"
+    # Later steps read the table, so the shuffle files behind it can go at once.
+    with preferring(spark, _FREE_SHUFFLES, "true"):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute the rows now into a Parquet table that lasts as long as the application.
+
+    Unlike a checkpoint, it has a known size and its readers pay only for the columns they use.
+    """
+    return _write_and_reread(scratch_folder(rows.sparkSession, "staged"), rows)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Stage]:
+    """Gives a function like ``stage`` whose tables last only until the block ends."""
+    with files.temporary_folder(spark, checkpoint_folder(spark), "work") as folder:
+        yield partial(_write_and_reread, folder)
