@@ -52,3 +52,15 @@ def count_blocks(spark: SparkSession, total: int | None, per_block: int) -> int:
 def deal(n_blocks: int | Column, *columns: str | Column) -> Column:
     """A block number from a hash of the columns, so that a task that runs again deals its rows alike."""
     return F.pmod(F.xxhash64(*columns), F.lit(n_blocks)).cast("int")
+
+
+def each_of(count: int | Column) -> Column:
+    """Repeats a row with each of the numbers below ``count``."""
+    return F.explode(F.sequence(F.lit(0), F.lit(count) - 1))
+
+
+def hashed_sample(rows: DataFrame, n_rows: int, limit: int, *key: str | Column) -> DataFrame:
+    """Of ``n_rows`` rows with distinct keys, the ``limit`` with the lowest hash, however they are partitioned."""
+    draw = F.pmod(F.xxhash64(F.lit("sample"), *key), F.lit(2**62))
+    # Thinning first keeps what the last step has to sort near the limit, whatever the number of partitions.
+    return rows.where(draw <= min(2**62, 2**62 * (2 * limit + 50) // max(n_rows, 1))).orderBy(draw).limit(limit)

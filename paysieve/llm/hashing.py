@@ -43,18 +43,22 @@ def gram_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
+def sliding_minimum(values: np.ndarray, window: int) -> np.ndarray:
+    """The least of every ``window`` values in a row."""
+    covered = 1
+    while covered < window:
+        step = min(covered, window - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def minimizers(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions that are the leftmost minimum of some ``window`` hashes in a row, and of how many windows each.
 
     The choice depends only on what the window holds, so equal windows choose equal hashes at equal offsets.
     """
-    if len(hashes) < window:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
     least = hashes & ~LOW_HALF
     least |= np.arange(len(hashes), dtype=np.uint64)
-    covered = 1
-    while covered < window:
-        step = min(covered, window - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    least = sliding_minimum(least, window)
     first, n_windows = runs(least)
     return (least[first] & LOW_HALF).view(np.int64), n_windows

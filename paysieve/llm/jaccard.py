@@ -28,7 +28,7 @@ from xxhash import xxh3_128_digest
 from paysieve.llm.arrays import arrow_schema, changes, table_of
 from paysieve.llm.census import BLOCK_BYTES, Prints, judge_by_census
 from paysieve.llm.components import connected_components, with_root
-from paysieve.llm.documents import KEY, NO_ID, attach, deal, keyed_texts
+from paysieve.llm.documents import KEY, NO_ID, attach, deal, each_of, keyed_texts
 from paysieve.llm.hashing import gram_hashes, word_hashes
 from paysieve.llm.jaccard_tiles import Tile, prefix_length
 from paysieve.sources.scratch import Stage, stage, workspace
@@ -171,13 +171,9 @@ def _classes(sets: DataFrame) -> DataFrame:
     return candidates.join(lowest, "digest").drop("digest")
 
 
-def _each_of(count: str | Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), (F.col(count) if isinstance(count, str) else count) - 1))
-
-
 def _local_tiles(members: DataFrame) -> DataFrame:
     """A small canopy as one tile, and a large one dealt into tiles in two independent ways."""
-    deals = members.withColumn("row", _each_of(F.least("n_parts", F.lit(2))))
+    deals = members.withColumn("row", each_of(F.least("n_parts", F.lit(2))))
     column = deal(F.col("n_parts"), *KEY, "canopy", "row")
     return deals.withColumns({"column": column, "side": F.lit(_BOTH_SIDES), "root": F.col("doc")})
 
@@ -186,4 +182,5 @@ def _grid(left: DataFrame, right: DataFrame) -> DataFrame:
     """Tiles of ``n_rows`` by ``n_parts`` per canopy, in one of which each left set meets each right set."""
     left = left.withColumns({"row": deal(F.col("n_rows"), *KEY), "side": F.lit(0)})
     right = right.withColumns({"column": deal(F.col("n_parts"), *KEY), "side": F.lit(1)})
-    return left.withColumn("column", _each_of("n_parts")).unionByName(right.withColumn("row", _each_of("n_rows")))
+    across, down = each_of(F.col("n_parts")), each_of(F.col("n_rows"))
+    return left.withColumn("column", across).unionByName(right.withColumn("row", down))
