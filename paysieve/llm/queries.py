@@ -2,14 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.llm.documents import text_of
 from paysieve.llm.jaccard import JaccardJoin
+from paysieve.llm.kd_search import INNER_PRODUCT, exact_top_k
+from paysieve.llm.multi_index import MultiIndex
+from paysieve.llm.neighbours import is_finite
+from paysieve.llm.packing import pack
+from paysieve.llm.passage_dedup import PassageDedup
+from paysieve.llm.personal_data import DISCOVERED, SEED_KINDS, PersonalData
+from paysieve.llm.quality import QualityModel, fit_quality_model
+from paysieve.llm.segmentation import PieceModel
 from paysieve.llm.suffix_dedup import SuffixDedup
+from paysieve.llm.tokens import token_pieces
+from paysieve.llm.urls import ALLOW, BLOCK, Rule, judge_urls
+from paysieve.llm.vocabularies import vocabulary_path
 from paysieve.sources.tables import read_table
 
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
+SEQUENCE_TOKENS = 2048
+PIECE_MODEL, WORD_TOKENIZER = "piece_bpe_32k.model", "word_bpe_49k.json"
+
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
@@ -21,6 +41,56 @@ def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
     return labelled.select("doc_id", "n_shingles", "component_id")
 
 
+def sampled_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """A sampled SentencePiece segmentation of each document, and whether decoding it gives the text back."""
+    model = PieceModel.load(vocabulary_path(PIECE_MODEL, tokenizer_folder))
+    return model.decode(model.sample(_texts(spark, folder))).select(
+        "doc_id",
+        "ids",
+        F.array_size("ids").cast("long").alias("n_pieces"),
+        F.col("decoded").eqNullSafe(F.col("text")).alias("is_lossless"),
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's host and path, the longest of ``URL_RULES`` that fits, and its verdict. Without a rule: allow."""
+    judged = judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one has, exactly or nearly."""
+    cleaned = PassageDedup(min_words=50).remove(_texts(spark, folder))
+    return cleaned.select("doc_id", "n_removed_words", "n_passages", "source_ids", "text")
+
+
+def packing_plan(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """Where each piece of each document goes in sequences of ``SEQUENCE_TOKENS``, with a checksum of its ids."""
+    pieces = token_pieces(documents, vocabulary_path(WORD_TOKENIZER, tokenizer_folder), SEQUENCE_TOKENS)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def best_fit_packing(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """The ``packing_plan`` of all documents."""
+    return packing_plan(_texts(spark, folder), tokenizer_folder)
+
+
+def exact_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For each id divisible by 100, the ten highest inner products, with components rounded down to 1024ths."""
+    whole = F.transform("embedding", lambda x: F.when(is_finite(x), F.floor(x.cast("double") * 1024)))
+    vectors = read_table(spark, folder, "embeddings").withColumn("embedding", whole)
+    return exact_top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10, metric=INNER_PRODUCT)
+
+
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For each id divisible by 50, the five nearest vectors found by cosine, and the recall measured on a sample."""
+    vectors, k = read_table(spark, folder, "embeddings"), 5
+    index, queries = MultiIndex.build(vectors), vectors.where("vec_id % 50 = 0")
+    n_probes = index.calibrate(queries, k)
+    recall = F.lit(index.recall(queries, k, n_probes)).cast("double")
+    return index.search(queries, k, n_probes).withColumn("sample_recall", recall)
+
+
 def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when every 100-byte string that also starts earlier is removed."""
     n_bytes = F.octet_length(text_of("text")).cast("long")
@@ -32,3 +102,38 @@ def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
         F.size("repeats.spans").cast("long").alias("n_spans"),
         F.sha2("repeats.kept", 256).alias("kept_sha256"),
     )
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def quality_model(documents: DataFrame, folder: str) -> QualityModel:
+    """A classifier fitted on the folder's labels, of which a third are held out. Its metadata is the stated length."""
+    labels = read_table(documents.sparkSession, folder, "labels").where(~_is_held_out())
+    return fit_quality_model(documents, labels, metadata=[F.floor(F.log2("n_chars"))])
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance to be of good quality, and whether its label was held out from training."""
+    documents = read_table(spark, folder, "documents")
+    scored = quality_model(documents, folder).score(documents)
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the count and a digest of its validated personal data, and all spans with the discovered ones."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = PersonalData().find(_texts(spark, folder))
+    return found.select(
+        "doc_id",
+        *map(count, SEED_KINDS),
+        F.sha2(listed(F.filter("spans", lambda span: span.kind != DISCOVERED)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
