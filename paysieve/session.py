@@ -19,18 +19,11 @@ TUNING = {
 }
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply those of the ``TUNING`` settings that the session's owner has not chosen."""
-    for key, value in TUNING.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
-
-
 def build_session(app_name: str) -> SparkSession:
     """The session of a command-line job. Master, memory and ``spark.checkpoint.dir`` come from spark-submit."""
-    return tune(
+    return (
         SparkSession.builder.appName(app_name)
+        .config(map=TUNING)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from paysieve.session import tune
 from paysieve.sources import files
 
 REQUESTS_SCHEMA = "request_id bigint, received_at timestamp_ntz, body string"
@@ -31,8 +30,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_parquet(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame:
     """A Parquet file or folder. Declaring the schema saves the job that would read it from a footer."""
-    reader = tune(spark).read
-    return (reader.schema(schema) if schema else reader).parquet(path)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -53,7 +51,7 @@ def stream_parquet(
         # The file source takes folders and patterns only, so name the file by a pattern.
         parent, separator, name = path.rpartition("/")
         path = f"{parent}{separator}{{{name}}}"
-    return tune(spark).readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -4,6 +4,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from paysieve.session import TUNING
 from tests.brute_force import TreeWalker
 from tests.helpers import PAYMENT_TABLES, stored_rows
 
@@ -16,6 +17,7 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=TUNING)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
@@ -34,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def tables(request):
     """The table folder on which whole reports are checked."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
 
 
