@@ -113,7 +113,7 @@ def pack(
             ).first()
             if n_with_gap < 2 or n_after == n_before:
                 break
-        places = reduce(DataFrame.union, settled).select(F.col("row").alias(row), "sequence_id", "offset")
+        places = reduce(DataFrame.union, settled, unsettled).select(F.col("row").alias(row), "sequence_id", "offset")
         return stage(numbered.drop("sequence_id", "offset").join(places, row, "left").drop(row))
 
 
