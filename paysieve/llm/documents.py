@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.sources.scratch import Stage
+
 NO_ID = 2**63 - 1
 KEY = ("doc", "variant")
 
@@ -44,6 +46,15 @@ def attach(documents: DataFrame, results: DataFrame, id_col: str, text_col: str)
     return rows.join(results.withColumnsRenamed(dict(zip(KEY, private))), private, "left").drop(*private)
 
 
+def join_back(rows: DataFrame, per_key: DataFrame, on: str | list[str], keep: Stage, how: str = "inner") -> DataFrame:
+    """Join an aggregate to rows of which one key may hold very many.
+
+    Adaptive execution splits a hot key only if both sides are shuffled for the join alone. An aggregate would bring
+    its own partitioning along, so it is written first, which also tells Spark if it is small enough to broadcast.
+    """
+    return rows.join(keep(per_key), on, how)
+
+
 def count_blocks(spark: SparkSession, total: int | None, per_block: int) -> int:
     """Enough blocks for each to hold at most ``per_block`` on average, and for each shuffle partition to get one."""
     return max(math.ceil((total or 0) / per_block), int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.llm.documents import KEY, attach, keyed_texts, private_name
+from paysieve.llm.documents import KEY, attach, join_back, keyed_texts, private_name
 from paysieve.sources.scratch import Stage, stage, workspace
 
 
@@ -136,7 +136,8 @@ def _wilson_lower_bound(hits: Column, trials: Column) -> Column:
 class PersonalData:
     """Trusts a pattern when, with 95% confidence, at least ``min_confidence`` of its distinct values are of one kind.
 
-    Scoring stops when a round discovers nothing new, or after ``max_rounds``. With none, only seeds are reported.
+    Scoring stops when a round discovers nothing new, or after ``max_rounds``. A candidate that spells a seed found
+    elsewhere is reported whatever its context.
     """
 
     min_confidence: float = 0.5
@@ -208,7 +209,7 @@ class PersonalData:
 def _graph(mentions: DataFrame, keep: Stage) -> DataFrame:
     """The distinct pairs of ``pattern`` and ``value``, with the pattern's ``n_values``."""
     edges = keep(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct())
-    return edges.join(edges.groupBy("pattern").agg(F.count("*").alias("n_values")), "pattern")
+    return join_back(edges, edges.groupBy("pattern").agg(F.count("*").alias("n_values")), "pattern", keep)
 
 
 def _rewrite(text: Column, plan: Column) -> Column:
