@@ -10,7 +10,7 @@ import numpy as np
 from paysieve.llm.arrays import ranges, runs
 
 # A chain earns 1 for each matched word and pays this for each word it skips on either side.
-_GAP_COST = 0.25
+GAP_COST = 0.25
 # Beyond a chain's ends, an edit has to be paid for by this many words, and so many unpaid edits end the search.
 _EDIT_COST, _PATIENCE = 4, 4
 # A seed that a source repeats is paired with this many of its places, in step with the target's own repeats.
@@ -92,10 +92,10 @@ def chain(anchors: Sequence[Anchor], overlap: int) -> Iterator[list[Anchor]]:
     for anchor in anchors:
         while ends[n_entered][0] <= anchor.target:
             target_end, source_end, i = ends[n_entered]
-            tree.raise_at(source_end, (scores[i] + _GAP_COST * (target_end + source_end + 2 * overlap), i))
+            tree.raise_at(source_end, (scores[i] + GAP_COST * (target_end + source_end + 2 * overlap), i))
             n_entered += 1
         best, i = tree.best_up_to(anchor.source)
-        gain = best - _GAP_COST * (anchor.target + anchor.source)
+        gain = best - GAP_COST * (anchor.target + anchor.source)
         scores.append(anchor.length + max(gain, 0))
         previous.append(i if gain > 0 else -1)
 

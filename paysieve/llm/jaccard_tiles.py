@@ -56,7 +56,7 @@ class Tile:
             also = _sharing([np.sort(ranks[start:end])[:n].tolist() for start, end, n in bounds])
             self.sharing = [before & now for before, now in zip(self.sharing, also)]
 
-    def _candidates(self) -> Iterator[tuple[int, np.ndarray]]:
+    def candidates(self) -> Iterator[tuple[int, np.ndarray]]:
         """Each set with the sets that share a prefix shingle with it under every order."""
         waiting = self.sides != 0
         for row in (self.sides != 1).nonzero()[0].tolist():
@@ -81,7 +81,7 @@ class Tile:
 
     def pairs(self) -> Iterator[tuple[int, int, float]]:
         """Every similar pair of documents, lower id first, with its similarity."""
-        for row, candidates in self._candidates():
+        for row, candidates in self.candidates():
             others, overlaps = self._verified(row, candidates)
             similarities = overlaps / (self.sizes[row] + self.sizes[others] - overlaps)
             doc, partners = self.docs[row], self.docs[others]
@@ -93,7 +93,7 @@ class Tile:
         Sets that are already connected are not compared, so a tile of near copies takes linear time.
         """
         roots = roots.copy()
-        for row, candidates in self._candidates():
+        for row, candidates in self.candidates():
             strangers = candidates[roots[candidates] != roots[row]]
             if len(strangers) and len(linked := self._verified(row, strangers)[0]):
                 lowest, *merged = np.unique(np.append(roots[linked], roots[row])).tolist()
