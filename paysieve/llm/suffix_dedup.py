@@ -182,11 +182,12 @@ def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     for texts, bounds in batches:
         for part in bounded_slices(texts, BLOCK_BYTES):
             rows = []
-            for kept, found in zip(texts[part].to_pylist(), bounds[part].to_pylist()):
-                spans = []
+            for text, found in zip(texts[part].to_pylist(), bounds[part].to_pylist()):
+                spans, kept = [], [text]
                 if found:
                     starts, ends = (each.tolist() for each in merge_spans(np.array(found[::2]), np.array(found[1::2])))
                     spans = list(zip(starts, ends))
-                    kept = b"".join(kept[start:end] for start, end in zip([0, *ends], [*starts, None]))
-                rows.append((spans, kept, kept.decode(errors="ignore")))
+                    kept = [text[start:end] for start, end in zip([0, *ends], [*starts, None])]
+                # Decoded together, the halves of two cut characters could form a third.
+                rows.append((spans, b"".join(kept), "".join(piece.decode(errors="ignore") for piece in kept)))
             yield pa.array(rows, result)
