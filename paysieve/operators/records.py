@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.fields import RECORD_FIELDS, Catalog, names_of_type
@@ -17,16 +18,30 @@ from paysieve.sources.scratch import materialize
 from paysieve.sources.tables import small_table
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Without this, a name repeated inside a nested value makes the whole body unreadable. It is read when a query
+# runs, so it has to stay set.
+_ALLOW_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 
-def _with_members(requests: DataFrame) -> DataFrame:
+def _with_whole_fields_quoted(catalog: Catalog) -> Column:
+    """The body with the numbers of bigint fields as text, because Spark reads one with an exponent as a double."""
+    spellings = [
+        "".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in name)
+        for name in names_of_type(catalog, "bigint")
+    ]
+    member = rf'("(?:{"|".join(spellings)})"\s*+:\s*+)({_JSON_NUMBER})(?=\s*+[,}}])'
+    return F.regexp_replace("body", member, '$1"$2"') if spellings else F.col("body")
+
+
+def _with_members(requests: DataFrame, catalog: Catalog) -> DataFrame:
     """Add the body's member ``names`` and variant values (``sent``), last member first; null if malformed."""
-    # Without this, a name repeated inside a nested value would make the whole body unreadable.
-    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if requests.sparkSession.conf.get(_ALLOW_REPEATED_NAMES, None) is None:
+        requests.sparkSession.conf.set(_ALLOW_REPEATED_NAMES, "true")
     # Spark ignores whatever follows the first JSON value. Read as the head of an array, a body is exactly
     # one object only if the end marker comes next; the marker is a hash so that no body holds its own.
     marker = F.xxhash64("body").cast("string")
-    framed = F.concat(F.lit("["), "body", F.lit(',{"'), marker, F.lit('":0}]'))
+    framed = F.concat(F.lit("["), _with_whole_fields_quoted(catalog), F.lit(',{"'), marker, F.lit('":0}]'))
     parsed = with_pinned(requests, "_objects", F.from_json(framed, "array<map<string, variant>>", _STRICT_JSON))
     members = F.when(F.map_contains_key(F.get("_objects", 1), marker), F.get("_objects", 0))
     named = with_pinned(parsed, "names", F.reverse(F.map_keys(members)))
@@ -56,7 +71,7 @@ def parse_records(requests: DataFrame, wanted: Sequence[str] = (), catalog: Cata
     """
     is_bad = f"{_is_unfit('names[i]', catalog)} AND array_position(names, names[i]) = i + 1"
     per_member = f"transform(sent, (value, i) -> IF({is_bad}, names[i], NULL))"
-    members = _with_members(spread_small(requests))
+    members = _with_members(spread_small(requests), catalog)
     checked = with_pinned(members, "bad_fields", f"coalesce(sort_array(array_compact({per_member})), array())")
     return with_places(checked.withColumn("reason", rejection_reason(F.isnull("names"))), "names", wanted)
 
@@ -68,7 +83,7 @@ def count_absent(catalog: Catalog = RECORD_FIELDS) -> str:
 
 def member_rows(requests: DataFrame) -> DataFrame:
     """One row per member of each well-formed body, in order and with repeats, with the value as JSON."""
-    members = _with_members(requests).select(
+    members = _with_members(requests, {}).select(
         "request_id", F.posexplode(F.reverse(F.arrays_zip("names", "sent"))).alias("ordinal", "member")
     )
     return members.selectExpr("request_id", "ordinal", "member.names AS field_name", "to_json(member.sent) AS json")
@@ -86,7 +101,7 @@ def sent_text(parsed: DataFrame, wanted: Sequence[str]) -> DataFrame:
 
 def field_coverage(requests: DataFrame, catalog: Catalog = RECORD_FIELDS) -> DataFrame:
     """Per field or unknown member name: how many well-formed requests omit it, or send it null, unfit or fit."""
-    well_formed = _with_members(requests.select("request_id", "body").distinct()).where("names IS NOT NULL")
+    well_formed = _with_members(requests.select("request_id", "body").distinct(), catalog).where("names IS NOT NULL")
     state = f"IF(is_variant_null(value), 'null', IF({_is_unfit('name', catalog)}, 'invalid', 'valid'))"
     states = f"zip_with(names, sent, (name, value) -> named_struct('field_name', name, 'state', {state}))"
     last_of_each_name = f"filter({states}, (member, i) -> array_position(names, member.field_name) = i + 1)"

@@ -23,6 +23,7 @@ ODD_BODIES = [
     *('{"C1": NaN}', '{"C1": Infinity}', '{"C1": 01}', '{"C1": +1}', '{"C1": .5}', '{"M1": "a\tb"}', '{"x": "\\q"}'),
     *("{}", ' {"C1": 1}\r\n', '{"\\u0043\\u0031": 7}', '{"c1": "x"}', '{"": 1}', '{"x": {"C1": "a", "C1": []}}'),
     *('{"C1": "x", "C1": 2}', '{"C1": 2, "C1": "x"}', '{"C1": 2, "C1": null}', '{"C1": {"a": 1, "a": 2}}'),
+    *('{"\\u0063ard1" : 1e-999 }', '{"card1": 01e0}', '{"card1": 1e}', '{"M1": "\\"card1\\": 1e0,"}'),
     '{"card1": 1.5, "V10": [], "V2": "x", "M1": 1, "addr1": {}}',
 ]
 ODD_VALUES = [
@@ -30,6 +31,7 @@ ODD_VALUES = [
     *('"\u00e9\\n"', '"\u0661"'),
     *("0", "-0.0", "1500.0", "1.5", "1.5e3", "15e-1", "1e999", "1e308", "0e99", "1.00000000000000000001"),
     *("9223372036854775807", "9223372036854775808", "-9223372036854775808", "9007199254740993.0", "1" + "0" * 400),
+    *("1e-999", "1.00000000000000000001e0", "9223372036854775807e0", "9007199254740993e0", "1." + "0" * 50 + "1"),
     *('"1500.0"', '" 7 "', '"\\t7"', '"7\\n"', '"+7"', '"7."', '".5"', '"."', '"1e3"', '"1e"', '"1d"'),
     *('"0x10"', '"1,5"', '"1 5"', '"--1"', '"1_0"'),
     *('"1e999"', '"1e-999"', '"0e99"', '"12000e-3"', '"12001e-3"', '"9223372036854775807.0"', '"9223372036854775808"'),
