@@ -12,7 +12,7 @@ from paysieve.fields import KEY
 from paysieve.functions.numbers import sum_or_zero
 from paysieve.functions.sql import quoted
 from paysieve.operators.columns import normalize_names, original_names
-from paysieve.operators.partitioning import SALT, hot_key_test, salt_sides
+from paysieve.operators.partitioning import N_SALTS, SALT, may_have_hot_keys, salt_sides
 
 
 def joined_names(transactions: DataFrame, identity: DataFrame) -> dict[str, str]:
@@ -29,12 +29,12 @@ def attach_identity(transactions: DataFrame, identity: DataFrame) -> DataFrame:
     """
     joined_names(transactions, identity)
     transactions, identity = normalize_names(transactions), normalize_names(identity)
-    is_hot = hot_key_test(identity, KEY)
-    if is_hot is None:
+    if not may_have_hot_keys(identity):
         return transactions.join(identity, KEY, "left")
-    identity, transactions = salt_sides(identity.withColumn("_matched", F.lit(True)), transactions, is_hot)
+    identity, transactions = salt_sides(identity.withColumn("_matched", F.lit(True)), transactions, KEY)
     # A hot key has matches under some salt, so its copies that found none are surplus.
-    return transactions.join(identity, [KEY, SALT], "left").where(F.col("_matched") | ~is_hot).drop(SALT, "_matched")
+    joined = transactions.join(identity, [KEY, SALT], "left").where(F.col("_matched") | (F.col(N_SALTS) == 1))
+    return joined.drop(SALT, N_SALTS, "_matched")
 
 
 def check_keys(sides: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.sql import is_one_of, quoted
+from paysieve.functions.sql import quoted
 
-# A key is hot above this many rows. The heaviest MAX_HOT_KEYS are salted; all others join as usual.
+# A key is hot if it has more rows than this and fills more than a quarter of an average shuffle partition.
 HOT_KEY_ROWS = 200_000
-MAX_HOT_KEYS = 1000
+_PIECES_PER_PARTITION = 4
 # One task can handle an input of this size whatever its keys are.
 SMALL_INPUT_BYTES = 16 << 20
 # A table measured to be no larger than this is sent to every executor instead of being shuffled.
 MAX_BROADCAST_BYTES = 64 << 20
 
-SALT = "_salt"
+SALT, N_SALTS = "_salt", "_n_salts"
+_ROW_BY_ROW = ("Project", "Filter", "Generate", "SubqueryAlias")
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -24,45 +25,56 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
-def leaves_cores_idle(rows: DataFrame) -> bool:
-    """Whether a batch comes from so few and small files that its scan cannot use all cores."""
+def spread_small(rows: DataFrame, by: str | None = None) -> DataFrame:
+    """Deal out a batch whose files are too few and small for its scan to use all cores. This changes only speed."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return not rows.isStreaming and input_bytes(rows) <= cores * SMALL_INPUT_BYTES and len(rows.inputFiles()) < cores
+    if rows.isStreaming or input_bytes(rows) > cores * SMALL_INPUT_BYTES or len(rows.inputFiles()) >= cores:
+        return rows
+    return rows.repartition(cores, by) if by else rows.repartition(cores)
 
 
-def spread(rows: DataFrame, by: str | None = None) -> DataFrame:
-    """Deal rows out to all cores. Dealt ``by`` a column, where a row goes depends on nothing else."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, by) if by else rows.repartition(cores)
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_small(rows: DataFrame, by: str | None = None) -> DataFrame:
-    """``spread`` a small input ahead of costly work. A large one is not shuffled."""
-    return spread(rows, by) if leaves_cores_idle(rows) else rows
+def may_have_hot_keys(rows: DataFrame) -> bool:
+    """False for an input that one task could take whole, and for a stream, whose micro-batches are bounded."""
+    return not rows.isStreaming and input_bytes(rows) > SMALL_INPUT_BYTES
 
 
-def hot_key_test(rows: DataFrame, key: str) -> Column | None:
-    """A predicate for the keys, null among them, that hold too many rows for one task. None if there are none."""
-    if input_bytes(rows) <= SMALL_INPUT_BYTES:
-        return None
-    heavy = rows.groupBy(quoted(key)).agg(F.count("*").alias("_n")).where(F.col("_n") > HOT_KEY_ROWS)
-    keys = [row[0] for row in heavy.orderBy(F.desc("_n")).limit(MAX_HOT_KEYS).collect()]
-    if not keys:
-        return None
-    listed = is_one_of(quoted(key), [value for value in keys if value is not None])
-    return F.when(F.isnull(quoted(key)), None in keys).otherwise(F.expr(listed))
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Every hot key, null among them, with its ``N_SALTS``. There are fewer than four per shuffle partition."""
+    counts = rows.groupBy(F.col(quoted(key)).alias("_hot_key")).count()
+    share = counts.agg(F.sum("count")).scalar() / (_PIECES_PER_PARTITION * shuffle_partitions(rows))
+    n_salts = F.ceil(F.col("count") / F.greatest(share, F.lit(HOT_KEY_ROWS)))
+    return counts.select("_hot_key", n_salts.alias(N_SALTS)).where(F.col(N_SALTS) > 1)
 
 
-def salt_sides(many: DataFrame, one: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
+def _in_repeatable_order(rows: DataFrame) -> DataFrame:
+    """Rows come from storage in one order. After a shuffle they have to be sorted to do so."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in _ROW_BY_ROW:
+        plan = plan.child()
+    return rows if plan.children().isEmpty() else rows.sortWithinPartitions(F.xxhash64(*map(quoted, rows.columns)))
+
+
+def salt_sides(many: DataFrame, one: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Add ``SALT`` to both sides of a join: ``many`` splits its hot keys and ``one`` repeats them for each piece.
 
-    A row's salt follows from its input partition. That parts exact copies too, and is the same when
-    a lost task is run again.
+    ``one`` also gets ``N_SALTS``. A row's salt follows from its position in its partition, which parts exact copies
+    and rows that are stored together, and is the same when a lost task runs again. Keys are counted only when the
+    join runs.
     """
-    n_salts = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own_salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
-    return many.withColumn(SALT, own_salt), one.withColumn(SALT, F.explode(every_salt))
+    hot = F.broadcast(_hot_keys(many, key))
+
+    def with_n_salts(rows: DataFrame) -> DataFrame:
+        marked = rows.join(hot, F.col(quoted(key)).eqNullSafe(F.col("_hot_key")), "left").drop("_hot_key")
+        return marked.withColumn(N_SALTS, F.coalesce(N_SALTS, F.lit(1)))
+
+    placed = with_n_salts(_in_repeatable_order(many).withColumn(SALT, F.xxhash64(F.monotonically_increasing_id())))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col(N_SALTS) - 1))
+    return placed.withColumn(SALT, F.pmod(SALT, N_SALTS)).drop(N_SALTS), with_n_salts(one).withColumn(SALT, every_salt)
 
 
 def look_up(
@@ -74,8 +86,7 @@ def look_up(
     """
     if table_bytes is not None and table_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, how)
-    is_hot = hot_key_test(rows, key)
-    if is_hot is None:
+    if not may_have_hot_keys(rows):
         return rows.join(table, key, how)
-    rows, table = salt_sides(rows, table, is_hot)
-    return rows.join(table, [key, SALT], how).drop(SALT)
+    rows, table = salt_sides(rows, table, key)
+    return rows.join(table, [key, SALT], how).drop(SALT, N_SALTS)

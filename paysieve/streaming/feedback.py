@@ -55,9 +55,10 @@ def start_label_feedback(
     output: str,
     checkpoint: str,
     continuous: bool = False,
+    spread: bool = False,
 ) -> StreamingQuery:
     """Keep each transaction's outcome current as requests and verdicts arrive."""
-    answers = answer_records(request_stream(spark, requests_path), load_model(spark, model_folder))
+    answers = answer_records(request_stream(spark, requests_path, spread), load_model(spark, model_folder))
     scores = with_known_id(answers).select(KEY, F.struct("received_at", "request_id", PROBABILITY).alias("answer"))
     reports = stream_parquet(spark, reports_path, REPORTS_SCHEMA)
     verdicts = decided(reports).select(KEY, F.struct(*VERDICT_ORDER, LABEL).alias("verdict"))
@@ -77,5 +78,6 @@ def label_feedback_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the stored requests and verdicts through the feedback stream and return the outcomes."""
     work = scratch_folder(spark, "feedback")
     requests, reports = table_path(folder, "score_requests"), table_path(folder, "label_reports")
-    start_label_feedback(spark, requests, reports, folder, f"{work}/output", f"{work}/checkpoint").awaitTermination()
+    replay = start_label_feedback(spark, requests, reports, folder, f"{work}/output", f"{work}/checkpoint", spread=True)
+    replay.awaitTermination()
     return read_outcomes(spark, f"{work}/output")

@@ -78,10 +78,16 @@ def _histogram_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_score_histogram(
-    spark: SparkSession, input_path: str, model_folder: str, output: str, checkpoint: str, continuous: bool = False
+    spark: SparkSession,
+    input_path: str,
+    model_folder: str,
+    output: str,
+    checkpoint: str,
+    continuous: bool = False,
+    spread: bool = False,
 ) -> StreamingQuery:
     """Score arriving JSON requests and keep the histogram of their probabilities cumulative across restarts."""
-    answers = answer_records(request_stream(spark, input_path), load_model(spark, model_folder))
+    answers = answer_records(request_stream(spark, input_path, spread), load_model(spark, model_folder))
     return start(upserts_into(_histogram_table(spark, output), score_totals(answers)), checkpoint, continuous)
 
 
@@ -95,5 +101,6 @@ def running_score_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Run the stored requests through the histogram stream and return what it has published."""
     work = scratch_folder(spark, "score-histogram")
     requests = table_path(folder, "score_requests")
-    start_score_histogram(spark, requests, folder, f"{work}/output", f"{work}/checkpoint").awaitTermination()
+    replay = start_score_histogram(spark, requests, folder, f"{work}/output", f"{work}/checkpoint", spread=True)
+    replay.awaitTermination()
     return read_score_histogram(spark, f"{work}/output")

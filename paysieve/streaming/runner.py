@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from paysieve.operators.monitoring import POLL_SECONDS
-from paysieve.operators.partitioning import leaves_cores_idle, spread
+from paysieve.operators.partitioning import shuffle_partitions
 from paysieve.sources.keyed_table import KeyedTable
-from paysieve.sources.tables import REQUESTS_SCHEMA, read_parquet, small_table, stream_parquet
+from paysieve.sources.tables import REQUESTS_SCHEMA, small_table, stream_parquet
 
 
-def request_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Arriving JSON requests. If they come in few small files, all cores share the parsing of each."""
+def request_stream(spark: SparkSession, path: str, spread: bool) -> DataFrame:
+    """Arriving JSON requests. ``spread`` shuffles each micro-batch first, which pays if it comes in few files."""
     requests = stream_parquet(spark, path, REQUESTS_SCHEMA)
-    return spread(requests) if leaves_cores_idle(read_parquet(spark, path, REQUESTS_SCHEMA)) else requests
+    return requests.repartition(shuffle_partitions(requests)) if spread else requests
 
 
 def start(writer: DataStreamWriter, checkpoint: str, continuous: bool) -> StreamingQuery:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.models.answers import ANSWER, REJECTION, answer_records, answer_uploads
-from paysieve.models.classifiers import boosted
 from paysieve.models.store import load_model, load_versioned_model
 from paysieve.operators.conform import accepted
 from paysieve.operators.uploads import summarize_uploads
@@ -39,7 +38,13 @@ _UPLOAD_ANSWERS_SCHEMA = f"request_id bigint, line_no int, received_at timestamp
 
 
 def start_record_scoring(
-    spark: SparkSession, input_path: str, model_folder: str, output: str, checkpoint: str, continuous: bool = False
+    spark: SparkSession,
+    input_path: str,
+    model_folder: str,
+    output: str,
+    checkpoint: str,
+    continuous: bool = False,
+    spread: bool = False,
 ) -> StreamingQuery:
     """Answer every arriving JSON request exactly once, or quarantine it, and record which model version did.
 
@@ -47,7 +52,7 @@ def start_record_scoring(
     so a request is parsed once and both are committed together. The stream keeps no state.
     """
     model, version = load_versioned_model(spark, model_folder)
-    outcomes = answer_records(request_stream(spark, input_path), model).withColumns(
+    outcomes = answer_records(request_stream(spark, input_path, spread), model).withColumns(
         {"model_version": F.lit(version), "status": F.when(F.isnull("reason"), "answered").otherwise("rejected")}
     )
     writer = outcomes.writeStream.format("parquet").partitionBy("status").option("path", output)
@@ -62,7 +67,7 @@ def retrain_and_swap(
     The stream keeps answering with the old model until the new one is saved. It is then stopped, and
     ``restart`` resumes it from its checkpoint, so no request is lost or answered by both.
     """
-    train_and_save(labelled, boosted(), model_folder)
+    train_and_save(labelled, "boosted", model_folder)
     running.stop()
     return restart()
 
@@ -83,7 +88,8 @@ def score_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the stored requests through the scoring stream and return its answers."""
     work = scratch_folder(spark, "record-stream")
     requests = table_path(folder, "score_requests")
-    start_record_scoring(spark, requests, folder, f"{work}/output", f"{work}/checkpoint").awaitTermination()
+    replay = start_record_scoring(spark, requests, folder, f"{work}/output", f"{work}/checkpoint", spread=True)
+    replay.awaitTermination()
     return read_record_answers(spark, f"{work}/output").drop("model_version")
 
 
@@ -92,7 +98,8 @@ def start_upload_scoring(
 ) -> StreamingQuery:
     """Score each arriving CSV upload once, into the tables ``answers``, ``rejected`` and ``summary``.
 
-    A copy may come after any delay, so the stream remembers every upload's id, and nothing else of it.
+    Copies within a micro-batch are merged before they are shuffled. A copy may also come after any delay, so
+    uploads that the summary of an earlier micro-batch lists are skipped; the stream itself keeps no state.
     Each micro-batch writes its own subfolder of the tables, which a replay after a stop replaces.
     """
     model = load_model(spark, model_folder)
@@ -101,14 +108,15 @@ def start_upload_scoring(
         answers, rejections, summary = (
             f"{table_path(output, name)}/batch_no={batch_no}" for name in ("answers", "rejected", "summary")
         )
-        uploads = materialize(uploads)
+        summaries = read_if_present(spark, table_path(output, "summary"), "request_id bigint, batch_no bigint")
+        answered = summaries.where(F.col("batch_no") < batch_no)
+        uploads = materialize(uploads.dropDuplicates(["request_id"]).join(answered, "request_id", "left_anti"))
         outcomes = materialize(answer_uploads(uploads.drop("file_name"), model))
         write_parquet(accepted(outcomes).select("request_id", "line_no", "received_at", *ANSWER), answers)
         quarantine(outcomes, ["request_id", "line_no", "line_text"], rejections)
         write_parquet(summarize_uploads(uploads, outcomes), summary)
 
-    first_deliveries = stream_parquet(spark, input_path, UPLOADS_SCHEMA).dropDuplicates(["request_id"])
-    return start(each_batch(first_deliveries, score_batch), checkpoint, continuous)
+    return start(each_batch(stream_parquet(spark, input_path, UPLOADS_SCHEMA), score_batch), checkpoint, continuous)
 
 
 def read_upload_answers(spark: SparkSession, output: str) -> DataFrame:

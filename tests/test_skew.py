@@ -10,6 +10,7 @@ from paysieve.operators import partitioning
 from paysieve.operators.identity import attach_identity
 from paysieve.operators.ordered import running_sums
 from paysieve.operators.rows import first_rows, in_loads, latest
+from paysieve.sources.sinks import write_parquet
 from paysieve.sources.tables import small_table
 from tests.helpers import assert_same_rows, physical_plan
 
@@ -51,12 +52,29 @@ def test_running_sums_without_groups_or_rows(spark, many_partitions):
     assert running_sums(spark.range(0), [], ["id"], ["id"]).isEmpty()
 
 
-def test_a_hot_identity_key_is_split(spark, at_scale):
+def test_a_hot_identity_key_that_is_stored_in_one_file_is_split(spark, at_scale, tmp_path):
     transactions = spark.range(200).selectExpr("id AS TransactionID", "id * 2 AS amount")
-    identity = spark.range(0, 300, 1, 5).selectExpr("IF(id % 3 = 0, 7, id + 100) AS TransactionID", "id % 2 AS id_01")
+    records = spark.range(0, 1600, 1, 4).selectExpr("IF(id < 400, 7, id - 300) AS TransactionID", "1 AS id_01")
+    identity = write_parquet(records, str(tmp_path / "identity"))
     joined = attach_identity(transactions, identity)
     assert_same_rows(joined, transactions.join(identity, "TransactionID", "left"))
-    assert len(tasks_holding(joined, "TransactionID = 7")) > 1
+    assert len(tasks_holding(joined, "TransactionID = 7")) > 2
+
+
+def test_every_hot_key_is_split_and_none_is_counted_before_the_join_runs(spark, at_scale):
+    rows = spark.range(0, 2000, 1, 1).selectExpr("id div 100 AS key")
+    jobs_before = spark.sparkContext.statusTracker().getJobIdsForGroup()
+    salted, _ = partitioning.salt_sides(rows, rows.distinct(), "key")
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup() == jobs_before
+    assert_same_rows(salted.groupBy("key").agg(F.count_distinct(partitioning.SALT)), [(key, 2) for key in range(20)])
+
+
+def test_salts_do_not_depend_on_the_order_in_which_a_shuffle_delivers_rows(spark, at_scale):
+    def salts(order):
+        shuffled = spark.range(500).withColumn("key", F.lit(1)).repartition(2, "id").sortWithinPartitions(order)
+        return partitioning.salt_sides(shuffled, shuffled, "key")[0]
+
+    assert_same_rows(salts(F.asc("id")), salts(F.desc("id")))
 
 
 def test_a_salted_join_still_reads_only_the_columns_in_use(spark, at_scale, tmp_path):
@@ -71,7 +89,7 @@ def test_a_salted_join_still_reads_only_the_columns_in_use(spark, at_scale, tmp_
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_lookup_splits_hot_and_null_keys(spark, at_scale, how):
-    rows = spark.range(0, 600, 1, 6).selectExpr("id", "CASE id % 3 WHEN 0 THEN '1' WHEN 1 THEN string(id) END AS key")
+    rows = spark.range(0, 600, 1, 1).selectExpr("id", "CASE id % 3 WHEN 0 THEN '1' WHEN 1 THEN string(id) END AS key")
     table = spark.range(100).selectExpr("string(id) AS key", "id AS found")
     result = partitioning.look_up(rows, table, "key", how)
     assert_same_rows(result, rows.join(table, "key", how))
