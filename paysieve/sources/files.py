@@ -49,22 +49,43 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another job")
 
 
+class OwnFolder:
+    """A folder that this run has made, which is the only kind that the library removes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._file_system, self._location = _locate(spark, path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(f"{path} was made by another job")
+        self._file_system.mkdirs(self._location)
+
+    def remove(self, subfolder: str = "") -> None:
+        """Remove the folder, or one subfolder, with all that it holds."""
+        location = self._location.suffix(f"/{subfolder}")
+        self._file_system.delete(location, True)
+        self._file_system.cancelDeleteOnExit(location)
+
+    def remove_on_exit(self) -> None:
+        """Remove the folder when the application ends."""
+        self._file_system.deleteOnExit(self._location)
+
+
+def _new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> OwnFolder:
+    folder = OwnFolder(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+    folder.remove_on_exit()
+    return folder
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new, uniquely named folder inside ``parent`` that goes away when the application ends."""
-    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+    return _new_temporary_folder(spark, parent, prefix).path
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
-    """A folder from ``make_temporary_folder`` that goes away as soon as the block ends."""
-    path = make_temporary_folder(spark, parent, prefix)
+    """A folder like that of ``make_temporary_folder``, which goes away as soon as the block ends."""
+    folder = _new_temporary_folder(spark, parent, prefix)
     try:
-        yield path
+        yield folder.path
     finally:
-        file_system, location = _locate(spark, path)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        folder.remove()

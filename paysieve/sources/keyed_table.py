@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import time
+from collections import deque
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.sources import files
-from paysieve.sources.scratch import materialize
+from paysieve.sources.scratch import workspace
 from paysieve.sources.versions import latest_version, new_subfolder, publish_version, version_number
 
 
@@ -22,6 +24,37 @@ def id_ranges(column: str, ids_per_range: int = 1 << 20, n_parts: int = 4096) ->
     return f"pmod({column} div {ids_per_range}, {n_parts})"
 
 
+class Retention:
+    """Removes what a writer has itself written and since replaced, once no reader should need it any more.
+
+    The ``versions`` before the current one stay readable, and so does any that was current within the last
+    ``grace_seconds``. Folders of earlier runs are never touched; ``KeyedTable.superseded_folders`` lists them.
+    """
+
+    def __init__(self, versions: int = 2, grace_seconds: float = 900):
+        self.versions, self.grace_seconds = versions, grace_seconds
+        self._written: dict[str, tuple[files.OwnFolder, set[str]]] = {}
+        self._replaced: deque[tuple[float, list[str]]] = deque()
+
+    def after_upsert(self, folder: files.OwnFolder, written: Iterable[str], replaced: list[str]) -> None:
+        """Note the parts, as ``<version folder>/<part>``, that a version wrote and replaced; remove those now due."""
+        self._written[folder.path.rpartition("/")[2]] = folder, set(written)
+        self._replaced.append((time.monotonic(), replaced))
+        while len(self._replaced) > self.versions and self._replaced[0][0] + self.grace_seconds <= time.monotonic():
+            for name in self._replaced.popleft()[1]:
+                self._remove_if_own(name)
+
+    def _remove_if_own(self, name: str) -> None:
+        subfolder, _, part = name.partition("/")
+        folder, remaining = self._written.get(subfolder, (None, ()))
+        if name in remaining:
+            remaining.remove(name)
+            folder.remove(part)
+            if not remaining:
+                folder.remove()
+                del self._written[subfolder]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table and the rule by which new rows are merged into it.
@@ -37,6 +70,7 @@ class KeyedTable:
     schema: str
     combine: Callable[[DataFrame], DataFrame]
     part: str
+    retention: Retention = field(default_factory=Retention, compare=False)
 
     def read(self) -> DataFrame:
         """The table as of its last completed upsert."""
@@ -46,20 +80,23 @@ class KeyedTable:
         """Insert new keys and update known ones. Only the parts that hold those keys are read and rewritten."""
         current = latest_version(self.spark, self.path)
         layout, parts = current.note.get("layout", self.part), current.note.get("parts", {})
-        load = materialize(self.combine(rows))
-        touched = [str(part) for (part,) in load.selectExpr(layout).distinct().collect()]
-        if not touched:
-            return
-        known = [parts[part] for part in touched if part in parts]
-        merged = self.combine(self._read_parts(known).unionByName(load)) if known else load
-        subfolder = new_subfolder(current)
-        placed = merged.withColumn("part", F.expr(layout)).hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(f"{self.path}/{subfolder}")
+        with workspace(self.spark) as keep:
+            load = keep(self.combine(rows))
+            touched = [str(part) for (part,) in load.selectExpr(layout).distinct().collect()]
+            if not touched:
+                return
+            known = [parts[part] for part in touched if part in parts]
+            merged = self.combine(self._read_parts(known).unionByName(load)) if known else load
+            subfolder = new_subfolder(current)
+            folder = files.OwnFolder(self.spark, f"{self.path}/{subfolder}")
+            placed = merged.withColumn("part", F.expr(layout)).hint("rebalance", "part")
+            placed.write.partitionBy("part").parquet(folder.path, mode="append")
         written = {part: f"{subfolder}/part={part}" for part in touched}
         publish_version(self.spark, self.path, current, {"layout": layout, "parts": parts | written})
+        self.retention.after_upsert(folder, written.values(), known)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that later upserts have replaced. Running readers may still need them, so they are kept."""
+        """Folders that later upserts have replaced and that ``retention`` has not removed."""
         current = latest_version(self.spark, self.path)
         in_use = tuple(current.note.get("parts", {}).values())
         return [

@@ -1,7 +1,7 @@
 """All-or-nothing updates of a folder.
 
 A writer puts its files in a new subfolder and then publishes a numbered note that points to them.
-Readers follow the last note, so a job that stops midway changes nothing for them. Nothing is deleted.
+Readers follow the last note, so a job that stops midway changes nothing for them.
 """
 
 from __future__ import annotations

@@ -1,5 +1,6 @@
 """Raw CSV files, scratch space and tables that take upserts."""
 
+from dataclasses import replace
 from itertools import permutations
 from types import SimpleNamespace
 
@@ -7,12 +8,12 @@ import pytest
 
 from paysieve.operators.labels import label_histories
 from paysieve.plans.ledgers import label_table
-from paysieve.plans.preparation import stage_and_describe, stage_raw_files
-from paysieve.sources import keyed_table
+from paysieve.plans.preparation import RAW_TABLES, read_raw_files, stage_and_describe, stage_raw_files
+from paysieve.sources import files, keyed_table
 from paysieve.sources.raw_csv import read_csv
-from paysieve.sources.scratch import checkpoint_folder, scratch_folder
+from paysieve.sources.scratch import checkpoint_folder, scratch_folder, workspace
 from paysieve.sources.sinks import write_csv
-from paysieve.sources.tables import REPORTS_SCHEMA, small_table
+from paysieve.sources.tables import REPORTS_SCHEMA, read_table, small_table
 from paysieve.sources.text_files import read_numbered_lines
 from paysieve.sources.versions import latest_version, publish_version
 from tests.helpers import NAN, assert_same_rows, at
@@ -86,6 +87,30 @@ def test_staging_joins_aligns_and_replaces(spark, tmp_path):
     )
 
 
+def test_only_the_tables_named_as_multiline_are_read_in_one_task(spark, tmp_path):
+    contents = dict.fromkeys(RAW_TABLES, "TransactionID\n" + "".join(f"{key}\n" for key in range(3000)))
+    raw = write_raw_files(tmp_path, **contents | {"train_identity": 'TransactionID,DeviceInfo\n1,"a\nb"\n'})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        for multiline, n_tasks in (("train_identity", 4), ("train_identity, train_transaction", 1)):
+            train, _ = read_raw_files(spark, raw, multiline)
+            assert len({task for (task,) in train.selectExpr("spark_partition_id()").collect()}) == n_tasks
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with pytest.raises(ValueError, match="multiline"):
+        read_raw_files(spark, raw, "identity")
+
+
+def test_reading_and_staging_leave_the_session_as_it_was(spark, tables):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    with workspace(session) as keep:
+        (staged_file,) = keep(read_table(session, tables, "model_nodes")).inputFiles()
+        assert files.exists(session, staged_file)
+    assert not files.exists(session, staged_file)
+    assert session.conf.getAll == settings
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     texts = [str(n) * (n % 4) for n in range(3000)]
     folder = write_raw_files(tmp_path, large="\ufeff" + "\r\n".join(texts), small="a\rb\n\nc\n")
@@ -141,6 +166,24 @@ def test_an_upsert_rewrites_only_the_parts_it_touches(spark, tmp_path):
     assert "/v000001-" in replaced and replaced.endswith("/part=0")
 
 
+def test_retention_bounds_a_writers_own_folders_and_spares_readers(spark, tmp_path):
+    label_table(spark, str(tmp_path)).upsert(reports(spark, [(0, 0, 0, at(0))]))
+    table = replace(label_table(spark, str(tmp_path)), retention=keyed_table.Retention(versions=1, grace_seconds=0))
+    for load in range(1, 21):
+        reader = table.read()
+        table.upsert(reports(spark, [(load, load if load != 2 else 2**30, 0, at(0))]))
+    assert (reader.count(), table.read().count()) == (20, 21)
+    earlier_run, other_part, previous, current = 1, 3, 20, 21
+    assert sorted(int(path.name[1:7]) for path in tmp_path.glob("v*")) == [earlier_run, other_part, previous, current]
+
+
+def test_nothing_is_removed_within_the_grace_period(spark, tmp_path):
+    table = replace(label_table(spark, str(tmp_path)), retention=keyed_table.Retention(versions=0))
+    for load in range(3):
+        table.upsert(reports(spark, [(load, load, 0, at(0))]))
+    assert len(table.superseded_folders()) == 2
+
+
 def test_a_stop_before_publishing_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
