@@ -11,13 +11,26 @@ from typing import get_type_hints
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from paysieve.plans import daily, exploration, intake, ledgers, preparation, quality, review, scoring, service, training
+from paysieve.plans import (
+    daily,
+    exchange,
+    exploration,
+    intake,
+    ledgers,
+    preparation,
+    quality,
+    review,
+    scoring,
+    service,
+    training,
+)
 from paysieve.session import build_session
 from paysieve.sources.sinks import write_parquet
 from paysieve.streaming import feedback, metrics
 from paysieve.streaming import scoring as stream_scoring
 
-_BATCH_MODULES = (exploration, preparation, training, scoring, daily, intake, quality, review, service, ledgers)
+_MODEL_MODULES = (exploration, preparation, training, exchange, scoring, daily)
+_REPORT_MODULES = (intake, quality, review, service, ledgers)
 _STREAM_MODULES = (stream_scoring, metrics, feedback)
 
 
@@ -25,7 +38,7 @@ def commands() -> dict[str, Callable]:
     """The public functions that take a session and return a table or a running stream."""
     return {
         name: function
-        for module in _BATCH_MODULES + _STREAM_MODULES
+        for module in _MODEL_MODULES + _REPORT_MODULES + _STREAM_MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
         if "spark" in (hints := get_type_hints(function)) and hints["return"] in (DataFrame, StreamingQuery)

@@ -1,25 +1,36 @@
-"""MLlib vectors, built and read without leaving the JVM."""
+"""Reading MLlib vectors without leaving the JVM."""
 
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-_SPARSE = 0
 
-
-def sparse_vector(size: int, indices: str, values: str) -> Column:
-    """A sparse vector from columns of ascending indices and their values, at a cost independent of ``size``.
-
-    SQL has no constructor for one, but the JSON reader accepts the form in which Spark stores it.
-    """
-    stored = F.expr(f"named_struct('type', {_SPARSE}, 'size', {size}, 'indices', {indices}, 'values', {values})")
-    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+def nominal(n_values: int) -> dict:
+    """Column metadata that tells MLlib that the column holds the numbers below ``n_values``."""
+    return {"ml_attr": {"type": "nominal", "num_vals": n_values}}
 
 
 def fraud_entry(vector: str) -> Column:
     """The fraud class's entry of a per-class vector; null for a null or too short vector."""
     return F.when(F.col(vector).isNotNull(), F.get(vector_to_array(F.col(vector)), 1))
+
+
+def vector_size(vector: str) -> Column:
+    """The number of slots of a dense or sparse vector."""
+    stored = F.unwrap_udt(vector)
+    return F.coalesce(stored["size"], F.size(stored["values"]))
+
+
+def slot_totals(rows: DataFrame, vector: str) -> DataFrame:
+    """The ``total`` of each ``slot`` that some row stores, at a cost that does not depend on the vector's width."""
+    stored = rows.select(F.unwrap_udt(vector).alias("stored"))
+    cells = stored.select(F.posexplode(F.arrays_zip(F.coalesce("stored.indices", F.array()), "stored.values")))
+    return cells.groupBy(F.coalesce("col.0", "pos").alias("slot")).agg(F.sum("col.values").alias("total"))
+
+
+def slot_descriptions(rows: DataFrame, vector: str) -> list[tuple[int, str, str]]:
+    """The number, name and type of each slot, as the vector column's metadata has them."""
+    described = rows.schema[vector].metadata["ml_attr"].get("attrs", {})
+    return [(slot["idx"], slot.get("name"), kind) for kind, slots in described.items() for slot in slots]

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     Classifier,
@@ -15,23 +16,17 @@ from pyspark.ml.classification import (
     ProbabilisticClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
 from paysieve.fields import LABEL, PROBABILITY
 from paysieve.functions.sql import quoted
-from paysieve.functions.vectors import fraud_entry
+from paysieve.functions.vectors import fraud_entry, nominal
 from paysieve.models.preprocessing import Preprocessing
 from paysieve.operators.columns import with_pinned
 from paysieve.operators.splits import SEED
 from paysieve.session import side_by_side
-from paysieve.sources.scratch import materialize
 from paysieve.sources.tables import small_table
 
-# MLlib takes the split points of its trees from a sample of this many rows.
-SPLIT_SAMPLE_ROWS = 10_000
-
 
 def logistic(max_iterations: int = 10, penalty: float = 0.01, tolerance: float = 1e-6) -> LogisticRegression:
     """Logistic regression with an L2 penalty on standardized features."""
@@ -65,12 +60,6 @@ class VectorModel:
         """The fitted classifier."""
         return self.stages.stages[-1]
 
-    @property
-    def seen_slots(self) -> list[int]:
-        """The slot behind each of the classifier's feature indexes."""
-        first = self.stages.stages[0]
-        return first.getIndices() if isinstance(first, VectorSlicer) else list(range(self.preprocessing.width))
-
     @property
     def inputs(self) -> list[str]:
         """The columns that a score depends on."""
@@ -90,54 +79,28 @@ class VectorModel:
         return with_pinned(scored, PROBABILITY)
 
 
-def _splittable_slots(vectors: DataFrame) -> list[int]:
-    """The slots that are expected to be non-zero at least once in the sample that trees take split points from.
-
-    Trees would hardly ever get to test a rarer one, yet store and scan an integer for it in every row.
-    Rare categories grow with the data, so keeping them would make training quadratic.
-    """
-    counts = vectors.select(Summarizer.metrics("count", "numNonZeros").summary(vectors["features"])).first()[0]
-    frequent = counts["numNonZeros"].toArray() * SPLIT_SAMPLE_ROWS >= counts["count"]
-    return frequent.nonzero()[0].tolist() or [0]
-
-
-def _tree_input(vectors: DataFrame) -> tuple[VectorSlicer, DataFrame]:
-    slicer = VectorSlicer(inputCol="features", outputCol="splittable", indices=_splittable_slots(vectors))
-    # A forest that has seen no fraud gives no fraud probability at all, unless both classes are declared.
-    label = vectors[LABEL].cast("double").alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    # Trees run hundreds of jobs, and each ships its input's lineage to every task.
-    return slicer, materialize(slicer.transform(vectors).select("splittable", label))
-
-
 def fit_classifiers(
     classifiers: Sequence[Classifier], preprocessing: Preprocessing, vectors: DataFrame
 ) -> list[VectorModel]:
-    """Fit classifiers side by side on all of the labelled vectors, which ``preprocessing`` made."""
-    trees = [each for each in classifiers if isinstance(each, RandomForestClassifier | GBTClassifier)]
-    slicer, sliced = _tree_input(vectors) if trees else (None, None)
+    """Fit classifiers side by side on every slot of all the labelled vectors, which ``preprocessing`` made."""
 
     def fit(classifier: Classifier) -> VectorModel:
-        if classifier in trees:
-            stages = [slicer, classifier.fit(sliced, {classifier.featuresCol: slicer.getOutputCol()})]
-        else:
-            stages = [classifier.fit(vectors)]
-        return VectorModel(preprocessing, PipelineModel(stages))
+        # A forest that has seen no fraud gives no fraud probability at all, unless both classes are declared.
+        classes = nominal(2) if isinstance(classifier, RandomForestClassifier) else {}
+        examples = vectors.select("features", vectors[LABEL].cast("double").alias(LABEL, metadata=classes))
+        return VectorModel(preprocessing, PipelineModel([classifier.fit(examples)]))
 
     return side_by_side(vectors.sparkSession, [partial(fit, classifier) for classifier in classifiers])
 
 
 def column_importances(model: VectorModel) -> DataFrame:
     """Rank a freshly fitted tree model's input columns by their share of its impurity reduction."""
-    per_slot = np.zeros(model.preprocessing.width)
-    per_slot[model.seen_slots] = model.classifier.featureImportances.toArray()
+    blocks, per_slot, per_block = model.preprocessing.blocks, model.classifier.featureImportances, Counter()
+    for slot, share in zip(per_slot.indices.tolist(), per_slot.values.tolist()):
+        per_block[bisect_right(blocks, slot, key=lambda block: block.first_slot) - 1] += share
     columns = [
-        (
-            block.column_name,
-            "numeric" if block.kind == "numeric" else "categorical",
-            block.n_slots,
-            float(per_slot[block.first_slot : block.first_slot + block.n_slots].sum()),
-        )
-        for block in model.preprocessing.blocks
+        (block.column_name, "numeric" if block.kind == "numeric" else "categorical", block.n_slots, float(per_block[i]))
+        for i, block in enumerate(blocks)
     ]
     ranked = enumerate(sorted(columns, key=lambda column: (-column[3], column[0])), start=1)
     return small_table(

@@ -13,12 +13,15 @@ from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
 
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSlicer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from paysieve.fields import KEY, LABEL
 from paysieve.functions.sql import array_of, literal, quoted
-from paysieve.functions.vectors import sparse_vector
+from paysieve.functions.vectors import nominal
 from paysieve.operators.categories import vocabularies
 from paysieve.operators.columns import numeric_columns, require_columns, text_columns, with_pinned
 from paysieve.operators.packing import NUMBERS, TEXTS, Packed, pack
@@ -32,6 +35,8 @@ SLOTS_SCHEMA = "slot bigint, column_name string, kind string, category string, f
 
 # A vocabulary up to this size becomes a literal in the plan. A larger one stays a table and is joined.
 MAX_INLINE_BYTES = 32 << 10
+# MLlib's own stages and slot names hold every category in memory. Larger vocabularies are refused for those.
+MAX_LISTED_BYTES = 64 << 20
 _BYTES_PER_SLOT = 40
 
 
@@ -42,15 +47,16 @@ def fill_gaps(table: DataFrame, learned: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Preprocessing:
-    """Fitted preprocessing. ``slots`` has the columns of ``SLOTS_SCHEMA`` and is never collected whole."""
+    """Fitted preprocessing. ``slots`` has the columns of ``SLOTS_SCHEMA``."""
 
     slots: DataFrame
 
     @cached_property
     def blocks(self) -> list[Row]:
-        """Per input column in slot order: its name, kind, first slot, number of slots, fill and vocabulary size."""
+        """Per input column in slot order: its name, kind, range and number of slots, fill and vocabulary size."""
         blocks = self.slots.groupBy("column_name", "kind").agg(
             F.min("slot").alias("first_slot"),
+            F.max("slot").alias("last_slot"),
             F.count("*").alias("n_slots"),
             F.min("fill_value").alias("fill_value"),
             F.sum(F.octet_length("category") + _BYTES_PER_SLOT).alias("n_bytes"),
@@ -71,6 +77,24 @@ class Preprocessing:
     def _numeric(self) -> list[Row]:
         return [block for block in self.blocks if block.kind == "numeric"]
 
+    @property
+    def _categorical(self) -> list[Row]:
+        return [block for block in self.blocks if block.kind == "category"]
+
+    @property
+    def _is_in_standard_order(self) -> bool:
+        """Whether the numbers come first and each column's categories lie together, as after a fit."""
+        is_unbroken = all(block.last_slot - block.first_slot < block.n_slots for block in self.blocks)
+        return is_unbroken and self.blocks == self._numeric + self._categorical
+
+    @cached_property
+    def listed_slots(self) -> list[Row]:
+        """Every slot in standard order. Fails if there are too many to hold in memory."""
+        if sum(block.n_bytes for block in self.blocks) > MAX_LISTED_BYTES:
+            raise ValueError(f"the vocabularies exceed {MAX_LISTED_BYTES:,} bytes; drop the id-like text columns")
+        places = {(b.column_name, b.kind): place for place, b in enumerate(self._numeric + self._categorical)}
+        return sorted(self.slots.collect(), key=lambda slot: (places[slot.column_name, slot.kind], slot.slot))
+
     @cached_property
     def _inline_vocabularies(self) -> dict[str, dict[str, int]]:
         small = [b.column_name for b in self.blocks if b.kind == "category" and b.n_bytes <= MAX_INLINE_BYTES]
@@ -82,34 +106,43 @@ class Preprocessing:
     def pack(self, table: DataFrame, keep: Sequence[str]) -> Packed:
         """A table's input columns, ready to be encoded. Fails if one is absent. A number matches no category."""
         require_columns(table.columns, self.columns)
-        categorical = {block.column_name for block in self.blocks if block.kind == "category"}
+        categorical = {block.column_name for block in self._categorical}
         text = [name for name in text_columns(table) if name in categorical]
         return pack(table, [block.column_name for block in self._numeric], text, keep)
 
-    def encode(self, table: Packed) -> DataFrame:
-        """The kept columns, ``n_features``, ``n_imputed``, the filled ``numbers`` and the ascending ``hot_slots``."""
-        rows, hot = with_pinned(table.rows, NUMBERS), []
+    def _find_hot_slots(self, table: Packed) -> tuple[DataFrame, dict[str, str]]:
+        """The rows, and for each text column SQL over them for the slot that it sets, or null."""
+        rows, hot = with_pinned(table.rows, NUMBERS), {}
         sizes = {block.column_name: block.n_bytes for block in self.blocks}
         for i, name in enumerate(table.text):
             if vocabulary := self._inline_vocabularies.get(name):
                 entries = ", ".join(f"{literal(category)}, {slot}" for category, slot in vocabulary.items())
-                hot.append(f"try_element_at(map({entries}), {TEXTS}[{i}])")
+                hot[name] = f"try_element_at(map({entries}), {TEXTS}[{i}])"
             elif name in sizes:
                 slots = self.slots.where(F.col("column_name") == name)
                 slots = slots.selectExpr("category AS _category", f"int(slot) AS _slot{i}")
                 rows = rows.withColumn("_category", F.col(TEXTS)[i])
                 rows = look_up(rows, slots, "_category", table_bytes=sizes[name])
-                hot.append(f"_slot{i}")
+                hot[name] = f"_slot{i}"
+        return rows, hot
 
+    def _imputation(self, table: Packed) -> tuple[str, str]:
+        """SQL for the number of gaps among the numbers, and for the numbers with those filled."""
         places = array_of((str(table.numeric.index(block.column_name)) for block in self._numeric), "int")
         fills = array_of((literal(block.fill_value) for block in self._numeric), "double")
         value = f"nanvl({NUMBERS}[i], NULL)"
+        n_gaps = f"size(filter({places}, i -> {value} IS NULL))"
+        return n_gaps, f"zip_with({places}, {fills}, (i, fill) -> coalesce({value}, fill))"
+
+    def encode(self, table: Packed) -> DataFrame:
+        """The kept columns, ``n_features``, ``n_imputed``, the filled ``numbers`` and the ascending ``hot_slots``."""
+        (rows, hot), (n_gaps, filled) = self._find_hot_slots(table), self._imputation(table)
         return rows.selectExpr(
             *map(quoted, table.keep),
             f"{self.width} AS n_features",
-            f"size(filter({places}, i -> {value} IS NULL)) AS n_imputed",
-            f"zip_with({places}, {fills}, (i, fill) -> coalesce({value}, fill)) AS numbers",
-            f"sort_array(array_compact({array_of(hot, 'int')})) AS hot_slots",
+            f"{n_gaps} AS n_imputed",
+            f"{filled} AS numbers",
+            f"sort_array(array_compact({array_of(hot.values(), 'int')})) AS hot_slots",
         )
 
     def sparse_rows(self, table: Packed) -> DataFrame:
@@ -128,10 +161,39 @@ class Preprocessing:
         return rows.withColumns({"slots": in_order["slots"], "slot_values": in_order["slot_values"]})
 
     def vectors(self, table: Packed) -> DataFrame:
-        """The kept columns and ``features``, a sparse MLlib vector."""
-        features = sparse_vector(self.width, "slots", "slot_values")
-        sized = features.alias("features", metadata={"ml_attr": {"num_attrs": self.width}})
-        return self.sparse_rows(table).select(*map(quoted, table.keep), sized)
+        """The kept columns and ``features``, an MLlib vector of every slot, with the category slots declared binary."""
+        standard = self
+        if not self._is_in_standard_order:
+            renumbered = [(place, *slot[1:]) for place, slot in enumerate(self.listed_slots)]
+            standard = Preprocessing(small_table(self.slots.sparkSession, renumbered, SLOTS_SCHEMA))
+        rows, hot = standard._find_hot_slots(table)
+        parts, indexes = [], [f"_index{i}" for i in range(len(self._categorical))]
+        for name, block in zip(indexes, standard._categorical):
+            index = f"double(coalesce({hot.get(block.column_name, 'NULL')} - {block.first_slot}, {block.n_slots}))"
+            parts.append(F.expr(index).alias(name))
+        if self._numeric:
+            filled = array_to_vector(F.expr(self._imputation(table)[1]))
+            parts.append(filled.alias("_filled", metadata={"ml_attr": {"num_attrs": len(self._numeric)}}))
+        stages = self.assembly(["_filled"] * bool(self._numeric), indexes, [f"{name}_block" for name in indexes])
+        keep = list(map(quoted, table.keep))
+        return PipelineModel(stages).transform(rows.select(*keep, *parts)).select(*keep, "features")
+
+    def assembly(self, numbers: list[str], indexes: list[str], one_hot: list[str]) -> list[Transformer]:
+        """MLlib stages that make ``features`` of the filled numbers and of each text column's category index.
+
+        The index after a column's last category stands for null and unseen text. ``one_hot`` names their blocks.
+        """
+        stages = []
+        if indexes:
+            sizes = (nominal(block.n_slots + 1) for block in self._categorical)
+            declared = [F.lit(0.0).alias(name, metadata=size) for name, size in zip(indexes, sizes)]
+            encoder = OneHotEncoder(inputCols=indexes, outputCols=one_hot)
+            stages.append(encoder.fit(self.slots.sparkSession.range(0).select(*declared)))
+        if self._is_in_standard_order:
+            return [*stages, VectorAssembler(inputCols=numbers + one_hot, outputCol="features")]
+        places = sorted(range(self.width), key=lambda place: self.listed_slots[place].slot)
+        assembler = VectorAssembler(inputCols=numbers + one_hot, outputCol="unordered_features")
+        return [*stages, assembler, VectorSlicer(inputCol="unordered_features", outputCol="features", indices=places)]
 
 
 def pack_features(table: DataFrame, keep: Sequence[str] = ()) -> Packed:

@@ -1,8 +1,8 @@
 """Model folders.
 
 A saved model is the table ``model_features`` and either the table ``model_nodes`` (boosted trees) or
-an MLlib ``classifier``. Each save becomes a new version of the folder and replaces the earlier one only
-once it is complete. A folder that holds the tables directly counts as version 0.
+an MLlib ``classifier``, and the ``report`` of the run that trained it. Each save becomes a new version of the
+folder and replaces the earlier one only once it is complete. A folder that holds the tables directly is version 0.
 """
 
 from __future__ import annotations
@@ -13,11 +13,11 @@ from contextlib import contextmanager
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.functions.sql import array_of, literal
 from paysieve.models.classifiers import VectorModel
 from paysieve.models.preprocessing import SLOTS_SCHEMA, Preprocessing
+from paysieve.models.stock import read_tree_nodes
 from paysieve.models.trees import NODES_SCHEMA, BoostedTrees
 from paysieve.sources import files
 from paysieve.sources.scratch import scratch_folder
@@ -34,19 +34,7 @@ def _as_node_table(model: VectorModel) -> BoostedTrees:
     spark = model.preprocessing.slots.sparkSession
     saved = f"{scratch_folder(spark, 'trees')}/classifier"
     model.classifier.save(saved)
-    weights = array_of(map(literal, model.classifier.treeWeights), "double")
-    slots = array_of(map(literal, model.seen_slots), "int")
-    nodes = spark.read.parquet(f"{saved}/data").selectExpr(
-        "bigint(treeID) AS tree_no",
-        "bigint(nodeData.id) AS node_no",
-        "bigint(nodeData.leftChild) AS left_child",
-        "bigint(nodeData.rightChild) AS right_child",
-        f"coalesce(get({slots}, nodeData.split.featureIndex), -1L) AS slot",
-        "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-        "nodeData.prediction AS node_value",
-        f"{weights}[treeID] AS tree_weight",
-    )
-    return BoostedTrees(model.preprocessing, nodes)
+    return BoostedTrees(model.preprocessing, read_tree_nodes(spark, saved, model.classifier.treeWeights))
 
 
 @contextmanager
@@ -78,7 +66,7 @@ def load_preprocessing(spark: SparkSession, folder: str) -> Preprocessing:
     return _current_version(spark, folder)[0]
 
 
-def save_model(model: Model, folder: str) -> None:
+def save_model(model: Model, folder: str, report: DataFrame | None = None) -> None:
     """Make ``model`` the one that loading from ``folder`` gives. A stop midway leaves the earlier one in place."""
     if isinstance(model, VectorModel) and isinstance(model.classifier, GBTClassificationModel):
         model = _as_node_table(model)
@@ -87,6 +75,8 @@ def save_model(model: Model, folder: str) -> None:
             model.nodes.write.parquet(table_path(target, "model_nodes"))
         else:
             model.stages.save(f"{target}/classifier")
+        if report is not None:
+            report.coalesce(1).write.parquet(table_path(target, "report"))
         log.info("wrote the model to %s", target)
 
 
@@ -101,3 +91,8 @@ def load_versioned_model(spark: SparkSession, folder: str) -> tuple[Model, int]:
 def load_model(spark: SparkSession, folder: str) -> Model:
     """The current model of a folder."""
     return load_versioned_model(spark, folder)[0]
+
+
+def load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The figures that were saved with the current model of a folder."""
+    return read_parquet(spark, table_path(_current_version(spark, folder)[1], "report"))

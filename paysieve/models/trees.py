@@ -100,11 +100,17 @@ class BoostedTrees:
     nodes: DataFrame
 
     @cached_property
-    def roots(self) -> list[Node]:
-        """The trees in boosting order."""
+    def node_rows(self) -> list[Row]:
+        """The node table, after a check of its size."""
         rows = self.nodes.limit(MAX_NODES + 1).collect()
         if not 0 < len(rows) <= MAX_NODES:
             raise ValueError(f"a boosted model must have between 1 and {MAX_NODES} nodes")
+        return rows
+
+    @cached_property
+    def roots(self) -> list[Node]:
+        """The trees in boosting order."""
+        rows = self.node_rows
         tested = self.preprocessing.slots.where(is_one_of("slot", {row.slot for row in rows}))
         slots = {slot.slot: slot for slot in tested.collect()}
         numbered = {(row.tree_no, row.node_no): (number, row) for number, row in enumerate(rows)}

@@ -153,7 +153,7 @@ def distribution_shift(train: DataFrame, test: DataFrame, columns: Sequence[str]
     counts = counts.withColumns({side: F.expr(f"IF(value IS NULL, 0, {side}_rows)") for side in sides})
     gap = F.try_divide("train_so_far", "train_total") - F.try_divide("test_so_far", "test_total")
     figures = running_sums(counts, ["position"], ["value"], sides).groupBy("position").agg(
-        *(F.expr(f"sum({side}_rows - {side}) / sum({side}_rows) AS {side}_missing") for side in sides),
+        *(F.expr(f"try_divide(sum({side}_rows - {side}), sum({side}_rows)) AS {side}_missing") for side in sides),
         *(F.expr(f"try_divide(sum(value * {side}), sum({side})) AS {side}_mean") for side in sides),
         F.max(F.abs(gap)).alias("ks_distance"),
     )

@@ -39,21 +39,26 @@ def predict(spark: SparkSession, folder: str, side: str = "train") -> DataFrame:
     return score_complete_rows(joined(spark, folder, side), load_model(spark, folder)).withColumn("fraud", is_flagged())
 
 
-def _write_predictions(table: DataFrame, model_folder: str, output: str) -> DataFrame:
-    predictions = score_complete_rows(table, load_model(table.sparkSession, model_folder)).drop("raw_score")
+def write_predictions(predictions: DataFrame, output: str) -> DataFrame:
+    """Write ``predictions.parquet`` and ``predictions.csv``, and return the rows as stored."""
     stored = write_parquet(predictions, table_path(output, "predictions"))
     write_csv(stored, f"{output}/predictions.csv")
     return stored
 
 
+def _score_and_write(table: DataFrame, model_folder: str, output: str) -> DataFrame:
+    scored = score_complete_rows(table, load_model(table.sparkSession, model_folder))
+    return write_predictions(scored.drop("raw_score"), output)
+
+
 def score_parquet(spark: SparkSession, input_path: str, model_folder: str, output: str) -> DataFrame:
     """Score a Parquet table of complete transactions into ``predictions.parquet`` and ``predictions.csv``."""
-    return _write_predictions(read_parquet(spark, input_path), model_folder, output)
+    return _score_and_write(read_parquet(spark, input_path), model_folder, output)
 
 
 def score_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Score the test transactions with their identity records, and write the predictions as Parquet and CSV."""
-    return _write_predictions(joined(spark, folder, "test"), folder, output or scratch_folder(spark, "predictions"))
+    return _score_and_write(joined(spark, folder, "test"), folder, output or scratch_folder(spark, "predictions"))
 
 
 def quarantine(checked: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
