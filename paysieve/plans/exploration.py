@@ -11,6 +11,7 @@ from paysieve.fields import AMOUNT, KEY, LABEL
 from paysieve.functions.scores import DAY_SECONDS
 from paysieve.operators import cards, categories, profiling
 from paysieve.operators.columns import align, normalize_names, numeric_columns, text_columns
+from paysieve.operators.correlation import correlations
 from paysieve.operators.identity import check_keys
 from paysieve.operators.splits import held_out_by_id
 from paysieve.plans.inputs import SIDES, aligned, join_on_all_cores, joined, side_tables, stack
@@ -57,6 +58,12 @@ def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.describe(train, numeric_columns(train, without=(KEY, LABEL)))
 
 
+def feature_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every numeric training column correlated with every other and with the label, to find redundant features."""
+    train = joined(spark, folder, "train")
+    return correlations(train, numeric_columns(train, without=[KEY]))
+
+
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls and NaNs in every column of the joined train and test tables."""
     return stack({side: profiling.null_counts(joined(spark, folder, side)) for side in SIDES})
