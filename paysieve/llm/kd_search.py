@@ -128,10 +128,9 @@ def exact_top_k(
         entries = entries.select("id", "vector", each_of(F.least("count", F.lit(k))).alias("copy")).drop("copy")
         entries = keep(entries.withColumn("shard", deal(n_shards, "id", "vector")))
         asking = keep(distinct_queries(asking, length).withColumn("home", deal(n_shards, "id")))
-        n_queries = asking.count()
 
         def visit(visits: DataFrame) -> DataFrame:
-            return search_tiles(entries, visits, n_queries, lambda *tile: search_shard(*tile, k, metric, leaf_size))
+            return search_tiles(entries, visits, lambda *tile: search_shard(*tile, k, metric, leaf_size), keep)
 
         no_floor = F.lit(None).cast(entries.schema["vector"].dataType.elementType)
         at_home = keep(visit(asking.withColumns({"shard": F.col("home"), "floor": no_floor})))

@@ -32,7 +32,7 @@ from paysieve.llm.neighbours import (
     usable_vectors,
     usual_length,
 )
-from paysieve.sources.scratch import stage, workspace
+from paysieve.sources.scratch import Stage, stage, workspace
 
 # With this many centroids per half, the table of cell sizes that is collected and broadcast stays under 10 MB.
 MAX_CENTROIDS = 1024
@@ -174,13 +174,14 @@ class MultiIndex:
 
         A query goes beyond ``n_probes`` cells until it has seen several times ``k`` entries, or all there are.
         """
-        return self._probe(self._queries(queries), k, n_probes).drop("variant")
+        with workspace(queries.sparkSession) as keep:
+            return stage(self._probe(self._queries(queries), k, n_probes, keep).drop("variant"))
 
     def calibrate(self, queries: DataFrame, k: int, recall: float = 0.97, sample_queries: int = 256) -> int:
         """The fewest probes with which a sample of the queries finds that share of its true ``k`` nearest."""
         with workspace(queries.sparkSession) as keep:
             sample = keep(self._sample(queries, sample_queries, seed=0))
-            truth = self._brute_force(sample, k).join(sample.withColumnRenamed("id", "query_id"), list(QUERY))
+            truth = self._brute_force(sample, k, keep).join(sample.withColumnRenamed("id", "query_id"), list(QUERY))
             cells = self.entries.select(F.col("id").alias("vec_id"), "cell").join(F.broadcast(truth), "vec_id")
             wanted = cells.groupBy(*QUERY, "rank", "vector").agg(F.min("cell").alias("cell")).toArrow()
         if not len(wanted):
@@ -194,8 +195,8 @@ class MultiIndex:
         """The share of the true ``k`` nearest that is found, on another sample than ``calibrate`` draws."""
         with workspace(queries.sparkSession) as keep:
             sample = keep(self._sample(queries, sample_queries, seed=1))
-            found = self._probe(sample, k, n_probes).select(*QUERY, "vec_id", F.lit(1).alias("hit")).distinct()
-            compared = self._brute_force(sample, k).join(found, [*QUERY, "vec_id"], "left")
+            found = self._probe(sample, k, n_probes, keep).select(*QUERY, "vec_id", F.lit(1).alias("hit")).distinct()
+            compared = self._brute_force(sample, k, keep).join(found, [*QUERY, "vec_id"], "left")
             return compared.agg(F.avg(F.coalesce("hit", F.lit(0)))).first()[0]
 
     def _queries(self, queries: DataFrame) -> DataFrame:
@@ -206,14 +207,14 @@ class MultiIndex:
         asking = self._queries(queries)
         return hashed_sample(asking, asking.count(), limit, F.lit(seed), "id", "variant")
 
-    def _ranked(self, visits: DataFrame, n_queries: int, k: int) -> DataFrame:
-        return best_per_query(search_tiles(self.entries, visits, n_queries, lambda *tile: _rerank(*tile, k)), k)
+    def _ranked(self, visits: DataFrame, k: int, keep: Stage) -> DataFrame:
+        return best_per_query(search_tiles(self.entries, visits, lambda *tile: _rerank(*tile, k), keep), k)
 
-    def _brute_force(self, asking: DataFrame, k: int) -> DataFrame:
+    def _brute_force(self, asking: DataFrame, k: int, keep: Stage) -> DataFrame:
         n_shards = max(math.ceil(self.cell_sizes.sum() / self.shard_rows), 1)
-        return self._ranked(asking.withColumn("shard", each_of(n_shards)), asking.count(), k)
+        return self._ranked(asking.withColumn("shard", each_of(n_shards)), k, keep)
 
-    def _probe(self, asking: DataFrame, k: int, n_probes: int) -> DataFrame:
+    def _probe(self, asking: DataFrame, k: int, n_probes: int, keep: Stage) -> DataFrame:
         shared = asking.sparkSession.sparkContext.broadcast((self.codebooks, self.cell_sizes))
         shard_rows, min_entries = self.shard_rows, _MIN_ENTRIES_PER_RESULT * k
         stop = pa.struct([("shard", pa.int32()), ("cells", pa.list_(pa.int32()))])
@@ -229,7 +230,7 @@ class MultiIndex:
                     yield pa.array([_by_shard(cells, starts, shard_rows) for cells in probed], pa.list_(stop))
 
         visits = asking.withColumn("stops", route.asNondeterministic()("vector")).select("*", F.inline("stops"))
-        return self._ranked(visits.drop("stops"), asking.count(), k)
+        return self._ranked(keep(visits.drop("stops")), k, keep)
 
 
 def _first_cells(walk: Iterator[int], sizes: np.ndarray, n_probes: int, min_entries: int) -> np.ndarray:

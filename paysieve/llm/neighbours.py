@@ -13,12 +13,13 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from paysieve.llm.arrays import arrow_schema, runs
 from paysieve.llm.documents import NO_ID, deal, each_of
+from paysieve.sources.scratch import Stage
 
 QUERY = ("query_id", "variant")
 QUERIES_PER_TILE = 2048
@@ -85,13 +86,15 @@ class Leaderboard:
 
 
 def search_tiles(
-    entries: DataFrame, visits: DataFrame, n_queries: int, search: Callable[[pa.Table, pa.Table], Leaderboard]
+    entries: DataFrame, visits: DataFrame, search: Callable[[pa.Table, pa.Table], Leaderboard], keep: Stage
 ) -> DataFrame:
     """Call ``search`` on the entries of each ``shard`` with each bounded block of the queries that visit it.
 
-    Queries grow with the data, so they are shuffled to the shards and never broadcast.
+    Queries grow with the data, so they are shuffled to the shards and never broadcast. A shard is copied once
+    per block of its own visitors, and not at all if it has none.
     """
-    n_blocks = max(math.ceil(n_queries / QUERIES_PER_TILE), 1)
+    n_blocks = F.col("n_blocks")
+    loads = keep(visits.groupBy("shard").agg(F.ceil(F.count("*") / QUERIES_PER_TILE).cast("int").alias("n_blocks")))
     element = entries.schema["vector"].dataType.elementType.simpleString()
     schema = f"query_id long, variant long, vec_id long, score {element}"
     nothing = arrow_schema(schema).empty_table()
@@ -99,9 +102,12 @@ def search_tiles(
     def search_tile(shard: pa.Table, queries: pa.Table) -> pa.Table:
         return search(shard, queries).table() if len(shard) and len(queries) else nothing
 
-    shards = entries.withColumn("block", each_of(n_blocks)).groupBy("shard", "block")
-    blocks = visits.withColumn("block", deal(n_blocks, "variant", "id")).groupBy("shard", "block")
-    return shards.cogroup(blocks).applyInArrow(search_tile, schema)
+    def tiled(rows: DataFrame, block: Column) -> GroupedData:
+        placed = rows.join(loads, "shard").withColumn("block", block).drop("n_blocks")
+        return placed.groupBy("shard", "block")
+
+    tiles = tiled(entries, each_of(n_blocks)).cogroup(tiled(visits, deal(n_blocks, "variant", "id")))
+    return tiles.applyInArrow(search_tile, schema)
 
 
 def best_per_query(found: DataFrame, k: int) -> DataFrame:
