@@ -64,15 +64,15 @@ def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_removed_words", "n_passages", "source_ids", "text")
 
 
-def packing_plan(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Where each piece of each document goes in sequences of ``SEQUENCE_TOKENS``, with a checksum of its ids."""
+def checksummed_pieces(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The documents as pieces of at most ``SEQUENCE_TOKENS`` tokens, each with a checksum of its ids."""
     pieces = token_pieces(documents, vocabulary_path(WORD_TOKENIZER, tokenizer_folder), SEQUENCE_TOKENS)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def best_fit_packing(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
-    """The ``packing_plan`` of all documents."""
-    return packing_plan(_texts(spark, folder), tokenizer_folder)
+    """In which training sequence, and where, each piece of each document goes."""
+    return pack(checksummed_pieces(_texts(spark, folder), tokenizer_folder).drop("ids"), SEQUENCE_TOKENS)
 
 
 def exact_neighbours(spark: SparkSession, folder: str) -> DataFrame:

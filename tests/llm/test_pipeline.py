@@ -37,5 +37,5 @@ def test_an_empty_corpus_gives_an_empty_plan(spark, tmp_path):
     land(spark, tmp_path / "documents.parquet", [], DOCUMENTS)
     land(spark, tmp_path / "labels.parquet", [], LABELS)
     plan = corpus_pipeline.run(spark, str(tmp_path))
-    assert plan.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert plan.columns == ["doc_id", "piece", "start", "length", "ids", "ids_crc32", "sequence_id", "offset"]
     assert plan.collect() == []
