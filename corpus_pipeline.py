@@ -1,4 +1,4 @@
-"""From raw documents to a plan of packed training sequences.
+"""From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the table folder, and works on all that the stage before
 it kept. All but the last return the columns they were given, with ``n_chars`` following any change to the text.
@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.llm.jaccard import JaccardJoin
+from paysieve.llm.packing import pack
 from paysieve.llm.personal_data import PersonalData
-from paysieve.llm.queries import packing_plan, quality_model
+from paysieve.llm.queries import SEQUENCE_TOKENS, checksummed_pieces, quality_model
 from paysieve.llm.suffix_dedup import SuffixDedup
-from paysieve.sources.scratch import stage, workspace
+from paysieve.sources.scratch import workspace
 from paysieve.sources.tables import read_table
 
 
@@ -46,8 +47,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and say in which sequence and where each of its pieces goes."""
-    return packing_plan(docs)
+    """Tokenize every row, and give each piece's ``ids`` with its sequence and its offset there."""
+    return pack(checksummed_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -65,4 +66,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with workspace(spark) as keep:
         for _, step in STAGES[:-1]:
             docs = keep(step(spark, docs, sf_dir))
-        return stage(STAGES[-1][1](spark, docs, sf_dir))
+        # Packing stores its own result, which therefore outlasts the tables above.
+        return STAGES[-1][1](spark, docs, sf_dir)
