@@ -75,7 +75,7 @@ def from_blobs(column: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndar
     return values, (offsets - offsets[0]) // values.itemsize
 
 
-def bounded_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
+def bounded_slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[slice]:
     """Cut a text column into consecutive slices of about ``max_bytes``. A row is never cut."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     first, _ = runs(starts // max_bytes)

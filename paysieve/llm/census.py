@@ -5,14 +5,15 @@ into one parcel per hash range, to the task that adds up that range. Only finger
 once are reported back. A fingerprint that a third of the corpus holds thus arrives once per block, and no
 task sees its occurrences.
 
-A fingerprint is known by its range and 32 more bits. Ranges multiply as the corpus grows, so at any size
-about one in 5,000 shares its entry with another. Counts can therefore be too high but never too low, and equal
+A fingerprint is known by its range and 32 more bits, so a few share their entry with another: one in 7,000 with
+the smallest blocks, and one in 200 with the largest. Counts can therefore be too high but never too low, and equal
 fingerprints always get equal answers. Callers use them to find candidates, never to decide.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -26,7 +27,9 @@ from paysieve.llm.arrays import arrow_schema, from_blobs, offsets_of, runs, tabl
 from paysieve.llm.documents import count_blocks, deal
 from paysieve.llm.hashing import LOW_HALF, mix
 
-BLOCK_BYTES = 4 << 20
+# A task needs about 15 times its block's size in memory.
+MIN_BLOCK_BYTES, MAX_BLOCK_BYTES = 4 << 20, 128 << 20
+_TEXT_BYTES_PER_PARCEL = 64
 _PARCELS = "bucket int, block int, slots binary, counts binary, leaders binary"
 
 
@@ -98,20 +101,30 @@ def _report_repeated(parcels: pa.Table) -> pa.Table:
     return replies.pack(replies.slots >> 32, blocks[found >= 0])
 
 
+def block_size(total_bytes: int) -> int:
+    """Blocks grow with the square root of the corpus, so that a parcel keeps holding about ten fingerprints.
+
+    That is 4 MB up to 270 GB of text, 8 MB for 1 TB, and 80 MB for 100 TB.
+    """
+    return min(max(math.isqrt(_TEXT_BYTES_PER_PARCEL * total_bytes), MIN_BLOCK_BYTES), MAX_BLOCK_BYTES)
+
+
 def judge_by_census(
     rows: DataFrame,
     fingerprint: Callable[[dict], Prints],
-    judge: Callable[[dict, Prints, np.ndarray, np.ndarray], Sequence[tuple]],
+    judge: Callable[[dict, Prints, np.ndarray, np.ndarray], Iterable[tuple]],
     schema: str,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int | None = None,
+    weight: int = 1,
 ) -> DataFrame:
     """Call ``judge(row, prints, counts, leaders)`` for each distinct row, and return the tuples that it gives.
 
     ``rows`` has a binary ``text`` and columns that identify it. ``counts`` tells how often each of the row's
-    fingerprints occurs in all rows, and ``leaders`` the lowest claim on it. The text is shuffled once.
+    fingerprints occurs in all rows, and ``leaders`` the lowest claim on it. The text is shuffled once. Where
+    fingerprints lie denser than words, a byte counts ``weight`` times towards a block's size.
     """
-    total = rows.agg(F.sum(F.length("text"))).first()[0]
-    n_blocks, output = count_blocks(rows.sparkSession, total, block_bytes), arrow_schema(schema)
+    total = weight * (rows.agg(F.sum(F.length("text"))).first()[0] or 0)
+    n_blocks, output = count_blocks(rows.sparkSession, total, block_bytes or block_size(total)), arrow_schema(schema)
 
     def count_block(block: pa.Table) -> pa.Table:
         tally = _occurrences([fingerprint(row) for row in block.to_pylist()], n_blocks).summed()

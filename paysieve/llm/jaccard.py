@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from paysieve.llm.arrays import arrow_schema, changes, table_of
-from paysieve.llm.census import BLOCK_BYTES, Prints, judge_by_census
+from paysieve.llm.census import Prints, judge_by_census
 from paysieve.llm.components import connected_components, with_root
 from paysieve.llm.documents import KEY, NO_ID, attach, deal, each_of, keyed_texts
 from paysieve.llm.hashing import gram_hashes, word_hashes
@@ -51,7 +51,7 @@ class JaccardJoin:
     threshold: float = 0.8
     n_orders: int = 3
     tile_shingles: int = 1 << 18
-    block_bytes: int = BLOCK_BYTES
+    block_bytes: int | None = None
     id_col: str = "doc_id"
     text_col: str = "text"
 

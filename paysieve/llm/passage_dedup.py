@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.llm.arrays import arrow_schema, bounded_slices, merge_spans, rows_of, table_of
-from paysieve.llm.census import BLOCK_BYTES, Prints, judge_by_census
+from paysieve.llm.census import Prints, judge_by_census
 from paysieve.llm.chaining import GramIndex, align, chain, join_seeds
 from paysieve.llm.documents import KEY, NO_ID, attach, keyed_texts, private_name, text_of
 from paysieve.llm.hashing import gram_hashes, minimizers, sliding_minimum, word_hashes
@@ -129,7 +129,7 @@ class PassageDedup:
     max_edit_share: float = 0.2
     seed_words: int = 7
     max_gap_words: int = 24
-    block_bytes: int = BLOCK_BYTES
+    block_bytes: int | None = None
     id_col: str = "doc_id"
     text_col: str = "text"
 
@@ -187,7 +187,7 @@ class PassageDedup:
 def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     result = pa.struct([("text", pa.string()), ("n_removed_words", pa.int64()), ("n_passages", pa.int64())])
     for texts, bounds in batches:
-        for part in bounded_slices(texts, BLOCK_BYTES):
+        for part in bounded_slices(texts):
             rows = zip(texts[part].to_pylist(), bounds[part].to_pylist())
             yield pa.array([_without_words(text, found) if found else (None, 0, 0) for text, found in rows], result)
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from paysieve.llm.arrays import bounded_slices, from_blobs, marked_runs, merge_spans, offsets_of, ranges, runs, to_blobs
-from paysieve.llm.census import BLOCK_BYTES, Prints, judge_by_census
+from paysieve.llm.census import Prints, judge_by_census
 from paysieve.llm.documents import KEY, attach, count_blocks, deal, keyed_texts, private_name, text_of
 from paysieve.llm.hashing import gram_hashes, minimizers, mix
 from paysieve.llm.suffix_array import suffix_array
@@ -53,7 +53,7 @@ class SuffixDedup:
     min_bytes: int = 100
     anchor_bytes: int = 48
     shard_bytes: int = 3 << 19
-    block_bytes: int = BLOCK_BYTES
+    block_bytes: int | None = None
     id_col: str = "doc_id"
     text_col: str = "text"
 
@@ -110,9 +110,9 @@ class SuffixDedup:
                     text, base = row["text"][start:end], row["start"]
                     yield row["doc"], row["variant"], base + start, base + end, leader, xxh3_128_digest(text), text
 
-        # Where every window is an anchor, a byte of text yields a whole fingerprint.
-        block_bytes = self.block_bytes // 4 if anchor_bytes == width else self.block_bytes
-        return judge_by_census(passages, anchors, split, _PASSAGES, block_bytes)
+        # Where every window is an anchor, a byte yields as many fingerprints as a word does elsewhere.
+        weight = max(6 // (width - anchor_bytes + 1), 1)
+        return judge_by_census(passages, anchors, split, _PASSAGES, self.block_bytes, weight)
 
     def _judge(self, passages: DataFrame) -> DataFrame:
         """Runs of repeated windows, and runs of windows that are still open because their leader was split."""
@@ -180,7 +180,7 @@ def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     result = pa.struct([("spans", pa.list_(span)), ("kept", pa.binary()), ("kept_text", pa.string())])
     for texts, bounds in batches:
-        for part in bounded_slices(texts, BLOCK_BYTES):
+        for part in bounded_slices(texts):
             rows = []
             for text, found in zip(texts[part].to_pylist(), bounds[part].to_pylist()):
                 spans, kept = [], [text]
