@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,13 +33,14 @@ from paysieve.streaming import scoring as stream_scoring
 _MODEL_MODULES = (exploration, preparation, training, exchange, scoring, daily)
 _REPORT_MODULES = (intake, quality, review, service, ledgers)
 _STREAM_MODULES = (stream_scoring, metrics, feedback)
+_MODULES = _MODEL_MODULES + _REPORT_MODULES + _STREAM_MODULES
 
 
-def commands() -> dict[str, Callable]:
+def commands(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable]:
     """The public functions that take a session and return a table or a running stream."""
     return {
         name: function
-        for module in _MODEL_MODULES + _REPORT_MODULES + _STREAM_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
         if "spark" in (hints := get_type_hints(function)) and hints["return"] in (DataFrame, StreamingQuery)
@@ -61,23 +63,24 @@ def _add_parameters(parser: argparse.ArgumentParser, function: Callable) -> None
         parser.add_argument("--result", help="write the result here as Parquet instead of showing its first rows")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per entry of ``commands``."""
-    parser = argparse.ArgumentParser(prog="paysieve", description="Fraud scoring for card payments on Apache Spark.")
+    parser = argparse.ArgumentParser(prog="paysieve", description="Run one job or report on Apache Spark.")
     subparsers = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         purpose = inspect.getdoc(function)
         _add_parameters(subparsers.add_parser(name, help=purpose.splitlines()[0], description=purpose), function)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, in the active session if there is one."""
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    """Run one command of the modules, in the active session if there is one."""
+    arguments = vars(build_parser(modules).parse_args(argv))
     name, result_path = arguments.pop("command"), arguments.pop("result", None)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("paysieve").setLevel(logging.INFO)
-    result = commands()[name](SparkSession.getActiveSession() or build_session(f"paysieve {name}"), **arguments)
+    spark = SparkSession.getActiveSession() or build_session(f"paysieve {name}")
+    result = commands(modules)[name](spark, **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif result_path:
