@@ -2,55 +2,72 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
-from paysieve.llm.arrays import arrow_schema, bounded_slices, offsets_of, table_of, to_blobs
+from paysieve.llm.arrays import arrow_schema, bounded_slices, from_blobs, table_of, to_blobs
 from paysieve.llm.documents import text_of
 from paysieve.llm.vocabularies import read_vocabulary
 
 TOKEN = np.dtype("<u4")
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_SLICE_BYTES = 1 << 20
-_CACHED_WORDS = 600_000
-_WORDS_PER_CALL = 512
-_SPACING_PROBE = b" One  two,\tthree's\r\n4 5\x0b(six)\x0c. "
+_SLICE_BYTES = 8 << 20
+_CACHED_WORDS = 1_500_000
+_WORDS_PER_CALL = 128
+_SPACING_PROBE = " One  two,\tthree's\r\n4 5\x0b(six)\x0c. "
 
 
 class _Encoder:
-    """Turns UTF-8 texts into packed ids. If the tokenizer drops white space, each distinct word is encoded once."""
+    """Turns texts into packed ids. If the tokenizer drops white space, each distinct word is encoded once."""
 
     def __init__(self, definition: str):
-        self.tokenizer, self.known = Tokenizer.from_str(definition), {}
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        added = self.tokenizer.get_added_tokens_decoder().values()
+        # A task has one core, so the library's thread pool would only spin.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer, self.separating = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        for tokenizer in (self.tokenizer, self.separating):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        # With a line break as a token of its own, one call encodes many words and shows where each ends.
+        self.separating.add_tokens([AddedToken("\n", normalized=False)])
+        self.known_words, self.known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+        added, probe = self.tokenizer.get_added_tokens_decoder().values(), pa.array([_SPACING_PROBE])
         spans_words = any(token.content.split() != [token.content] for token in added)
-        self.drops_spaces = not spans_words and self._by_word([_SPACING_PROBE]) == [self._whole(_SPACING_PROBE)]
+        self.drops_spaces = not spans_words and self._by_word(probe) == self._whole(probe)
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        return self._by_word(texts) if self.drops_spaces else [self._whole(text) for text in texts]
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        return self._by_word(texts) if self.drops_spaces else self._whole(texts)
 
-    def _whole(self, text: bytes) -> bytes:
-        ids = self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return np.array(ids, TOKEN).tobytes()
+    def _whole(self, texts: pa.Array) -> list[bytes]:
+        return [_ids(self.tokenizer, text).tobytes() for text in texts.to_pylist()]
 
-    def _by_word(self, texts: list[bytes]) -> list[bytes]:
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        split = [text.split() for text in texts]
-        for words in batched(set().union(*split).difference(self.known), _WORDS_PER_CALL):
-            decoded = [word.decode(errors="replace") for word in words]
-            tokens = self.tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(tokens.word_ids, int), minlength=len(words))
-            self.known.update(zip(words, to_blobs(np.array(tokens.ids, TOKEN), offsets_of(lengths)).to_pylist()))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+    def _by_word(self, texts: pa.Array) -> list[bytes]:
+        # Words are kept in order of first sight, so those that stay include the frequent ones.
+        known_words, known_ids = self.known_words[:_CACHED_WORDS], self.known_ids[:_CACHED_WORDS]
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = pa.concat_arrays([known_words, split.flatten()]).dictionary_encode()
+        self.known_words = coded.dictionary
+        self.known_ids = pa.concat_arrays([known_ids, self._encode_words(coded.dictionary[len(known_words) :])])
+        ids, word_offsets = from_blobs(self.known_ids.take(coded.indices[len(known_words) :]), TOKEN)
+        return to_blobs(ids, word_offsets[split.offsets.to_numpy()]).to_pylist()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        lines = ("\n".join([*batch, ""]) for batch in batched(words.to_pylist(), _WORDS_PER_CALL))
+        ids = np.concatenate([np.empty(0, TOKEN), *(_ids(self.separating, each) for each in lines)])
+        is_break = ids == self.separating.token_to_id("\n")
+        return to_blobs(ids[~is_break], np.append(0, is_break.nonzero()[0] - np.arange(len(words))))
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN)
 
 
 def token_pieces(
@@ -82,9 +99,9 @@ def token_pieces(
         for batch in batches:
             encoder = encoder or _Encoder(definition.value)
             for part in bounded_slices(batch["text"], _SLICE_BYTES):
-                encoded = zip(batch["doc_id"][part].to_pylist(), encoder.encode(batch["text"][part].to_pylist()))
+                encoded = zip(batch["doc_id"][part].to_pylist(), encoder.encode(batch["text"][part]))
                 pieces = [piece for doc_id, ids in encoded for piece in cut(doc_id, ids + ending)]
                 yield from table_of(pieces, schema).to_batches()
 
-    texts = documents.select(F.col(id_col).cast("long"), text_of(text_col).cast("binary")).toDF("doc_id", "text")
+    texts = documents.select(F.col(id_col).cast("long"), F.make_valid_utf8(text_of(text_col))).toDF("doc_id", "text")
     return texts.mapInArrow(tokenize, _PIECES)
