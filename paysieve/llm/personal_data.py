@@ -137,11 +137,13 @@ class PersonalData:
     """Trusts a pattern when, with 95% confidence, at least ``min_confidence`` of its distinct values are of one kind.
 
     Scoring stops when a round discovers nothing new, or after ``max_rounds``. A candidate that spells a seed found
-    elsewhere is reported whatever its context.
+    elsewhere is reported whatever its context. ``extra_seeds`` may list identifiers that are known to be personal,
+    such as customer numbers, as ``value`` and ``kind``.
     """
 
     min_confidence: float = 0.5
     max_rounds: int = 5
+    extra_seeds: DataFrame | None = None
     id_col: str = "doc_id"
     text_col: str = "text"
 
@@ -188,8 +190,10 @@ class PersonalData:
 
     def _bootstrap(self, mentions: DataFrame, graph: DataFrame, keep: Stage) -> DataFrame:
         """Each seed and each discovered ``value``, what it is ``like``, and the ``confidence`` in it."""
-        seeds = mentions.where(F.col("kind") != DISCOVERED).groupBy("value")
-        known = seeds = keep(seeds.agg(F.min("kind").alias("like"), F.lit(1.0).alias("confidence")))
+        seeds = mentions.where(F.col("kind") != DISCOVERED).select("value", "kind")
+        if self.extra_seeds is not None:
+            seeds = seeds.union(self.extra_seeds.select("value", "kind").dropna())
+        known = seeds = keep(seeds.groupBy("value").agg(F.min("kind").alias("like"), F.lit(1.0).alias("confidence")))
         n_discovered = 0
         for _ in range(self.max_rounds):
             votes = graph.join(self._score_patterns(graph, known), "pattern").join(seeds, "value", "left_anti")

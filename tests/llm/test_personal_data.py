@@ -43,6 +43,13 @@ def test_patterns_learnt_from_seeds_discover_identifiers_that_teach_further_patt
     assert trusted == {"to <>", "write to <>", "handle: <>"}
 
 
+def test_a_callers_own_seeds_start_a_new_kind(spark):
+    rows = documents(spark, [(n, f"{prose(n, 5)} customer no. C-{n:05}, {prose(-n, 5)}") for n in range(30)])
+    known = spark.range(25).selectExpr("format_string('C-%05d', id) AS value", "'customer' AS kind")
+    redacted = PersonalData(extra_seeds=known).redact(rows).collect()
+    assert len(redacted) == 30 and all(" customer no. <IDENTIFIER>, " in row.text for row in redacted)
+
+
 def test_odd_rows_are_redacted_without_python(spark, monkeypatch):
     plans, write = [], scratch._write_and_reread
 
