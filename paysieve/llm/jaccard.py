@@ -7,8 +7,9 @@
    its prefix, so every similar pair meets in a canopy, and a set travels once per leader, not once per partner.
 4. Within a tile of a canopy, a pair is verified only if its prefixes meet under all orders (Rong et al., 2013).
 
-A canopy too large for one tile is first dealt into tiles twice over, which connects a crowd of near copies in
-linear time. Only sets left outside its largest component are then compared with the whole canopy, tile by tile.
+A canopy too large for one tile is first dealt into tiles twice over, with its most ordinary set in all of them.
+That connects a crowd of near copies in linear time, whether they resemble each other or only their original. Only
+sets left outside the largest component are then compared with the whole canopy, tile by tile.
 
 Words lie between ASCII white space, with A to Z lower-cased. Shingles are compared by 64-bit hash. A text with
 fewer words than a shingle is one shingle. A null or blank text has none and is linked with nothing.
@@ -33,7 +34,9 @@ from paysieve.llm.hashing import gram_hashes, word_hashes
 from paysieve.llm.jaccard_tiles import Tile, prefix_length
 from paysieve.sources.scratch import Stage, stage, workspace
 
-_SETS = "doc long, variant long, size long, n_shared long, digest binary, shared binary, prefix array<long>"
+_SETS = (
+    "doc long, variant long, size long, n_shared long, rarest long, digest binary, shared binary, prefix array<long>"
+)
 # A set weighs at least this much in a tile, which bounds the number of sets there as well as their shingles.
 _MIN_WEIGHT = 256
 _BOTH_SIDES = 2
@@ -120,7 +123,8 @@ class JaccardJoin:
         def describe(row: dict, prints: Prints, counts: np.ndarray, _: np.ndarray) -> list[tuple]:
             is_shared = counts > 1
             size, n_shared = len(counts), int(np.count_nonzero(is_shared))
-            head, length = (row["doc"], row["variant"], size, n_shared), prefix_length(size, n_shared, threshold)
+            head = (row["doc"], row["variant"], size, n_shared, int(counts.min()) if size else 0)
+            length = prefix_length(size, n_shared, threshold)
             if not size or length < 1 or row["doc"] == NO_ID:
                 return [(*head, None, None, None)]
             shared = prints.keys[is_shared][counts[is_shared].argsort(kind="stable")]
@@ -135,12 +139,14 @@ class JaccardJoin:
         postings = representatives.select("doc", F.explode("prefix").alias("shingle"))
         leaders = postings.groupBy("shingle").agg(F.min("doc").alias("canopy"), F.count("*").alias("n"))
         canopies = postings.join(leaders.where("n > 1"), "shingle").select("doc", "canopy").distinct()
-        members = keep(canopies.join(representatives.select(*KEY, "size", "n_shared"), "doc"))
+        members = keep(canopies.join(representatives.select(*KEY, "size", "n_shared", "rarest"), "doc"))
 
-        totals = members.groupBy("canopy").agg(F.min("size").alias("min_size"), self._n_parts().alias("n_parts"))
+        # The original of many near copies is the set whose rarest shingle is the most common.
+        hub = F.max(F.struct("rarest", "doc"))["doc"].alias("hub")
+        totals = members.groupBy("canopy").agg(F.min("size").alias("min_size"), self._n_parts().alias("n_parts"), hub)
         top, bottom = self._fraction().as_integer_ratio()
         can_link = F.col("n_shared") * (top + bottom) >= (F.col("size") + F.col("min_size")) * top
-        return members.join(totals, "canopy").where(can_link).select(*KEY, "n_shared", "canopy", "n_parts")
+        return members.join(totals, "canopy").where(can_link).drop("size", "min_size", "rarest")
 
     def _n_parts(self) -> Column:
         return F.ceil(F.sum(F.greatest("n_shared", F.lit(_MIN_WEIGHT))) / self.tile_shingles).cast("int")
@@ -172,10 +178,12 @@ def _classes(sets: DataFrame) -> DataFrame:
 
 
 def _local_tiles(members: DataFrame) -> DataFrame:
-    """A small canopy as one tile, and a large one dealt into tiles in two independent ways."""
+    """A small canopy as one tile, and a large one dealt into tiles in two independent ways, each with the hub."""
     deals = members.withColumn("row", each_of(F.least("n_parts", F.lit(2))))
-    column = deal(F.col("n_parts"), *KEY, "canopy", "row")
-    return deals.withColumns({"column": column, "side": F.lit(_BOTH_SIDES), "root": F.col("doc")})
+    every_tile, own_tile = F.sequence(F.lit(0), F.col("n_parts") - 1), deal(F.col("n_parts"), *KEY, "canopy", "row")
+    columns = F.when(F.col("doc") == F.col("hub"), every_tile).otherwise(F.array(own_tile))
+    tiles = deals.withColumn("column", F.explode(columns))
+    return tiles.withColumns({"side": F.lit(_BOTH_SIDES), "root": F.col("doc")})
 
 
 def _grid(left: DataFrame, right: DataFrame) -> DataFrame:

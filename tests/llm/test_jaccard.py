@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from paysieve.llm import jaccard
 from paysieve.llm.components import connected_components
 from paysieve.llm.jaccard import JaccardJoin
 from paysieve.llm.jaccard_tiles import Tile
@@ -56,6 +57,15 @@ def test_components_equal_those_of_all_pairs(spark, width, threshold, tile_shing
     assert_same_rows(found, [(doc_id, len(sets[doc_id]), roots[doc_id]) for doc_id in sets])
 
 
+def test_a_crowd_that_resembles_only_its_original_needs_no_tile_of_all_pairs(spark, monkeypatch):
+    original, n_outsiders, grid = words(1, 80), [], jaccard._grid
+    copies = [[*original[: 5 + n % 70], f"edit{n}", *original[6 + n % 70 :]] for n in range(200)]
+    monkeypatch.setattr(jaccard, "_grid", lambda left, right: n_outsiders.append(left.count()) or grid(left, right))
+    rows = documents(spark, enumerate(map(" ".join, [*copies, original])))
+    assert {row.component_id for row in JaccardJoin(tile_shingles=3000).components(rows).collect()} == {0}
+    assert n_outsiders == [0]
+
+
 def test_pairs_and_membership_hold_every_link(spark):
     sets = {doc_id: shingles(text, 5) for doc_id, text in tangled_corpus()}
     representative = {doc_id: min(other for other in sets if sets[other] == sets[doc_id]) for doc_id in sets}
