@@ -49,8 +49,20 @@ def _negative_squared_distance(left: np.ndarray, right: np.ndarray) -> np.ndarra
 
 INNER_PRODUCT = Metric(_inner_product, lambda queries, low, high: np.where(queries > 0, high, low))
 EUCLIDEAN = Metric(_negative_squared_distance, np.clip)
-# Below these squared lengths, no product or squared distance of two vectors overflows.
-_MAX_SQUARED_LENGTH = {"array<bigint>": 2.0**60, "array<double>": 1e300}
+# Scores of components beyond this could overflow a double.
+_MAX_COMPONENT = 1e140
+_MAX_LONG = np.iinfo(np.int64).max
+
+
+def _saturating(metric: Metric) -> Metric:
+    """For integers whose scores may not fit a long: exact where they do, and the largest long where they do not."""
+
+    def score(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        rough = metric.score(left.astype(float), right.astype(float))
+        fits = np.abs(rough) < 0.999 * _MAX_LONG
+        return np.where(fits, metric.score(left, right), np.sign(rough).astype(np.int64) * _MAX_LONG)
+
+    return metric._replace(score=score)
 
 
 class Box:
@@ -72,7 +84,9 @@ class Box:
 def search_shard(shard: pa.Table, queries: pa.Table, k: int, metric: Metric, leaf_size: int) -> Leaderboard:
     """Best-first traversal per group of neighbouring queries. A query skips a box that cannot improve its list."""
     points, ids, targets = matrix_of(shard["vector"]), shard["id"].to_numpy(), matrix_of(queries["vector"])
-    lowest = -np.iinfo(np.int64).max if points.dtype == np.int64 else -np.inf
+    lowest, reach = -np.inf, np.abs(points, dtype=float).max() + np.abs(targets, dtype=float).max()
+    if points.dtype == np.int64:
+        lowest, metric = -_MAX_LONG, metric if reach**2 * points.shape[1] < 2**62 else _saturating(metric)
     board, arrivals = Leaderboard(queries, k, queries["floor"].fill_null(lowest).to_numpy()), count()
     root = Box(points, ids, np.arange(len(points)), leaf_size)
 
@@ -107,18 +121,16 @@ def exact_top_k(
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best candidates, or all if fewer.
 
-    Scores are exact longs if both tables hold integers, and otherwise doubles. ``neighbours`` says which rows take
-    part; so long a vector that its scores could overflow takes none. The two sizes never change a result.
+    Scores are doubles, or if both tables hold integers, exact longs that saturate instead of overflowing.
+    ``neighbours`` says which rows take part; one with a component beyond 1e140 takes none. The two sizes never
+    change a result.
     """
     if min(k, shard_rows, leaf_size) < 1:
         raise ValueError("k, shard_rows and leaf_size must be positive")
     sides = [usable_vectors(rows, id_col, vector_col) for rows in (candidates, queries)]
     kind = dict(sides[0].union(sides[1]).dtypes)["vector"]
-    squared_length = F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
-    entries, asking = (
-        side.where(squared_length < _MAX_SQUARED_LENGTH[kind]).withColumn("vector", F.col("vector").cast(kind))
-        for side in sides
-    )
+    in_range = F.forall("vector", lambda x: F.abs(x.cast("double")) <= _MAX_COMPONENT)
+    entries, asking = (side.where(in_range).withColumn("vector", F.col("vector").cast(kind)) for side in sides)
     length, n_entries = usual_length(entries)
     n_shards = max(math.ceil(n_entries / shard_rows), 1)
 

@@ -56,9 +56,10 @@ def test_exact_search_of_odd_rows(spark):
     assert exact_top_k(rows.limit(0), rows).collect() == exact_top_k(rows, rows.limit(0)).collect() == []
 
 
-def test_large_integer_scores_are_exact(spark):
-    rows = embeddings(spark, [(0, [2**29, 1]), (1, [2**29, 0]), (2, [2**29, 1])], "bigint")
-    assert sorted(exact_top_k(rows, rows.where("vec_id = 0")).collect()) == [(0, 1, 2, 2**58 + 1), (0, 2, 1, 2**58)]
+def test_large_integer_scores_are_exact_or_saturate(spark):
+    rows = embeddings(spark, enumerate([[2**31, 1], [2**31, 0], [2**31, 1], [2**40, 0], [-(2**63), 0]]), "bigint")
+    expected = [(0, 1, 3, 2**63 - 1), (0, 2, 2, 2**62 + 1), (0, 3, 1, 2**62), (0, 4, 4, 1 - 2**63)]
+    assert sorted(exact_top_k(rows, rows.where("vec_id = 0"), leaf_size=1).collect()) == expected
 
 
 def test_the_heap_gives_every_cell_in_order_of_summed_distance():
