@@ -36,7 +36,7 @@ from paysieve.sources.scratch import Stage, stage, workspace
 
 # With this many centroids per half, the table of cell sizes that is collected and broadcast stays under 10 MB.
 MAX_CENTROIDS = 1024
-_ENTRIES_PER_CELL, _MIN_ENTRIES_PER_RESULT, _LLOYD_ROUNDS, _ROWS_AT_ONCE = 16, 8, 12, 256
+_ENTRIES_PER_CELL, _MIN_ENTRIES_PER_RESULT, _LLOYD_STEPS, _ROWS_AT_ONCE = 16, 8, 12, 256
 Codebooks = tuple[np.ndarray, np.ndarray]
 
 
@@ -58,7 +58,7 @@ def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 def _k_means(points: np.ndarray, n_centroids: int) -> np.ndarray:
     centroids = points[np.random.default_rng(0).permutation(len(points))[:n_centroids]]
-    for _ in range(_LLOYD_ROUNDS):
+    for _ in range(_LLOYD_STEPS):
         nearest = _nearest(points, centroids)
         order = nearest.argsort(kind="stable")
         first, sizes = runs(nearest[order])

@@ -4,7 +4,7 @@ Validated e-mail addresses, IP addresses, card numbers and phone numbers are the
 identifiers are *candidates*. The words around a mention are its *patterns*, and distinct patterns and values form a
 bipartite graph over the whole corpus. Scores then alternate between the two sides: a pattern is as good as the
 values it surrounds, and a candidate as good as its best pattern. Candidates under a trusted pattern are reported, and
-lend their score to further patterns in the next round.
+lend their score to further patterns in the next pass.
 
 Positions count code points from 0, and ends are exclusive. A null text is empty. Rows that agree in id and text
 get one result, and copies of a mention count once in the graph. Ids may be null or repeated.
@@ -136,13 +136,13 @@ def _wilson_lower_bound(hits: Column, trials: Column) -> Column:
 class PersonalData:
     """Trusts a pattern when, with 95% confidence, at least ``min_confidence`` of its distinct values are of one kind.
 
-    Scoring stops when a round discovers nothing new, or after ``max_rounds``. A candidate that spells a seed found
+    Scoring stops when a pass discovers nothing new, or after ``max_passes``. A candidate that spells a seed found
     elsewhere is reported whatever its context. ``extra_seeds`` may list identifiers that are known to be personal,
     such as customer numbers, as ``value`` and ``kind``.
     """
 
     min_confidence: float = 0.5
-    max_rounds: int = 5
+    max_passes: int = 5
     extra_seeds: DataFrame | None = None
     id_col: str = "doc_id"
     text_col: str = "text"
@@ -195,7 +195,7 @@ class PersonalData:
             seeds = seeds.union(self.extra_seeds.select("value", "kind").dropna())
         known = seeds = keep(seeds.groupBy("value").agg(F.min("kind").alias("like"), F.lit(1.0).alias("confidence")))
         n_discovered = 0
-        for _ in range(self.max_rounds):
+        for _ in range(self.max_passes):
             votes = graph.join(self._score_patterns(graph, known), "pattern").join(seeds, "value", "left_anti")
             best = votes.groupBy("value").agg(F.max(F.struct("confidence", "like")).alias("best"))
             discovered, n_before = keep(best.select("value", "best.like", "best.confidence")), n_discovered

@@ -9,8 +9,8 @@ with a lower id, or further left in its own. Equal windows have to meet in one s
    Identical passages are aggregated before the shuffle, so a million copies cost one.
 3. The passages of a leader go to one shard, whose suffix array brings equal windows side by side.
 
-A leader with too much text for one shard is split. The windows that survive its parts go round again, now
-as their own anchors. A stretch has a bounded number of windows, so every further round shrinks what is left.
+A leader with too much text for one shard is split. The windows that survive its parts go through again, now
+as their own anchors. A stretch has a bounded number of windows, so every further pass shrinks what is left.
 """
 
 from __future__ import annotations

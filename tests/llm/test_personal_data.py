@@ -16,7 +16,7 @@ def test_seeds_equal_the_plain_expressions_on_jumbled_text(spark):
     parts += [*"  .-_@+%7é\n\U0001f600", " word "]
     chance = random.Random(0)
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 12))) for _ in range(1500)]
-    found = PersonalData(max_rounds=0).find(documents(spark, enumerate(texts))).collect()
+    found = PersonalData(max_passes=0).find(documents(spark, enumerate(texts))).collect()
     spans = [(row.text, [span[:3] for span in row.spans if span.kind != "identifier"]) for row in found]
     assert_same_rows(spans, [(text, seed_spans(text)) for text in texts])
     seeds = {text[start:end] for text in texts for _, start, end in seed_spans(text)}
@@ -37,7 +37,7 @@ def test_patterns_learnt_from_seeds_discover_identifiers_that_teach_further_patt
         spans = ((row.text, span) for row in finder.find(rows).collect() for span in row.spans)
         return {(text[span.start : span.end], span.like) for text, span in spans if span.kind == "identifier"}
 
-    assert discovered(PersonalData(max_rounds=1)) == {(value, "email") for value in first_hand}
+    assert discovered(PersonalData(max_passes=1)) == {(value, "email") for value in first_hand}
     assert discovered(PersonalData()) == {(value, "email") for value in (*first_hand, "second_hand")}
     trusted = {row.pattern for row in PersonalData().trusted_patterns(rows).collect()}
     assert trusted == {"to <>", "write to <>", "handle: <>"}
