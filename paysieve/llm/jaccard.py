@@ -3,8 +3,9 @@
 1. A census counts the documents that hold each shingle. Rarest first is the leading order. Most documents
    start with so many shingles of their own that they can have no partner, and drop out.
 2. Equal sets collapse to one representative.
-3. The lowest id that has a shingle in its prefix leads that shingle. A set joins the *canopy* of each leader of
-   its prefix, so every similar pair meets in a canopy, and a set travels once per leader, not once per partner.
+3. Among sets of like size, the lowest id that has a shingle in its prefix leads that shingle. A set joins the
+   *canopy* of each leader of its prefix, so every similar pair meets in a canopy, and a set travels once per leader,
+   not once per partner.
 4. Within a tile of a canopy, a pair is verified only if its prefixes meet under all orders (Rong et al., 2013).
 
 A canopy too large for one tile is first dealt into tiles twice over, with its most ordinary set in all of them.
@@ -136,7 +137,10 @@ class JaccardJoin:
     def _canopy_members(self, sets: DataFrame, classes: DataFrame, keep: Stage) -> DataFrame:
         """One row per distinct set and canopy in which it may have a partner, with the canopy's ``n_parts``."""
         representatives = sets.join(classes.where("doc = representative"), list(KEY), "left_semi")
-        postings = representatives.select("doc", F.explode("prefix").alias("shingle"))
+        # A set enters the band of its own size and those of its smaller partners.
+        bands = (F.floor(F.log2(F.greatest(F.floor(F.col("size") * share), F.lit(1)))) for share in (self.threshold, 1))
+        banded = representatives.select("doc", "prefix", F.explode(F.sequence(*bands)).alias("band"))
+        postings = banded.select("doc", "band", F.explode("prefix")).selectExpr("doc", "col ^ band AS shingle")
         leaders = postings.groupBy("shingle").agg(F.min("doc").alias("canopy"), F.count("*").alias("n"))
         canopies = postings.join(leaders.where("n > 1"), "shingle").select("doc", "canopy").distinct()
         members = keep(canopies.join(representatives.select(*KEY, "size", "n_shared", "rarest"), "doc"))

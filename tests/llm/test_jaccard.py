@@ -38,12 +38,13 @@ def lowest_reachable(nodes, links):
 
 
 def tangled_corpus():
-    """A crowd at all distances from one text, a drifting chain, a shared passage, and exact copies."""
+    """A crowd at all distances from one text, a drifting chain, a shared passage, copies and a mosaic."""
     base, long_text = prose(1, 120), words(2, 400)
     texts = [edited(base, seed, seed % 5) for seed in range(90)]
     texts += [" ".join(long_text[start : start + 100]) for start in range(0, 300, 6)]
     texts += [f"{prose(seed, 40)} {prose(3, 60)}" for seed in range(10, 30)]
     texts += [prose(4, 20), prose(4, 23), prose(5, 20), prose(5, 24), prose(6, 20), prose(6, 25)]
+    texts += [prose(7, 34), prose(7, 37), " ".join(texts[90:])]
     random.Random(0).shuffle(texts)
     return list(enumerate(texts))
 
