@@ -25,7 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from paysieve.llm.arrays import bounded_slices, from_blobs, marked_runs, merge_spans, offsets_of, ranges, runs, to_blobs
+from paysieve.llm.arrays import (
+    bounded_slices,
+    changes,
+    from_blobs,
+    marked_runs,
+    merge_spans,
+    offsets_of,
+    ranges,
+    runs,
+    to_blobs,
+)
 from paysieve.llm.census import Prints, judge_by_census
 from paysieve.llm.documents import KEY, attach, count_blocks, deal, keyed_texts, private_name, text_of
 from paysieve.llm.hashing import gram_hashes, minimizers, mix
@@ -33,7 +43,7 @@ from paysieve.llm.suffix_array import suffix_array
 from paysieve.sources.scratch import Stage, stage, workspace
 
 _PLACE = (*KEY, "start")
-_PASSAGES = "doc long, variant long, start long, end long, leader long, digest binary, text binary"
+_PASSAGES = "doc long, variant long, start long, end long, leader long, has_twins boolean, digest binary, text binary"
 _VERDICTS = "doc long, variant long, start long, end long, is_repeat boolean, text binary"
 _BYTE_HASHES = mix(np.arange(256))
 _COMPARED_AT_ONCE = 1 << 14
@@ -74,7 +84,7 @@ class SuffixDedup:
             while not found or passages.count():
                 anchor_bytes = self.min_bytes if found else min(self.anchor_bytes, self.min_bytes)
                 firsts, copies = _collapse(keep(self._suspects(passages, anchor_bytes)), keep)
-                verdicts = keep(self._judge(firsts))
+                verdicts = keep(self._judge(firsts, keep))
                 found += [copies, verdicts.where("is_repeat").select(*_PLACE, "end")]
                 passages = verdicts.where("NOT is_repeat").select(*_PLACE, "text")
             spans = reduce(DataFrame.union, found).groupBy(*KEY)
@@ -106,30 +116,33 @@ class SuffixDedup:
                 first, lengths = runs(2 * leaders + repeated)
                 first, lengths, offsets = first[repeated[first]], lengths[repeated[first]], offsets_of(prints.detail)
                 starts, ends = offsets[first].tolist(), (offsets[first + lengths] + width - 1).tolist()
+                has_twins = not changes(np.sort(prints.keys[repeated])).all()
                 for start, end, leader in zip(starts, ends, leaders[first].tolist()):
-                    text, base = row["text"][start:end], row["start"]
-                    yield row["doc"], row["variant"], base + start, base + end, leader, xxh3_128_digest(text), text
+                    text, span = row["text"][start:end], (row["start"] + start, row["start"] + end)
+                    yield row["doc"], row["variant"], *span, leader, has_twins, xxh3_128_digest(text), text
 
         # Where every window is an anchor, a byte yields as many fingerprints as a word does elsewhere.
         weight = max(6 // (width - anchor_bytes + 1), 1)
         return judge_by_census(passages, anchors, split, _PASSAGES, self.block_bytes, weight)
 
-    def _judge(self, passages: DataFrame) -> DataFrame:
+    def _judge(self, passages: DataFrame, keep: Stage) -> DataFrame:
         """Runs of repeated windows, and runs of windows that are still open because their leader was split."""
-        width, length = self.min_bytes, F.col("end") - F.col("start")
-        n_shards = count_blocks(passages.sparkSession, passages.agg(F.sum(length)).first()[0], self.shard_bytes)
-        parts = passages.groupBy("leader").agg(F.ceil(F.sum(length) / (self.shard_bytes // 2)).alias("n_parts"))
-        sized = passages.join(parts.where("n_parts > 1"), "leader", "left")
+        width, n_bytes = self.min_bytes, F.sum(F.col("end") - F.col("start")).alias("n_bytes")
+        # A leader's only passage can hold a repeat only if its document has some anchor twice.
+        may_repeat = ((F.count("*") > 1) | F.bool_or("has_twins")).alias("may_repeat")
+        leaders = keep(passages.groupBy("leader").agg(n_bytes, may_repeat).where("may_repeat"))
+        n_shards = count_blocks(passages.sparkSession, leaders.agg(F.sum("n_bytes")).first()[0], self.shard_bytes)
+        n_parts = F.ceil(F.col("n_bytes") / (self.shard_bytes // 2))
         # The parts of one leader go to consecutive shards.
-        shard = (deal(n_shards, "leader") + deal(F.coalesce("n_parts", F.lit(1)), *_PLACE)) % n_shards
-        shards = sized.select(*_PLACE, "text", F.col("n_parts").isNotNull().alias("is_split"), shard.alias("shard"))
+        shard = ((deal(n_shards, "leader") + deal(n_parts, *_PLACE)) % n_shards).alias("shard")
+        shards = passages.join(leaders, "leader").select(*_PLACE, "text", (n_parts > 1).alias("is_split"), shard)
         return shards.groupBy("shard").applyInArrow(lambda rows: _judge_shard(rows, width), _VERDICTS)
 
 
 def _collapse(passages: DataFrame, keep: Stage) -> tuple[DataFrame, DataFrame]:
     """The first of each set of identical passages, and the spans of all the others."""
-    place = F.struct(*_PLACE)
-    firsts = keep(passages.groupBy("digest").agg(F.min(F.struct(*_PLACE, "end", "leader", "text")).alias("first")))
+    place, passage = F.struct(*_PLACE), F.struct(*_PLACE, "end", "leader", "has_twins", "text")
+    firsts = keep(passages.groupBy("digest").agg(F.min(passage).alias("first")))
     earliest = firsts.select("digest", F.struct(*(F.col("first")[name].alias(name) for name in _PLACE)).alias("first"))
     copies = passages.join(earliest, "digest").where(place > F.col("first"))
     return firsts.select("first.*"), copies.select(*_PLACE, "end")
