@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.llm.documents import join_back
 from paysieve.sources.scratch import Stage
 
 
-def _with_lowest(edges: DataFrame, end: str) -> DataFrame:
+def _with_lowest(edges: DataFrame, end: str, keep: Stage) -> DataFrame:
     """Add ``lowest``, the least of that end of the edge and all its neighbours. Hubs are aggregated, not gathered."""
     lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
-    return edges.join(lowest, end, "left").withColumn("lowest", F.coalesce("lowest", end))
+    return join_back(edges, lowest, end, keep, "left").withColumn("lowest", F.coalesce("lowest", end))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    return _with_lowest(edges, "low").select("high", F.col("lowest").alias("low"))
+def _large_star(edges: DataFrame, keep: Stage) -> DataFrame:
+    return keep(_with_lowest(edges, "low", keep).select("high", F.col("lowest").alias("low")))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, keep: Stage) -> DataFrame:
     both = F.explode(F.array("high", "low")).alias("high")
-    return _with_lowest(edges, "high").select(both, F.col("lowest").alias("low")).where("high != low").distinct()
+    moved = _with_lowest(edges, "high", keep).select(both, F.col("lowest").alias("low"))
+    return keep(moved.where("high != low").distinct())
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -30,15 +32,15 @@ def _are_stars(edges: DataFrame) -> bool:
     return not nodes.where("is_high = 1 AND degree > 1").count()
 
 
-def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
+def connected_components(links: DataFrame, keep: Stage) -> DataFrame:
     """``node`` and ``root``, the lowest node it can reach, for each node that is not its own root.
 
     ``links`` has two columns of node ids. The number of passes grows with the logarithm of a component's size.
     """
     ends = links.toDF("one", "other").where("one != other")
-    edges = stage(ends.select(F.greatest("one", "other"), F.least("one", "other")).toDF("high", "low").distinct())
+    edges = keep(ends.select(F.greatest("one", "other"), F.least("one", "other")).toDF("high", "low").distinct())
     while not _are_stars(edges):
-        edges = stage(_small_star(stage(_large_star(edges))))
+        edges = _small_star(_large_star(edges, keep), keep)
     return edges.toDF("node", "root")
 
 

@@ -30,7 +30,7 @@ from xxhash import xxh3_128_digest
 from paysieve.llm.arrays import arrow_schema, changes, table_of
 from paysieve.llm.census import Prints, judge_by_census
 from paysieve.llm.components import connected_components, with_root
-from paysieve.llm.documents import KEY, NO_ID, attach, deal, each_of, keyed_texts
+from paysieve.llm.documents import KEY, NO_ID, attach, deal, each_of, join_back, keyed_texts
 from paysieve.llm.hashing import gram_hashes, word_hashes
 from paysieve.llm.jaccard_tiles import Tile, prefix_length
 from paysieve.sources.scratch import Stage, stage, workspace
@@ -67,13 +67,13 @@ class JaccardJoin:
         """Add ``n_shingles`` and ``component_id``: the lowest id reachable by links, or null without an id."""
         with workspace(documents.sparkSession) as keep:
             sets = keep(self._shingle_sets(documents))
-            classes = keep(_classes(sets))
+            classes = keep(_classes(sets, keep))
             members = keep(self._canopy_members(sets, classes, keep))
             links = self._bridges(_local_tiles(members), sets).union(classes.select("doc", "representative"))
             components = connected_components(links, keep)
             crowded = members.where("n_parts > 1")
             if crowded.count():
-                links = self._bridges(self._outsider_tiles(keep(with_root(crowded, "doc", components))), sets)
+                links = self._bridges(self._outsider_tiles(keep(with_root(crowded, "doc", components)), keep), sets)
                 components = connected_components(links.union(components), keep)
             labelled = with_root(sets, "doc", components).select(
                 *KEY, F.col("size").alias("n_shingles"), F.nullif("root", F.lit(NO_ID)).alias("component_id")
@@ -96,7 +96,7 @@ class JaccardJoin:
 
         with workspace(documents.sparkSession) as keep:
             sets = keep(self._shingle_sets(documents))
-            classes = keep(_classes(sets))
+            classes = keep(_classes(sets, keep))
             members = keep(self._canopy_members(sets, classes, keep)).withColumn("n_rows", F.col("n_parts"))
             tiles = _grid(members, members).where("row <= column").join(sets.select(*KEY, "size", "shared"), list(KEY))
             links = tiles.groupBy("canopy", "row", "column").applyInArrow(join_tile, schema)
@@ -142,7 +142,7 @@ class JaccardJoin:
         banded = representatives.select("doc", "prefix", F.explode(F.sequence(*bands)).alias("band"))
         postings = banded.select("doc", "band", F.explode("prefix")).selectExpr("doc", "col ^ band AS shingle")
         leaders = postings.groupBy("shingle").agg(F.min("doc").alias("canopy"), F.count("*").alias("n"))
-        canopies = postings.join(leaders.where("n > 1"), "shingle").select("doc", "canopy").distinct()
+        canopies = join_back(postings, leaders.where("n > 1"), "shingle", keep).select("doc", "canopy").distinct()
         members = keep(canopies.join(representatives.select(*KEY, "size", "n_shared", "rarest"), "doc"))
 
         # The original of many near copies is the set whose rarest shingle is the most common.
@@ -150,17 +150,17 @@ class JaccardJoin:
         totals = members.groupBy("canopy").agg(F.min("size").alias("min_size"), self._n_parts().alias("n_parts"), hub)
         top, bottom = self._fraction().as_integer_ratio()
         can_link = F.col("n_shared") * (top + bottom) >= (F.col("size") + F.col("min_size")) * top
-        return members.join(totals, "canopy").where(can_link).drop("size", "min_size", "rarest")
+        return join_back(members, totals, "canopy", keep).where(can_link).drop("size", "min_size", "rarest")
 
     def _n_parts(self) -> Column:
         return F.ceil(F.sum(F.greatest("n_shared", F.lit(_MIN_WEIGHT))) / self.tile_shingles).cast("int")
 
-    def _outsider_tiles(self, crowded: DataFrame) -> DataFrame:
+    def _outsider_tiles(self, crowded: DataFrame, keep: Stage) -> DataFrame:
         """Tiles in which each set outside its canopy's largest component meets every set of the canopy."""
         sizes = crowded.groupBy("canopy", "root").count()
         largest = sizes.groupBy("canopy").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
-        outsiders = crowded.join(largest, ["canopy", "root"], "left_anti")
-        rows = outsiders.groupBy("canopy").agg(self._n_parts().alias("n_rows"))
+        outsiders = keep(join_back(crowded, largest, ["canopy", "root"], keep, "left_anti"))
+        rows = keep(outsiders.groupBy("canopy").agg(self._n_parts().alias("n_rows")))
         return _grid(outsiders.join(rows, "canopy"), crowded.join(rows, "canopy"))
 
     def _bridges(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
@@ -174,11 +174,11 @@ class JaccardJoin:
         return loaded.groupBy("canopy", "row", "column").applyInArrow(connect_tile, schema)
 
 
-def _classes(sets: DataFrame) -> DataFrame:
+def _classes(sets: DataFrame, keep: Stage) -> DataFrame:
     """For each document that may have a partner, the lowest id with the same set."""
     candidates = sets.where("digest IS NOT NULL").select(*KEY, "digest")
     lowest = candidates.groupBy("digest").agg(F.min("doc").alias("representative"))
-    return candidates.join(lowest, "digest").drop("digest")
+    return join_back(candidates, lowest, "digest", keep).drop("digest")
 
 
 def _local_tiles(members: DataFrame) -> DataFrame:
