@@ -24,9 +24,9 @@ from paysieve.functions.sql import array_of, literal, quoted
 from paysieve.functions.vectors import nominal
 from paysieve.operators.categories import vocabularies
 from paysieve.operators.columns import numeric_columns, require_columns, text_columns, with_pinned
+from paysieve.operators.medians import medians
 from paysieve.operators.packing import NUMBERS, TEXTS, Packed, pack
 from paysieve.operators.partitioning import look_up
-from paysieve.operators.profiling import medians
 from paysieve.session import side_by_side
 from paysieve.sources.scratch import materialize
 from paysieve.sources.tables import small_table

@@ -27,25 +27,36 @@ def _unpivot(rows: DataFrame, array: str, keep: Sequence[str] = ()) -> DataFrame
 
 @dataclass(frozen=True)
 class Packed:
-    """``rows`` has the columns ``keep``, the ``numeric`` ones in ``NUMBERS`` and the ``text`` ones in ``TEXTS``."""
+    """``rows`` has the columns ``keep``, the ``numeric`` ones in ``NUMBERS`` and the ``text`` ones in ``TEXTS``.
+
+    Spark does not prune the columns behind an array. So until the rows are checkpointed, they are also kept ``wide``.
+    """
 
     rows: DataFrame
     numeric: Sequence[str]
     text: Sequence[str]
     keep: Sequence[str]
+    wide: DataFrame | None = None
 
     def where(self, condition: Column) -> Packed:
         """The rows that meet a condition on the ``keep`` columns."""
-        return replace(self, rows=self.rows.where(condition))
+        wide = None if self.wide is None else self.wide.where(condition)
+        return replace(self, rows=self.rows.where(condition), wide=wide)
 
     def materialized(self) -> Packed:
         """The same rows, checkpointed for several passes."""
-        return replace(self, rows=materialize(self.rows))
+        return replace(self, rows=materialize(self.rows), wide=None)
 
     def number_cells(self) -> DataFrame:
         """``keep``, and for each numeric column its ``position`` from 0 and its ``value`` as a double."""
         return _unpivot(self.rows, NUMBERS, self.keep)
 
+    def cells_of(self, numeric: Sequence[str]) -> DataFrame:
+        """For some numeric columns, the ``position`` among them and the ``value``. A table's others are not read."""
+        if self.wide is not None:
+            return pack(self.wide, numeric).number_cells()
+        return derived_cells(self.rows, (f"{NUMBERS}[{self.numeric.index(name)}]" for name in numeric), "double")
+
     def text_cells(self) -> DataFrame:
         """``keep``, and for each text column its ``position`` from 0 and its ``value``."""
         return _unpivot(self.rows, TEXTS, self.keep)
@@ -56,7 +67,7 @@ def pack(table: DataFrame, numeric: Sequence[str] = (), text: Sequence[str] = ()
     numbers = array_of((f"double({quoted(name)})" for name in numeric), "double")
     texts = array_of((f"string({quoted(name)})" for name in text), "string")
     rows = table.selectExpr(*map(quoted, keep), f"{numbers} AS {NUMBERS}", f"{texts} AS {TEXTS}")
-    return Packed(rows, numeric, text, keep)
+    return Packed(rows, numeric, text, keep, table)
 
 
 def derived_cells(table: DataFrame, values: Iterable[str], value_type: str) -> DataFrame:

@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate, batched, chain, starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.fields import KEY, LABEL
 from paysieve.functions.numbers import without_nan
 from paysieve.functions.sql import is_one_of, quoted
-from paysieve.operators.columns import keep_columns, numeric_columns, text_columns
-from paysieve.operators.ordered import percentile, running_sums
-from paysieve.operators.packing import Packed, derived_cells, pack
+from paysieve.operators.columns import keep_columns, normalize_names, numeric_columns, text_columns
+from paysieve.operators.identity import attach_identity, joined_names
+from paysieve.operators.ordered import running_sums
+from paysieve.operators.packing import derived_cells, pack
+from paysieve.operators.partitioning import spread_small
 from paysieve.sources.tables import small_table
 
 # A column with a larger share of nulls among the training rows is not used.
 MAX_NULL_SHARE = 0.9
 
 _FLOATING = ("double", "float")
+# The states of a cell. Eight columns have 6,561 patterns of them, which bounds what a task sends per code.
+_NULL, _VALUE, _NAN = range(3)
+_COLUMNS_PER_CODE = 8
 
 
 def _per_column(figures: DataFrame, columns: Sequence[str], zeros: Sequence[str] = ()) -> DataFrame:
@@ -27,21 +33,53 @@ def _per_column(figures: DataFrame, columns: Sequence[str], zeros: Sequence[str]
     return names.join(figures, "position", "left").drop("position").fillna(0, subset=list(zeros))
 
 
-def null_counts(table: DataFrame) -> DataFrame:
-    """Per column: ``n_rows``, ``n_null``, ``n_nan`` and ``null_share``. NaN is not null."""
-    states = (
-        f"IF({quoted(name)} IS NULL, NULL, {f'isnan({quoted(name)})' if kind in _FLOATING else 'false'})"
-        for name, kind in table.dtypes
-    )
-    counts = derived_cells(table, states, "boolean").groupBy("position").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.isnull("value")).alias("n_null"),
-        F.count_if("value").alias("n_nan"),
+def _gap_codes(table: DataFrame) -> dict[tuple[str, ...], str]:
+    """For each group of neighbouring columns, SQL for one int that holds their states, in two bits each."""
+    floating = {name for name, kind in table.dtypes if kind in _FLOATING}
+
+    def state(place: int, name: str) -> str:
+        null, value, nan = (code << 2 * place for code in (_NULL, _VALUE, _NAN))
+        present = f"IF(isnan({quoted(name)}), {nan}, {value})" if name in floating else value
+        return f"IF({quoted(name)} IS NULL, {null}, {present})"
+
+    return {group: " | ".join(starmap(state, enumerate(group))) for group in batched(table.columns, _COLUMNS_PER_CODE)}
+
+
+def _count_gaps(rows: DataFrame, codes: Mapping[tuple[str, ...], str]) -> DataFrame:
+    """Count equal codes first, so that only the distinct ones are taken apart into columns."""
+    starts, group = F.lit(list(accumulate(map(len, codes), initial=0))), F.col("position")
+    members = F.posexplode(F.sequence(starts[group], starts[group + 1] - 1)).alias("place", "position")
+    patterns = derived_cells(rows, codes.values(), "int").groupBy("position", "value").count()
+
+    def rows_in(state: int) -> Column:
+        return F.expr(f"sum(IF((shiftright(value, 2 * place) & 3) = {state}, count, 0))")
+
+    counts = patterns.select("value", "count", members).groupBy("position").agg(
+        F.sum("count").alias("n_rows"), rows_in(_NULL).alias("n_null"), rows_in(_NAN).alias("n_nan")
     )
-    named = _per_column(counts, table.columns, ["n_rows", "n_null", "n_nan"])
+    named = _per_column(counts, list(chain.from_iterable(codes)), ["n_rows", "n_null", "n_nan"])
     return named.withColumn("null_share", F.try_divide("n_null", "n_rows"))
 
 
+def null_counts(table: DataFrame) -> DataFrame:
+    """Per column: ``n_rows``, ``n_null``, ``n_nan`` and ``null_share``. NaN is not null."""
+    return _count_gaps(table, _gap_codes(table))
+
+
+def joined_null_counts(transactions: DataFrame, identity: DataFrame) -> DataFrame:
+    """The ``null_counts`` of what ``attach_identity`` gives. The join carries only keys and codes, never values."""
+    joined_names(transactions, identity)
+    transactions, identity = spread_small(normalize_names(transactions), by=KEY), normalize_names(identity)
+    own, attached = _gap_codes(transactions), _gap_codes(identity.drop(KEY))
+    names = {group: f"code_{i}" for i, group in enumerate(own | attached)}
+
+    def coded(table: DataFrame, codes: Mapping[tuple[str, ...], str]) -> DataFrame:
+        return table.selectExpr(KEY, *(f"{code} AS {names[group]}" for group, code in codes.items()))
+
+    pairs = attach_identity(coded(transactions, own), coded(identity, attached))
+    return _count_gaps(pairs, {group: f"zeroifnull({name})" for group, name in names.items()})
+
+
 def column_roles(train: DataFrame, max_null_share: float = MAX_NULL_SHARE) -> DataFrame:
     """Per column its ``null_share`` and ``column_role``: key, label, dropped, numeric, categorical or ignored.
 
@@ -123,24 +161,6 @@ def cardinality(table: DataFrame) -> DataFrame:
     )
 
 
-def medians(table: Packed, max_null_share: float = MAX_NULL_SHARE) -> DataFrame:
-    """For the numeric columns that are not too sparse: ``n_rows``, ``n_values`` and the exact lower median.
-
-    The median is 0 for a column without values. Most columns have few distinct values, so counting
-    those is several times cheaper than a quantile sketch, and the result does not depend on partitioning.
-    """
-    counts = table.number_cells().groupBy("position", "value").count()
-    counts = counts.withColumn("n_values", F.when(without_nan("value").isNull(), 0).otherwise(F.col("count")))
-    figures = running_sums(counts, ["position"], ["value"], ["n_values"]).groupBy("position").agg(
-        F.sum("count").alias("n_rows"),
-        (F.sum(F.when(F.isnull("value"), F.col("count"))) / F.sum("count")).alias("null_share"),
-        F.sum("n_values").alias("n_values"),
-        percentile("value", "n_values", 50).alias("median_value"),
-    )
-    named = _per_column(figures, table.numeric, ["n_rows", "null_share", "n_values", "median_value"])
-    return named.where(F.col("null_share") <= max_null_share).drop("null_share")
-
-
 def distribution_shift(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per numeric column: each side's missing share and mean, and the exact Kolmogorov-Smirnov distance."""
     both = pack(train, columns).number_cells().withColumn("in_train", F.lit(True)).unionByName(

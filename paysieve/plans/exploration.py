@@ -66,7 +66,7 @@ def feature_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls and NaNs in every column of the joined train and test tables."""
-    return stack({side: profiling.null_counts(joined(spark, folder, side)) for side in SIDES})
+    return stack({side: profiling.joined_null_counts(*side_tables(spark, folder, side)) for side in SIDES})
 
 
 def null_filter(spark: SparkSession, folder: str, column: str = "dist1") -> DataFrame:

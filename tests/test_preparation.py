@@ -1,6 +1,7 @@
 """Names, joins, profiles and preprocessing on small tables with odd rows."""
 
 import math
+import random
 
 import pytest
 
@@ -9,6 +10,7 @@ from paysieve.models.store import load_preprocessing, save_preprocessing
 from paysieve.operators import categories, partitioning, profiling
 from paysieve.operators.columns import align, normalize_names
 from paysieve.operators.identity import attach_identity, check_keys
+from paysieve.operators.medians import medians
 from paysieve.operators.packing import pack
 from paysieve.operators.splits import held_out_by_id, held_out_by_time
 from paysieve.plans import preparation
@@ -52,6 +54,26 @@ def test_nan_is_not_null_and_neither_is_a_value(spark):
     assert_same_rows(profiling.cardinality(table), distinct)
 
 
+@pytest.mark.parametrize(("n_payments", "record_keys"), [(30, [1, 2, 2, 2, 5, 99]), (30, []), (0, [1])])
+def test_gaps_are_counted_in_the_joined_rows(spark, n_payments, record_keys):
+    chance = random.Random(1)
+
+    def table(keys, names):
+        rows = [(key, *chance.choices([None, NAN, 0.0], k=len(names))) for key in keys]
+        return rows, small_table(spark, rows, ", ".join(["TransactionID bigint", *(f"`{n}` double" for n in names)]))
+
+    own, attached = [f"V{i}" for i in range(18)], [f"id-{i}" for i in range(9)]
+    (payments, transactions), (records, identity) = table(range(n_payments), own), table(record_keys, attached)
+    unmatched = [(None,) * len(attached)]
+    rows = [(*p, *match) for p in payments for match in [r[1:] for r in records if r[0] == p[0]] or unmatched]
+    expected = []
+    for i, name in enumerate(["TransactionID", *own, *attached]):
+        cells = [row[i] for row in rows]
+        share = cells.count(None) / len(cells) if cells else None
+        expected.append((name.replace("-", "_"), len(cells), cells.count(None), cells.count(NAN), share))
+    assert_same_rows(profiling.joined_null_counts(transactions, identity), expected)
+
+
 def test_neighbouring_large_ids_stay_distinct_and_zeros_are_one_value(spark):
     table = small_table(spark, [(2**62, 0.0), (2**62 + 1, -0.0)], "id bigint, zero double")
     assert_same_rows(profiling.cardinality(table), [("id", "numeric", 2, 2, False), ("zero", "numeric", 2, 1, True)])
@@ -71,14 +93,14 @@ def test_an_empty_table_drops_nothing(spark):
     empty = small_table(spark, [], "x double, y string")
     assert_same_rows(profiling.column_roles(empty), [("x", None, "numeric"), ("y", None, "categorical")])
     assert_same_rows(profiling.describe(empty, ["x"]), [("x", 0, None, None, None, None)])
-    assert_same_rows(profiling.medians(pack(empty, ["x"])), [("x", 0, 0, 0.0)])
+    assert_same_rows(medians(pack(empty, ["x"])), [("x", 0, 0, 0.0)])
 
 
 def test_gaps_take_the_lower_training_median(spark, many_partitions):
     schema = "x double, whole bigint, never double"
     train = small_table(spark, [(x, 7, NAN) for x in (4.0, 1.0, None, 3.0, NAN, 2.0)], schema)
     test = small_table(spark, [(None, None, None), (NAN, 1, 9.0), (99.0, 2, NAN)], schema)
-    filled = preprocessing.fill_gaps(test, profiling.medians(preprocessing.pack_features(train)))
+    filled = preprocessing.fill_gaps(test, medians(preprocessing.pack_features(train)))
     assert_same_rows(filled, [(2.0, 7, 0.0), (2.0, 1, 9.0), (99.0, 2, 0.0)])
     assert filled.dtypes == test.dtypes
 
