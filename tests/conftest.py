@@ -1,4 +1,6 @@
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
@@ -61,3 +63,24 @@ def many_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def losing_workers(spark):
+    """Report the only worker lost at every fourth job, so that Spark must compute all its shuffle output again."""
+    context, is_over = spark.sparkContext._jsc.sc(), threading.Event()
+    scheduler, host = context.dagScheduler(), context.env().blockManager().shuffleServerId().host()
+
+    def lose_until_over():
+        n_losses, n_jobs = 0, scheduler.numTotalJobs()
+        while not is_over.wait(0.005):
+            if scheduler.numTotalJobs() >= n_jobs + 4:
+                scheduler.workerRemoved("worker", host, "lost for a test")
+                n_losses, n_jobs = n_losses + 1, scheduler.numTotalJobs()
+        return n_losses
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose_until_over)
+        yield
+        is_over.set()
+        assert losses.result() > 0

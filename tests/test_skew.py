@@ -97,6 +97,14 @@ def test_a_lookup_splits_hot_and_null_keys(spark, at_scale, how):
     assert how == "inner" or len(tasks_holding(result, "key IS NULL")) > 1
 
 
+def test_salted_joins_and_running_sums_survive_lost_workers(spark, at_scale, losing_workers):
+    transactions = spark.range(20).selectExpr("id AS TransactionID")
+    records = spark.range(600).selectExpr("IF(id < 580, 7, id - 580) AS TransactionID", "id", "1 AS n")
+    joined = attach_identity(transactions, records.repartition(3, "id"))
+    summed = running_sums(joined, [], ["id"], ["n"]).select("id", "n_so_far", "n_total")
+    assert_same_rows(summed, [(i, i + 1, 600) for i in range(600)])
+
+
 def test_ranking_shrinks_groups_before_the_shuffle(spark):
     rows = spark.range(100).selectExpr("id % 2 AS g", "id", "-id AS other")
     first = first_rows(rows, "g", ["id"], 2, "place")
