@@ -114,3 +114,10 @@ def test_components_of_a_shuffled_path_and_a_hub(spark):
     with workspace(spark) as keep:
         found = connected_components(small_table(spark, links, "a bigint, b bigint"), keep)
         assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])
+
+
+def test_components_survive_lost_workers(spark, losing_workers):
+    rows = tangled_corpus()
+    sets = {doc_id: shingles(text, 5) for doc_id, text in rows}
+    found = JaccardJoin().components(documents(spark, rows)).select("doc_id", "component_id")
+    assert_same_rows(found, lowest_reachable(sets, all_links(sets, 0.8)).items())

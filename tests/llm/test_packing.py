@@ -15,6 +15,7 @@ from paysieve.llm.queries import WORD_TOKENIZER
 from paysieve.llm.tokens import TOKEN, token_pieces
 from paysieve.llm.vocabularies import vocabulary_path
 from paysieve.sources.tables import small_table
+from tests.helpers import assert_same_rows
 from tests.llm.brute_force import count_valid_sequences
 from tests.llm.corpora import clashing_columns_survive, documents, prose, with_clashing_columns
 
@@ -81,3 +82,10 @@ def test_sequences_hold_every_token_that_the_tokenizer_gives(spark, name):
 
 def test_empty_table(spark):
     assert assemble(pack(token_pieces(documents(spark, []), vocabulary_path(WORD_TOKENIZER)))).collect() == []
+
+
+def test_every_piece_is_placed_once_despite_lost_workers(spark, losing_workers):
+    pieces = spark.range(600).selectExpr("id", "pmod(xxhash64(id), 30) + 20 AS length").repartition(5, "length")
+    placed = pack(pieces, 100, partition_pieces=100).collect()
+    assert_same_rows([(row.id, row.length) for row in placed], pieces)
+    assert count_valid_sequences(placed, 100) < 1.2 * sum(row.length for row in placed) / 100

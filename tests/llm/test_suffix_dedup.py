@@ -68,3 +68,9 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert SuffixDedup().remove(documents(spark, [])).collect() == []
+
+
+def test_removal_survives_lost_workers(spark, losing_workers):
+    rows = repetitive_corpus()
+    found = SuffixDedup().find(documents(spark, rows)).select("doc_id", "repeats.spans", "repeats.kept")
+    assert_same_rows(found, repeated_bytes(rows, 100))
