@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from paysieve.llm.arrays import ranges, runs
+from paysieve.llm.arrays import merge_spans, ranges, runs
 
 # A chain earns 1 for each matched word and pays this for each word it skips on either side.
 GAP_COST = 0.25
@@ -34,6 +35,11 @@ class Alignment(NamedTuple):
     source_end: int
     edits: int
 
+    def moved(self, here: int, there: int) -> Alignment:
+        """The same alignment with so many more words before it in the target and in the source."""
+        start, end, source_start, source_end, edits = self
+        return Alignment(start + here, end + here, source_start + there, source_end + there, edits)
+
 
 class GramIndex:
     """The places of each hash in a sequence."""
@@ -48,6 +54,37 @@ class GramIndex:
         return first, self.hashes.searchsorted(hashes, "right") - first
 
 
+def sure_seed_words(min_words: int, max_edit_share: float) -> int:
+    """The longest seed that every passage holds unchanged, and that every alignment begins and ends with."""
+    unchanged = min(size // (int(max_edit_share * size) + 1) for size in range(min_words, 2 * min_words))
+    return max(1, min(unchanged, _EDIT_COST))
+
+
+def _last_at_least(levels: np.ndarray, floors: np.ndarray) -> np.ndarray:
+    """For each floor, the last of the levels that reaches it, or -1. Rounding never excludes a level."""
+    return len(levels) - 1 - np.maximum.accumulate(levels[::-1]).searchsorted(floors - 1e-3)
+
+
+def possible_spans(
+    places: np.ndarray, width: int, min_words: int, max_edit_share: float, max_gap: int
+) -> list[tuple[int, int]]:
+    """The spans outside which no passage lies, if only the runs of ``width`` words at these places can be shared.
+
+    An edit spoils at most ``width`` runs, which bounds how many can be missing between a passage's first and last.
+    """
+    if not len(places) or places[-1] + width - places[0] < min_words:
+        return []
+    allowance = width * max_edit_share
+    credit = np.arange(len(places)) - (1 - allowance) * places
+    is_parted = places[1:] - places[:-1] > max(max_gap, _EDIT_COST * _PATIENCE) + width
+    credit[1:] -= is_parted.cumsum() * ((2 + allowance) * (places[-1] + width))
+    ends = places[_last_at_least(credit, credit - allowance * width)] + width
+    is_long = ends - places >= min_words
+    if not is_long.any():
+        return []
+    return list(zip(*(bounds.tolist() for bounds in merge_spans(places[is_long], ends[is_long]))))
+
+
 def join_seeds(target: GramIndex, source: GramIndex, seed_words: int) -> list[Anchor]:
     """The seeds that both have, merged along diagonals, in the target's order."""
     first, counts = source.find(target.hashes)
@@ -110,6 +147,34 @@ def chain(anchors: Sequence[Anchor], overlap: int) -> Iterator[list[Anchor]]:
             yield links[::-1]
 
 
+def stitch(chains: Sequence[list[Anchor]], overlap: int, max_gap: int) -> Iterator[list[Anchor]]:
+    """Join chains that follow each other within ``max_gap`` words, in the order of their best members.
+
+    Between dense edits a gap costs more than a short anchor earns, though most of its words may well match.
+    """
+    size, heads, following = max_gap + overlap + 1, defaultdict(dict), {}
+    for i, (head, *_) in enumerate(chains):
+        heads[head.target // size, head.source // size][i] = head
+    for i, (*_, tail) in enumerate(chains):
+        here, there = tail.target + tail.length - overlap, tail.source + tail.length - overlap
+        cells = [heads.get((here // size + down, there // size + across), {}) for down in (0, 1) for across in (0, 1)]
+        near = {
+            j: cell
+            for cell in cells
+            for j, head in cell.items()
+            if 0 <= head.target - here < size and 0 <= head.source - there < size
+        }
+        if near:
+            following[i] = best = min(near)
+            del near[best][best]
+    groups = [[i] for i in set(range(len(chains))).difference(following.values())]
+    for group in groups:
+        while group[-1] in following:
+            group.append(following[group[-1]])
+    for group in sorted(groups, key=min):
+        yield [anchor for i in group for anchor in chains[i]]
+
+
 def _wavefronts(left: list, right: list) -> Iterator[dict[int, int]]:
     """For 0, 1, 2... edits, how far into ``left`` each diagonal gets. Diagonal d is d words further in ``right``."""
     front = {0: 0}
@@ -143,22 +208,46 @@ def _extend(left: np.ndarray, right: np.ndarray) -> tuple[int, int, int]:
             return best
 
 
-def align(links: Sequence[Anchor], target: np.ndarray, source: np.ndarray, max_gap: int) -> Iterator[Alignment]:
-    """Align the gaps of a chain and extend its ends. A gap of more than ``max_gap`` words parts the chain."""
+def align(
+    links: Sequence[Anchor], target: np.ndarray, source: np.ndarray, max_gap: int, max_edit_share: float
+) -> Iterator[Alignment]:
+    """Align the gaps of a chain and extend its ends. A gap of more than ``max_gap`` words parts the chain.
+
+    A part with too many edits gives its longest pieces that have few enough, so a stray seed hides no passage.
+    """
     parts = []
     for start, source_start, length in links:
-        part = Alignment(start, start + length, source_start, source_start + length, 0)
+        step = Alignment(start, start + length, source_start, source_start + length, 0)
         if parts:
-            last = parts[-1]
+            last = parts[-1][-1]
             shared = max(last.end - start, last.source_end - source_start, 0)
             gaps = target[last.end : start + shared], source[last.source_end : source_start + shared]
             if max(map(len, gaps)) <= max_gap:
-                edits = parts.pop().edits + edit_distance(*(gap.tolist() for gap in gaps))
-                part = Alignment(last.start, part.end, last.source_start, part.source_end, edits)
-        parts.append(part)
+                parts[-1].append(step._replace(edits=last.edits + edit_distance(*(gap.tolist() for gap in gaps))))
+                continue
+        parts.append([step])
     reach = 2 * max_gap
-    for start, end, source_start, source_end, edits in parts:
+    for steps in parts:
+        start, end, source_start, source_end, edits = _spanning(steps[0], steps[-1])
         back = _extend(target[:start][::-1][:reach], source[:source_start][::-1][:reach])
         on = _extend(target[end:][:reach], source[source_end:][:reach])
         edits += back[2] + on[2]
-        yield Alignment(start - back[0], end + on[0], source_start - back[1], source_end + on[1], edits)
+        whole = Alignment(start - back[0], end + on[0], source_start - back[1], source_end + on[1], edits)
+        if edits <= max_edit_share * (whole.end - whole.start):
+            yield whole
+        else:
+            yield from _close_pieces(steps, max_edit_share)
+
+
+def _spanning(first: Alignment, last: Alignment) -> Alignment:
+    """The alignment from one step of a part to another. A step's edits are those since the part began."""
+    return Alignment(first.start, last.end, first.source_start, last.source_end, last.edits - first.edits)
+
+
+def _close_pieces(steps: Sequence[Alignment], max_edit_share: float) -> Iterator[Alignment]:
+    starts, ends, _, _, edits = np.array(steps).T
+    reached = -1
+    for first, last in enumerate(_last_at_least(max_edit_share * ends - edits, max_edit_share * starts - edits)):
+        if last > reached:
+            reached = last
+            yield _spanning(steps[first], steps[last])

@@ -1,15 +1,16 @@
 """Finding and removing passages that repeat, exactly or with small edits, from an earlier document.
 
-1. Seeds are the minimizers among runs of ``seed_words`` words. A census joins each seed with the first document that
-   holds it, so a passage in a million documents makes a million pairs, not their square.
+1. Every run of ``seed_words`` words is a seed. A census keeps the regions in which repeated seeds lie densely enough
+   for a passage or its source. A second one joins each seed there with the first document that holds it, so a
+   passage in a million documents makes a million pairs, not their square.
 2. The stretches of a document around its seeds from one source are joined with that source. Their shared seeds are
    chained with gap costs, and the chains are aligned.
 3. Pairing with first holders alone would miss a passage whose every seed occurs in still earlier documents. So each
    window of ``min_words`` words is owed to the latest first holder of its seeds. Windows that this source lacks are
    compared by hash across the corpus, where the window's true first holder has left it too.
 
-Every exact repeat of ``min_words`` words is therefore found. A fuzzy one is found where it shares three seeds with
-their first holder. Words lie between ASCII white space, with A to Z lower-cased, and are compared by 64-bit hash.
+Every exact repeat of ``min_words`` words is therefore found. A fuzzy one is found where it shares a seed with
+its first holder. Words lie between ASCII white space, with A to Z lower-cased, and are compared by 64-bit hash.
 """
 
 from __future__ import annotations
@@ -25,22 +26,35 @@ from pyspark.sql import functions as F
 
 from paysieve.llm.arrays import arrow_schema, bounded_slices, merge_spans, rows_of, table_of
 from paysieve.llm.census import Prints, judge_by_census
-from paysieve.llm.chaining import GramIndex, align, chain, join_seeds
+from paysieve.llm.chaining import (
+    Alignment,
+    GramIndex,
+    align,
+    chain,
+    join_seeds,
+    possible_spans,
+    stitch,
+    sure_seed_words,
+)
 from paysieve.llm.documents import KEY, NO_ID, attach, keyed_texts, private_name, text_of
-from paysieve.llm.hashing import gram_hashes, minimizers, sliding_minimum, word_hashes
+from paysieve.llm.hashing import gram_hashes, sliding_minimum, word_hashes
 from paysieve.sources.scratch import Stage, stage, workspace
 
+# The text of a region is the hashes of its words.
+_REGIONS = "doc long, variant long, offset long, text binary"
 _STRETCHES = "doc long, variant long, source long, offset long, words binary, is_owed binary"
 _PASSAGE = ("source", "start", "end", "source_start", "source_end", "edits")
 _FINDINGS = ", ".join(f"{name} long" for name in (*KEY, *_PASSAGE, "window"))
-_MIN_SEEDS, _FINDINGS_PER_BATCH = 3, 50_000
+_FINDINGS_PER_BATCH = 50_000
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 
-class _Source(NamedTuple):
-    words: np.ndarray
-    seeds: GramIndex
-    windows: GramIndex
+def _held(hashes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The places of the hashes that are among the others."""
+    if not len(others):
+        return np.empty(0, np.int64)
+    others = np.sort(others)
+    return (others.take(others.searchsorted(hashes), mode="clip") == hashes).nonzero()[0]
 
 
 class _Matcher(NamedTuple):
@@ -51,36 +65,46 @@ class _Matcher(NamedTuple):
     seed_words: int
     max_gap_words: int
 
-    def seeds(self, row: dict) -> Prints:
-        """The seeds of a document, each claimed with its id."""
+    @property
+    def min_source_words(self) -> int:
+        return int((1 - self.max_edit_share) * self.min_words)
+
+    def text_seeds(self, row: dict) -> Prints:
+        """The seeds of a document."""
         words = word_hashes(row["text"])
+        return Prints(gram_hashes(words, self.seed_words), detail=words)
+
+    def regions(self, row: dict, prints: Prints, counts: np.ndarray, _: np.ndarray) -> Iterator[tuple]:
+        """The parts of a document that can hold a passage or the source of one."""
+        for start, end in self._possible((counts > 1).nonzero()[0], self.min_source_words):
+            yield row["doc"], row["variant"], start, prints.detail[start:end].tobytes()
+
+    def seeds(self, row: dict) -> Prints:
+        """The seeds of a region, each claimed with its document's id."""
+        words = np.frombuffer(row["text"], np.uint64)
         grams = gram_hashes(words, self.seed_words)
-        places, n_windows = minimizers(grams, self.seed_words)
-        return Prints(grams[places], np.full(len(places), row["doc"]), (words, places, n_windows))
+        return Prints(grams, np.full(len(grams), row["doc"]), words)
 
     def stretches(self, row: dict, prints: Prints, _: np.ndarray, holders: np.ndarray) -> Iterator[tuple]:
         """For each earlier holder, the words around its seeds, and the windows there that are owed to it."""
-        words, places, n_windows = prints.detail
-        is_earlier, width = holders < row["doc"], self.min_words
-        if len(words) < width or not is_earlier.any():
-            return
-        owed_to = -sliding_minimum(-holders.repeat(n_windows), width - 2 * self.seed_words + 2)
-        sources, n_seeds = np.unique(holders[is_earlier], return_counts=True)
-        for source in {*sources[n_seeds >= _MIN_SEEDS].tolist(), *owed_to[owed_to < row["doc"]].tolist()}:
-            seeds = places[holders == source]
-            for start, end in zip(*merge_spans((seeds - width).clip(0), (seeds + width).clip(max=len(words)))):
-                is_owed = owed_to[start : end - width + 1] == source
-                if is_owed.any() or np.count_nonzero((seeds >= start) & (seeds < end)) >= _MIN_SEEDS:
-                    yield row["doc"], row["variant"], source, start, words[start:end].tobytes(), is_owed.tobytes()
+        width = self.min_words
+        for first, last in self._possible((holders < row["doc"]).nonzero()[0], width):
+            words, held_by = prints.detail[first:last], holders[first : last - self.seed_words + 1]
+            owed_to = -sliding_minimum(-held_by, width - self.seed_words + 1)
+            for source in np.unique(held_by[held_by < row["doc"]]).tolist():
+                seeds = (held_by == source).nonzero()[0]
+                for start, end in zip(*merge_spans((seeds - width).clip(0), (seeds + width).clip(max=len(words)))):
+                    is_owed, offset = owed_to[start : end - width + 1] == source, row["offset"] + first + start
+                    yield row["doc"], row["variant"], source, offset, words[start:end].tobytes(), is_owed.tobytes()
 
     def compare(self, batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-        """The findings for stretches that were joined with their source's text, which is indexed once per run."""
+        """The findings for stretches that were joined with their source's text, which is hashed once per run."""
         current, source, findings = None, None, []
         for batch in batches:
             pairs = zip(rows_of(batch, *KEY, "source", "source_variant", "offset"), rows_of(batch, "words", "is_owed"))
             for row, ((doc, variant, source_id, source_variant, offset), (words, is_owed)) in enumerate(pairs):
                 if current != (source_id, source_variant):
-                    current, source = (source_id, source_variant), self._index(batch["text"][row].as_py())
+                    current, source = (source_id, source_variant), word_hashes(batch["text"][row].as_py())
                 words, is_owed = np.frombuffer(words, np.uint64), np.frombuffer(is_owed, bool)
                 for start, end, *rest in self._compare_stretch(words, is_owed, source):
                     findings.append((doc, variant, source_id, offset + start, offset + end, *rest))
@@ -89,31 +113,60 @@ class _Matcher(NamedTuple):
                     findings = []
         yield from table_of(findings, schema).to_batches()
 
-    def _index(self, text: bytes) -> _Source:
-        words = word_hashes(text)
-        return _Source(words, *(GramIndex(gram_hashes(words, width)) for width in (self.seed_words, self.min_words)))
-
-    def _compare_stretch(self, words: np.ndarray, is_owed: np.ndarray, source: _Source) -> Iterator[tuple]:
+    def _compare_stretch(self, words: np.ndarray, is_owed: np.ndarray, source: np.ndarray) -> Iterator[tuple]:
         """The aligned passages, and with its hash each owed window that the source lacks."""
-        width, is_covered = self.min_words, np.zeros(len(words), bool)
-        anchors = join_seeds(GramIndex(gram_hashes(words, self.seed_words)), source.seeds, self.seed_words)
-        for links in chain(anchors, self.seed_words - 1):
+        for found in self._passages(words, source, np.zeros(len(words), bool)):
+            yield *found, None
+        windows, is_lacking = gram_hashes(words, self.min_words), is_owed.copy()
+        is_lacking[_held(windows, gram_hashes(source, self.min_words))] = False
+        for start, window in zip(is_lacking.nonzero()[0].tolist(), windows[is_lacking].view(np.int64).tolist()):
+            yield start, start + self.min_words, None, None, None, window
+
+    def _possible(self, places: np.ndarray, min_words: int, width: int | None = None) -> list[tuple[int, int]]:
+        return possible_spans(places, width or self.seed_words, min_words, self.max_edit_share, self.max_gap_words)
+
+    def _shared(self, words: np.ndarray, other: np.ndarray, min_words: int) -> Iterator[tuple[int, int]]:
+        """The spans in which enough words, and enough seeds, also occur in the other text."""
+        if spans := self._possible(_held(words, other), min_words, width=1):
+            seeds = _held(gram_hashes(words, self.seed_words), gram_hashes(other, self.seed_words))
+            for start, end in spans:
+                first, last = seeds.searchsorted((start, end - self.seed_words + 1))
+                yield from self._possible(seeds[first:last], min_words)
+
+    def _passages(self, words: np.ndarray, source: np.ndarray, is_covered: np.ndarray) -> Iterator[Alignment]:
+        """Narrow both texts down to the spans that can match each other, and align those."""
+        for first, last in self._shared(words, source, self.min_words):
+            for there, source_end in self._shared(source, words[first:last], self.min_source_words):
+                if is_covered[first:last].all():
+                    break
+                for start, end in self._shared(words[first:last], source[there:source_end], self.min_words):
+                    here = slice(first + start, first + end)
+                    for found in self._align(words[here], source[there:source_end], is_covered[here]):
+                        yield found.moved(here.start, there)
+
+    def _align(self, words: np.ndarray, source: np.ndarray, is_covered: np.ndarray) -> Iterator[Alignment]:
+        """The passages that add to the covered words, which are marked on the way."""
+        width, overlap = self.min_words, self.seed_words - 1
+        if is_covered.all():
+            return
+        seeds = (GramIndex(gram_hashes(text, self.seed_words)) for text in (words, source))
+        for links in stitch(list(chain(join_seeds(*seeds, self.seed_words), overlap)), overlap, self.max_gap_words):
             if is_covered[links[0].target : links[-1].target + links[-1].length].all():
                 continue
-            for found in align(links, words, source.words, self.max_gap_words):
+            for found in align(links, words, source, self.max_gap_words, self.max_edit_share):
                 if found.end - found.start >= width and found.edits <= self.max_edit_share * (found.end - found.start):
                     is_covered[found.start : found.end] = True
-                    yield *found, None
+                    yield found
+        if is_covered.all():
+            return
 
-        starts = is_owed.nonzero()[0]
-        windows = gram_hashes(words, width)[starts]
-        first, counts = source.windows.find(windows)
-        for start, window in zip(starts[counts == 0].tolist(), windows[counts == 0].view(np.int64).tolist()):
-            yield start, start + width, None, None, None, window
         # In very repetitive text, chains can pass by a window that the source does have.
-        missed = (counts > 0) & ~sliding_minimum(is_covered, width)[starts]
-        for start, place in zip(starts[missed].tolist(), source.windows.places[first[missed]].tolist()):
-            yield start, start + width, place, place + width, 0, None
+        windows = GramIndex(gram_hashes(source, width))
+        first, counts = windows.find(gram_hashes(words, width))
+        missed = ((counts > 0) & ~sliding_minimum(is_covered, width)).nonzero()[0]
+        for start, place in zip(missed.tolist(), windows.places[first[missed]].tolist()):
+            is_covered[start : start + width] = True
+            yield Alignment(start, start + width, place, place + width, 0)
 
 
 @dataclass(frozen=True)
@@ -123,18 +176,21 @@ class PassageDedup:
     The source is a document with a lower id, so the first holder keeps its passage, and repeats within a document
     stay. A null text is empty. Rows that agree in id and text get one result. Rows with one id are not compared
     with each other, and a null id comes last.
+
+    A passage begins and ends with an unchanged seed. By default, seeds are so short that the allowed edits cannot
+    spoil them all: 4 words at a share of 0.2. A larger ``seed_words`` gives up that guarantee.
     """
 
     min_words: int = 50
     max_edit_share: float = 0.2
-    seed_words: int = 7
+    seed_words: int | None = None
     max_gap_words: int = 24
     block_bytes: int | None = None
     id_col: str = "doc_id"
     text_col: str = "text"
 
     def __post_init__(self):
-        if not 0 < 2 * self.seed_words <= self.min_words:
+        if not 0 < 2 * (1 if self.seed_words is None else self.seed_words) <= self.min_words:
             raise ValueError("a passage must be at least twice as long as a seed")
 
     def passages(self, documents: DataFrame) -> DataFrame:
@@ -170,8 +226,10 @@ class PassageDedup:
 
     def _matches(self, documents: DataFrame, keep: Stage) -> DataFrame:
         texts = keyed_texts(documents, self.id_col, self.text_col).withColumn("text", F.col("text").cast("binary"))
-        matcher = _Matcher(self.min_words, self.max_edit_share, self.seed_words, self.max_gap_words)
-        stretches = keep(judge_by_census(texts, matcher.seeds, matcher.stretches, _STRETCHES, self.block_bytes))
+        seed_words = self.seed_words or sure_seed_words(self.min_words, self.max_edit_share)
+        matcher = _Matcher(self.min_words, self.max_edit_share, seed_words, self.max_gap_words)
+        regions = keep(judge_by_census(texts, matcher.text_seeds, matcher.regions, _REGIONS, self.block_bytes))
+        stretches = keep(judge_by_census(regions, matcher.seeds, matcher.stretches, _STRETCHES, self.block_bytes))
         # A much-copied source is a hot key of this join. Nothing after it needs the key, so Spark can split it.
         pairs = stretches.join(texts.toDF("source", "source_variant", "text"), "source")
         schema = arrow_schema(_FINDINGS)

@@ -64,6 +64,35 @@ def test_fuzzy_passages_are_aligned_with_their_first_holder(spark):
         assert row.edits == table_distance(copy, texts[0][row.source_start : row.source_end])
 
 
+def changed_at(passage, places):
+    return [f"other{i}" if i in places else word for i, word in enumerate(passage)]
+
+
+def matches(spark, texts, **options):
+    return PassageDedup(**options).passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+
+
+def test_passages_are_found_up_to_the_full_share_of_edits(spark):
+    texts, expected = [], []
+    for seed, (size, step) in enumerate([(54, 5), (64, 6), (68, 8), (204, 5)] * 5):
+        passage, places = words(seed, size), range(step - 1, size - 4, step)
+        expected.append((len(texts) + 1, len(texts), 30, 30 + size, 0, size, len(places)))
+        texts += [passage, words(100 + seed, 30) + changed_at(passage, places) + words(200 + seed, 30)]
+    assert_same_rows(matches(spark, texts), expected)
+
+
+def test_edits_may_crowd_at_the_ends_of_a_passage(spark):
+    passage = words(1, 50)
+    texts = [passage, changed_at(passage, [4, 6, 9, 12, 14, 35, 37, 40, 43, 45])]
+    assert_same_rows(matches(spark, texts), [(1, 0, 0, 50, 0, 50, 10)])
+
+
+def test_a_loosely_chained_phrase_does_not_hide_a_passage(spark):
+    passage, phrase = words(1, 54), words(2, 6)
+    texts = [passage + words(3, 10) + phrase, changed_at(passage, range(4, 50, 5)) + words(3, 10)[::-1] + phrase]
+    assert_same_rows(matches(spark, texts), [(1, 0, 0, 54, 0, 54, 10)])
+
+
 def test_every_exact_repeat_is_found_even_if_its_seeds_all_occur_earlier(spark):
     passage, chance, lines = words(1, 70), random.Random(2), [words(seed, 9) for seed in range(100, 104)]
     texts = [passage[start : start + 25] + words(start + 2, 40) for start in range(0, 60, 5)]
