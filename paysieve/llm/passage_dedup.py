@@ -5,26 +5,29 @@
    passage in a million documents makes a million pairs, not their square.
 2. The stretches of a document around its seeds from one source are joined with that source. Their shared seeds are
    chained with gap costs, and the chains are aligned.
-3. Pairing with first holders alone would miss a passage whose every seed occurs in still earlier documents. So each
-   window of ``min_words`` words is owed to the latest first holder of its seeds. Windows that this source lacks are
-   compared by hash across the corpus, where the window's true first holder has left it too.
+3. First holders alone would miss a passage whose seeds occur in still earlier documents. So the regions that keep
+   uncovered words are paired again among themselves, which settles crowds of such copies without forming all pairs.
+4. Each region that is still left picks rare seeds, of which any further passage must hold one, and is compared with
+   all their earlier holders. This step grows with the square of a crowd whose members almost match each other.
 
-Every exact repeat of ``min_words`` words is therefore found. A fuzzy one is found where it shares a seed with
-its first holder. Words lie between ASCII white space, with A to Z lower-cased, and are compared by 64-bit hash.
+Every exact repeat of ``min_words`` words is therefore found, and every fuzzy one meets a source. Words lie between
+ASCII white space, with A to Z lower-cased, and are compared by 64-bit hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.llm.arrays import arrow_schema, bounded_slices, merge_spans, rows_of, table_of
+from paysieve.llm.arrays import arrow_schema, bounded_slices, merge_spans, table_of
 from paysieve.llm.census import Prints, judge_by_census
 from paysieve.llm.chaining import (
     Alignment,
@@ -36,16 +39,20 @@ from paysieve.llm.chaining import (
     stitch,
     sure_seed_words,
 )
-from paysieve.llm.documents import KEY, NO_ID, attach, keyed_texts, private_name, text_of
+from paysieve.llm.documents import KEY, NO_ID, attach, join_back, keyed_texts, private_name, text_of
 from paysieve.llm.hashing import gram_hashes, sliding_minimum, word_hashes
 from paysieve.sources.scratch import Stage, stage, workspace
 
 # The text of a region is the hashes of its words.
 _REGIONS = "doc long, variant long, offset long, text binary"
-_STRETCHES = "doc long, variant long, source long, offset long, words binary, is_owed binary"
+_REGION_KEY, _SOURCE_KEY = (*KEY, "offset"), ("source", "source_variant", "source_offset")
+_UNRESOLVED = f"{_REGIONS}, is_covered binary, counts binary"
+_TARGETS = f"{_UNRESOLVED}, holders binary"
+_STRETCHES = f"{_REGIONS}, is_covered binary, source long"
+_POSTINGS = "doc long, variant long, offset long, is_probe boolean, seed long"
 _PASSAGE = ("source", "start", "end", "source_start", "source_end", "edits")
-_FINDINGS = ", ".join(f"{name} long" for name in (*KEY, *_PASSAGE, "window"))
-_FINDINGS_PER_BATCH = 50_000
+_FINDINGS = ", ".join(f"{name} long" for name in (*KEY, *_PASSAGE))
+_ROWS_PER_BATCH = 256
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 
@@ -85,42 +92,77 @@ class _Matcher(NamedTuple):
         grams = gram_hashes(words, self.seed_words)
         return Prints(grams, np.full(len(grams), row["doc"]), words)
 
-    def stretches(self, row: dict, prints: Prints, _: np.ndarray, holders: np.ndarray) -> Iterator[tuple]:
-        """For each earlier holder, the words around its seeds, and the windows there that are owed to it."""
-        width = self.min_words
-        for first, last in self._possible((holders < row["doc"]).nonzero()[0], width):
-            words, held_by = prints.detail[first:last], holders[first : last - self.seed_words + 1]
-            owed_to = -sliding_minimum(-held_by, width - self.seed_words + 1)
-            for source in np.unique(held_by[held_by < row["doc"]]).tolist():
-                seeds = (held_by == source).nonzero()[0]
-                for start, end in zip(*merge_spans((seeds - width).clip(0), (seeds + width).clip(max=len(words)))):
-                    is_owed, offset = owed_to[start : end - width + 1] == source, row["offset"] + first + start
-                    yield row["doc"], row["variant"], source, offset, words[start:end].tobytes(), is_owed.tobytes()
-
-    def compare(self, batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-        """The findings for stretches that were joined with their source's text, which is hashed once per run."""
-        current, source, findings = None, None, []
-        for batch in batches:
-            pairs = zip(rows_of(batch, *KEY, "source", "source_variant", "offset"), rows_of(batch, "words", "is_owed"))
-            for row, ((doc, variant, source_id, source_variant, offset), (words, is_owed)) in enumerate(pairs):
-                if current != (source_id, source_variant):
-                    current, source = (source_id, source_variant), word_hashes(batch["text"][row].as_py())
-                words, is_owed = np.frombuffer(words, np.uint64), np.frombuffer(is_owed, bool)
-                for start, end, *rest in self._compare_stretch(words, is_owed, source):
-                    findings.append((doc, variant, source_id, offset + start, offset + end, *rest))
-                if len(findings) > _FINDINGS_PER_BATCH:
-                    yield from table_of(findings, schema).to_batches()
-                    findings = []
-        yield from table_of(findings, schema).to_batches()
-
-    def _compare_stretch(self, words: np.ndarray, is_owed: np.ndarray, source: np.ndarray) -> Iterator[tuple]:
-        """The aligned passages, and with its hash each owed window that the source lacks."""
-        for found in self._passages(words, source, np.zeros(len(words), bool)):
-            yield *found, None
-        windows, is_lacking = gram_hashes(words, self.min_words), is_owed.copy()
-        is_lacking[_held(windows, gram_hashes(source, self.min_words))] = False
-        for start, window in zip(is_lacking.nonzero()[0].tolist(), windows[is_lacking].view(np.int64).tolist()):
-            yield start, start + self.min_words, None, None, None, window
+    def targets(self, row: dict, prints: Prints, counts: np.ndarray, holders: np.ndarray) -> Iterator[tuple]:
+        """The parts of a region that can hold a passage. Seeds that no earlier document holds count as 0."""
+        counts = np.where(holders < row["doc"], counts, 0)
+        for start, end in self._possible(counts.nonzero()[0], self.min_words):
+            seeds = slice(start, end - self.seed_words + 1)
+            columns = prints.detail[start:end], np.zeros(end - start, bool), counts[seeds], holders[seeds]
+            yield row["doc"], row["variant"], row["offset"] + start, *(column.tobytes() for column in columns)
+
+    def first_stretches(self, row: dict) -> Iterator[tuple]:
+        """The stretches of a target for the first holders of its seeds."""
+        return self._stretches(row, np.frombuffer(row["holders"], np.int64))
+
+    def further_stretches(self, row: dict, _: Prints, __: np.ndarray, holders: np.ndarray) -> Iterator[tuple]:
+        """The stretches of a target for the first holders among the unresolved targets."""
+        return self._stretches(row, holders)
+
+    def compare(self, row: dict) -> Iterator[tuple]:
+        """The passages of a stretch that was joined with a region of its source."""
+        words, source = (np.frombuffer(row[name], np.uint64) for name in ("text", "source_text"))
+        for found in self._passages(words, source, np.frombuffer(row["is_covered"], bool).copy()):
+            yield row["doc"], row["variant"], row["source"], *found.moved(row["offset"], row["source_offset"])
+
+    def unresolved(self, row: dict) -> Iterator[tuple]:
+        """A target with the passages of its document marked, unless they cover it."""
+        is_covered = np.frombuffer(row["is_covered"], bool).copy()
+        for start, end in (np.array(row["bounds"] or [], np.int64) - row["offset"]).clip(0).reshape(-1, 2).tolist():
+            is_covered[start:end] = True
+        if not is_covered.all():
+            yield row["doc"], row["variant"], row["offset"], row["text"], is_covered.tobytes(), row["counts"]
+
+    def probes(self, row: dict) -> Iterator[tuple]:
+        """Take a target's seeds, rarest first, until the rest cannot make a passage over an uncovered word."""
+        grams = gram_hashes(np.frombuffer(row["text"], np.uint64), self.seed_words)
+        is_covered, counts = np.frombuffer(row["is_covered"], bool), np.frombuffer(row["counts"], np.uint32)
+        rest, probes = counts.nonzero()[0], [grams[:0]]
+        while len(in_doubt := self._in_doubt(rest, is_covered)):
+            after = in_doubt.searchsorted(rest)
+            distances = np.minimum(*(abs(in_doubt.take(side, mode="clip") - rest) for side in (after - 1, after)))
+            near = rest[distances <= max(distances.min(), self.max_gap_words + self.seed_words)]
+            probes.append(np.unique(grams[near[counts[near] <= 1.25 * counts[near].min()]]))
+            rest = np.delete(rest, _held(grams[rest], probes[-1]))
+        yield row["doc"], row["variant"], row["offset"], np.concatenate(probes).tobytes()
+
+    def probed_seeds(self, row: dict) -> Prints:
+        """Probes, or the seeds of a region. Claims are inverted, so a seed's leader is the last to ask for it."""
+        hashes = np.frombuffer(row["text"], np.uint64)
+        keys, claim = (hashes, ~row["doc"]) if row["is_probe"] else (gram_hashes(hashes, self.seed_words), NO_ID)
+        return Prints(keys, np.full(len(keys), claim))
+
+    def postings(self, row: dict, prints: Prints, _: np.ndarray, leaders: np.ndarray) -> Iterator[tuple]:
+        """Each probe, and each seed of a region that a later document asks for."""
+        seeds = prints.keys if row["is_probe"] else np.unique(prints.keys[~leaders > row["doc"]])
+        for seed in seeds.view(np.int64).tolist():
+            yield row["doc"], row["variant"], row["offset"], row["is_probe"], seed
+
+    def _stretches(self, row: dict, holders: np.ndarray) -> Iterator[tuple]:
+        """For each earlier holder, the words around its seeds."""
+        words, is_covered = np.frombuffer(row["text"], np.uint64), np.frombuffer(row["is_covered"], bool)
+        for source in np.unique(holders[holders < row["doc"]]).tolist():
+            seeds = (holders == source).nonzero()[0]
+            for start, end in zip(*merge_spans((seeds - self.min_words).clip(0), seeds + self.min_words)):
+                if not is_covered[start:end].all():
+                    stretch = words[start:end].tobytes(), is_covered[start:end].tobytes()
+                    yield row["doc"], row["variant"], row["offset"] + start, *stretch, source
+
+    def _in_doubt(self, seeds: np.ndarray, is_covered: np.ndarray) -> np.ndarray:
+        """The uncovered words that a passage made of these seeds could cover."""
+        is_in_doubt = np.zeros_like(is_covered)
+        for start, end in self._possible(seeds, self.min_words):
+            is_in_doubt[start:end] = ~is_covered[start:end]
+        return is_in_doubt.nonzero()[0]
 
     def _possible(self, places: np.ndarray, min_words: int, width: int | None = None) -> list[tuple[int, int]]:
         return possible_spans(places, width or self.seed_words, min_words, self.max_edit_share, self.max_gap_words)
@@ -154,8 +196,9 @@ class _Matcher(NamedTuple):
             if is_covered[links[0].target : links[-1].target + links[-1].length].all():
                 continue
             for found in align(links, words, source, self.max_gap_words, self.max_edit_share):
-                if found.end - found.start >= width and found.edits <= self.max_edit_share * (found.end - found.start):
-                    is_covered[found.start : found.end] = True
+                marks = is_covered[found.start : found.end]
+                if len(marks) >= width and found.edits <= self.max_edit_share * len(marks) and not marks.all():
+                    marks[:] = True
                     yield found
         if is_covered.all():
             return
@@ -208,8 +251,7 @@ class PassageDedup:
         Overlapping matches count as one passage. Other text is untouched, and a null text stays null.
         """
         found, cut = private_name("found"), private_name("cut")
-        bounds = F.flatten(F.collect_list(F.array("start", "end"))).alias("bounds")
-        summary = F.struct(bounds, F.sort_array(F.collect_set("source")).alias("sources")).alias(found)
+        summary = F.struct(_bounds(), F.sort_array(F.collect_set("source")).alias("sources")).alias(found)
         with workspace(documents.sparkSession) as keep:
             summaries = stage(self._matches(documents, keep).groupBy(*KEY).agg(summary))
         # Only texts that lose something go through Python.
@@ -228,18 +270,57 @@ class PassageDedup:
         texts = keyed_texts(documents, self.id_col, self.text_col).withColumn("text", F.col("text").cast("binary"))
         seed_words = self.seed_words or sure_seed_words(self.min_words, self.max_edit_share)
         matcher = _Matcher(self.min_words, self.max_edit_share, seed_words, self.max_gap_words)
-        regions = keep(judge_by_census(texts, matcher.text_seeds, matcher.regions, _REGIONS, self.block_bytes))
-        stretches = keep(judge_by_census(regions, matcher.seeds, matcher.stretches, _STRETCHES, self.block_bytes))
-        # A much-copied source is a hot key of this join. Nothing after it needs the key, so Spark can split it.
-        pairs = stretches.join(texts.toDF("source", "source_variant", "text"), "source")
-        schema = arrow_schema(_FINDINGS)
-        findings = keep(pairs.mapInArrow(lambda batches: matcher.compare(batches, schema), _FINDINGS).distinct())
-
-        lacking = findings.where("window IS NOT NULL").select(*KEY, "start", "end", "window")
-        holders = keep(lacking.groupBy("window").agg(F.min(F.struct("doc", "start", "end")).alias("first")))
-        exact = lacking.join(holders, "window").where("doc > first.doc")
-        exact = exact.select(*KEY, "first.doc", "start", "end", "first.start", "first.end", F.lit(0))
-        return findings.where("window IS NULL").drop("window").union(exact)
+        census = partial(judge_by_census, block_bytes=self.block_bytes)
+
+        def compare(stretches: DataFrame, sources: DataFrame, *on: str) -> DataFrame:
+            # A much-copied source is a hot key of this join. Nothing after it needs the key, so Spark can split it.
+            pairs = stretches.join(sources.select(*_REGION_KEY, "text").toDF(*_SOURCE_KEY, "source_text"), list(on))
+            return _flat_map(pairs, matcher.compare, _FINDINGS)
+
+        def unresolved(targets: DataFrame, findings: DataFrame) -> DataFrame:
+            marked = targets.drop("holders").join(findings.groupBy(*KEY).agg(_bounds()), list(KEY), "left")
+            return keep(_flat_map(marked, matcher.unresolved, _UNRESOLVED))
+
+        regions = keep(census(texts, matcher.text_seeds, matcher.regions, _REGIONS))
+        targets = keep(census(regions, matcher.seeds, matcher.targets, _TARGETS))
+        findings = keep(compare(_flat_map(targets, matcher.first_stretches, _STRETCHES), regions, "source"))
+        targets, n_before = unresolved(targets, findings), np.inf
+        # These passes only save work for the last one, so they go on while they halve what is left.
+        while 0 < 2 * (n_left := targets.count()) <= n_before:
+            stretches = census(targets.drop("counts"), matcher.seeds, matcher.further_stretches, _STRETCHES)
+            further = keep(compare(stretches, targets, "source"))
+            findings, targets, n_before = findings.union(further), unresolved(targets, further), n_left
+        if not n_left:
+            return findings.distinct()
+
+        probes = keep(_flat_map(targets, matcher.probes, _REGIONS))
+        both = probes.withColumn("is_probe", F.lit(True)).union(regions.withColumn("is_probe", F.lit(False)))
+        postings = keep(census(both, matcher.probed_seeds, matcher.postings, _POSTINGS))
+        # The seeds of a common line mostly have the same holders, whom a target then needs to meet only once.
+        crowds = postings.where("NOT is_probe").groupBy("seed").agg(F.bit_xor(F.xxhash64(*_REGION_KEY)).alias("crowd"))
+        postings = keep(join_back(postings, crowds, "seed", keep).drop("seed").distinct())
+        holders = postings.where("NOT is_probe").select(*_REGION_KEY, "crowd").toDF(*_SOURCE_KEY, "crowd")
+        pairs = postings.where("is_probe").join(holders, "crowd").where("source < doc")
+        pairs = keep(pairs.select(*_REGION_KEY, *_SOURCE_KEY).distinct())
+        last = compare(pairs.join(targets.drop("counts"), list(_REGION_KEY)), regions, *_SOURCE_KEY)
+        earliest = last.groupBy(*KEY, "start", "end").agg(F.min(F.struct(*_PASSAGE)).alias("first"))
+        return findings.union(earliest.select(*KEY, "first.*")).distinct()
+
+
+def _bounds() -> Column:
+    return F.flatten(F.collect_list(F.array("start", "end"))).alias("bounds")
+
+
+def _flat_map(rows: DataFrame, step: Callable[[dict], Iterator[tuple]], schema: str) -> DataFrame:
+    output = arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch.slice(at, _ROWS_PER_BATCH) for batch in batches for at in range(0, len(batch), _ROWS_PER_BATCH))
+        results = (result for part in parts for row in part.to_pylist() for result in step(row))
+        for some in batched(results, _ROWS_PER_BATCH):
+            yield from table_of(some, output).to_batches()
+
+    return rows.mapInArrow(run, schema)
 
 
 def _cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -112,6 +112,19 @@ def test_every_exact_repeat_is_found_even_if_its_seeds_all_occur_earlier(spark):
         assert table_distance(*pair) <= row.edits <= 0.2 * len(pair[0])
 
 
+def test_a_near_copy_meets_its_source_even_if_fragments_hold_its_seeds_earlier(spark):
+    passage = words(1, 70)
+    texts = [passage[:45], passage[25:], passage, changed_at(passage, [35])]
+    assert_same_rows(matches(spark, texts), [(3, 2, 0, 70, 0, 70, 1)])
+
+
+def test_a_source_may_be_neither_a_first_holder_nor_unresolved(spark):
+    passage, before, after = words(1, 70), words(2, 30), words(3, 30)
+    texts = [before + passage[:45], passage[25:] + after, before + passage + after, changed_at(passage, [35])]
+    expected = [(2, 0, 0, 75, 0, 75, 0), (2, 1, 55, 130, 0, 75, 0), (3, 2, 0, 70, 30, 100, 1)]
+    assert_same_rows(matches(spark, texts, block_bytes=300), expected)
+
+
 def test_odd_rows(spark):
     passage, long_text = prose(1, 50), prose(2, 100_000)
     expected = [
