@@ -14,7 +14,7 @@ from paysieve.llm.arrays import merge_spans, ranges, runs
 GAP_COST = 0.25
 # Beyond a chain's ends, an edit has to be paid for by this many words, and so many unpaid edits end the search.
 _EDIT_COST, _PATIENCE = 4, 4
-# A seed that a source repeats is paired with this many of its places, in step with the target's own repeats.
+# At first, a seed that a source repeats is paired with this many of its places, in step with the target's own repeats.
 _PLACES_PER_SEED = 4
 
 
@@ -98,6 +98,39 @@ def join_seeds(target: GramIndex, source: GramIndex, seed_words: int) -> list[An
     return sorted(map(Anchor, here[heads].tolist(), there[heads].tolist(), (n_seeds + seed_words - 1).tolist()))
 
 
+def _openings(target: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of equal seed numbers that follow unequal ones, by diagonal. Other pairs are never formed."""
+    base = len(target) + len(source) + 2
+    index = GramIndex(source * base + np.append(0, source[:-1] + 2))
+    low, high = index.hashes.searchsorted(target * base), index.hashes.searchsorted((target + 1) * base)
+    first, counts = index.find(target * base + np.append(1, target[:-1] + 2))
+    starts, lengths = np.append(low, first + counts), np.append(first - low, high - first - counts)
+    here, there = np.tile(np.arange(len(target)), 2).repeat(lengths), index.places[ranges(starts, lengths)]
+    order = np.lexsort((here, there - here))
+    return here[order], there[order]
+
+
+def join_all_seeds(target: np.ndarray, source: np.ndarray, seed_words: int) -> list[Anchor]:
+    """Every pair of equal seeds, merged along diagonals, in the target's order."""
+    target, source = np.split(np.unique(np.append(target, source), return_inverse=True)[1], [len(target)])
+    here, there = _openings(target, source)
+    ends = len(target) - _openings(target[::-1], source[::-1])[0][::-1] + seed_words - 1
+    return sorted(map(Anchor, here.tolist(), there.tolist(), (ends - here).tolist()))
+
+
+def anchor_batches(target: np.ndarray, source: np.ndarray, seed_words: int, reach: int) -> Iterator[list[Anchor]]:
+    """The anchors at a few places of each seed and then, if that left some out, at all of them.
+
+    The later batches are overlapping slices of the source, so that any ``reach`` words of it lie within one.
+    """
+    index = GramIndex(source)
+    yield join_seeds(GramIndex(target), index, seed_words)
+    if (index.find(target)[1] > _PLACES_PER_SEED).any():
+        for start in range(0, max(len(source) - reach, 1), reach):
+            anchors = join_all_seeds(target, source[start : start + 2 * reach], seed_words)
+            yield [Anchor(here, start + there, length) for here, there, length in anchors]
+
+
 class _PrefixMaxima:
     """A Fenwick tree that keeps the best (score, anchor) at or before each position."""
 

@@ -33,8 +33,8 @@ from paysieve.llm.chaining import (
     Alignment,
     GramIndex,
     align,
+    anchor_batches,
     chain,
-    join_seeds,
     possible_spans,
     stitch,
     sure_seed_words,
@@ -64,6 +64,15 @@ def _held(hashes: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (others.take(others.searchsorted(hashes), mode="clip") == hashes).nonzero()[0]
 
 
+def _outermost(passages: Iterator[Alignment]) -> Iterator[Alignment]:
+    """The passages that lie within no other."""
+    reached = 0
+    for passage in sorted(passages, key=lambda each: (each.start, -each.end)):
+        if passage.end > reached:
+            reached = passage.end
+            yield passage
+
+
 class _Matcher(NamedTuple):
     """The steps that run in tasks."""
 
@@ -183,7 +192,7 @@ class _Matcher(NamedTuple):
                     break
                 for start, end in self._shared(words[first:last], source[there:source_end], self.min_words):
                     here = slice(first + start, first + end)
-                    for found in self._align(words[here], source[there:source_end], is_covered[here]):
+                    for found in _outermost(self._align(words[here], source[there:source_end], is_covered[here])):
                         yield found.moved(here.start, there)
 
     def _align(self, words: np.ndarray, source: np.ndarray, is_covered: np.ndarray) -> Iterator[Alignment]:
@@ -191,17 +200,19 @@ class _Matcher(NamedTuple):
         width, overlap = self.min_words, self.seed_words - 1
         if is_covered.all():
             return
-        seeds = (GramIndex(gram_hashes(text, self.seed_words)) for text in (words, source))
-        for links in stitch(list(chain(join_seeds(*seeds, self.seed_words), overlap)), overlap, self.max_gap_words):
-            if is_covered[links[0].target : links[-1].target + links[-1].length].all():
-                continue
-            for found in align(links, words, source, self.max_gap_words, self.max_edit_share):
-                marks = is_covered[found.start : found.end]
-                if len(marks) >= width and found.edits <= self.max_edit_share * len(marks) and not marks.all():
-                    marks[:] = True
-                    yield found
-        if is_covered.all():
-            return
+        seeds = (gram_hashes(text, self.seed_words) for text in (words, source))
+        for anchors in anchor_batches(*seeds, self.seed_words, int((1 + self.max_edit_share) * len(words)) + 1):
+            for links in stitch(list(chain(anchors, overlap)), overlap, self.max_gap_words):
+                start, end = links[0].target, links[-1].target + links[-1].length
+                if is_covered[start:end].all():
+                    continue
+                for found in align(links, words, source, self.max_gap_words, self.max_edit_share):
+                    marks = is_covered[found.start : found.end]
+                    if len(marks) >= width and found.edits <= self.max_edit_share * len(marks) and not marks.all():
+                        marks[:] = True
+                        yield found
+            if is_covered.all():
+                return
 
         # In very repetitive text, chains can pass by a window that the source does have.
         windows = GramIndex(gram_hashes(source, width))

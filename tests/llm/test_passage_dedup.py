@@ -3,10 +3,11 @@
 import random
 from functools import cache
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from paysieve.llm.chaining import GAP_COST, Anchor, chain, edit_distance
+from paysieve.llm.chaining import GAP_COST, Anchor, chain, edit_distance, join_all_seeds
 from paysieve.llm.passage_dedup import PassageDedup
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import clashing_columns_survive, documents, edited, prose, with_clashing_columns, words
@@ -44,6 +45,15 @@ def test_the_first_chain_is_the_best_one(anchors):
     assert min(skipped, default=0) >= 0 and sorted(sum(others, first)) == sorted(anchors)
 
 
+@settings(deadline=None, database=None)
+@given(*[st.lists(st.integers(0, 2), min_size=1, max_size=20)] * 2)
+def test_anchors_hold_every_pair_of_equal_seeds_once(left, right):
+    equal = [(i, j) for i, seed in enumerate(left) for j, other in enumerate(right) if seed == other]
+    anchors = join_all_seeds(np.array(left), np.array(right), seed_words=1)
+    assert sorted((i + step, j + step) for i, j, length in anchors for step in range(length)) == equal
+    assert not any((i - 1, j - 1) in equal for i, j, _ in anchors)
+
+
 def test_fuzzy_passages_are_aligned_with_their_first_holder(spark):
     passage = words(1, 120)
     every_twelfth = [f"other{i}" if i % 12 == 6 else word for i, word in enumerate(passage)]
@@ -125,6 +135,13 @@ def test_a_source_may_be_neither_a_first_holder_nor_unresolved(spark):
     assert_same_rows(matches(spark, texts, block_bytes=300), expected)
 
 
+def test_a_near_copy_is_found_in_a_source_that_has_repeated_all_its_seeds(spark):
+    passage = words(1, 70)
+    scrambled = [word for start in range(60, -1, -3) for word in passage[start : start + 10]] * 4
+    texts = [scrambled + passage, changed_at(passage, [35])]
+    assert_same_rows(matches(spark, texts), [(1, 0, 0, 70, len(scrambled), len(scrambled) + 70, 1)])
+
+
 def test_odd_rows(spark):
     passage, long_text = prose(1, 50), prose(2, 100_000)
     expected = [
