@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from paysieve.llm.chaining import GAP_COST, Anchor, chain, edit_distance, join_all_seeds
 from paysieve.llm.passage_dedup import PassageDedup
+from paysieve.sources.scratch import workspace
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import clashing_columns_survive, documents, edited, prose, with_clashing_columns, words
 
@@ -142,6 +143,24 @@ def test_a_near_copy_is_found_in_a_source_that_has_repeated_all_its_seeds(spark)
     assert_same_rows(matches(spark, texts), [(1, 0, 0, 70, len(scrambled), len(scrambled) + 70, 1)])
 
 
+def test_holders_of_a_common_line_and_copies_of_a_source_are_not_paired(spark):
+    line, passage = words(1, 14), words(2, 45)
+    texts = [words(seed, 40) + line + words(seed + 100, 40) for seed in range(10, 30)] * 2 + [passage] * 20
+    texts += [line + words(3, 5) + line + words(4, 5) + line, passage + words(5, 5) + passage[:10]]
+    n_pairs = []
+    with workspace(spark) as keep:
+
+        def keep_and_count(rows):
+            rows = keep(rows)
+            if "source_variant" in rows.columns:
+                n_pairs.append(rows.count())
+            return rows
+
+        found = PassageDedup()._matches(documents(spark, enumerate(map(" ".join, texts))), keep_and_count)
+        assert_same_rows(found.select("doc", "source", "start", "end"), [(20 + i, i, 0, 94) for i in range(20)])
+    assert n_pairs == [1]
+
+
 def test_odd_rows(spark):
     passage, long_text = prose(1, 50), prose(2, 100_000)
     expected = [
