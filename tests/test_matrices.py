@@ -1,11 +1,15 @@
 """Counts and vectors that are made a batch at a time, against Spark's cell-by-cell ones."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from paysieve.functions.matrices import as_bytes, take_cells
+from paysieve.models import training
 from paysieve.models.preprocessing import SLOTS_SCHEMA, Preprocessing
 from paysieve.models.stock import stock_preprocessing
-from paysieve.operators.packing import pack
+from paysieve.operators.packing import NUMBERS, pack
 from paysieve.sources.tables import small_table
 from tests.helpers import assert_same_rows
 
@@ -42,3 +46,28 @@ def test_vectors_are_stored_exactly_as_mllib_stores_them(table, preprocessing):
     stock = stock_preprocessing(preprocessing).transform(table)
     own, stock = (dict(rows.select("id", F.unwrap_udt("features")).collect()) for rows in (own, stock))
     assert own == stock and {vector.type for vector in own.values()} == {0, 1}
+
+
+@pytest.mark.parametrize("numeric", [["x", "n", "empty"], []])
+def test_compact_rows_hold_the_same_cells(table, numeric):
+    packed = pack(table, numeric, ["t"], ["id"])
+    compact = packed.compacted()
+    assert_same_rows(compact.number_cells(), packed.number_cells())
+    assert_same_rows(compact.number_counts(), packed.number_counts())
+    assert_same_rows(compact.cells_of(numeric[::-2]), packed.cells_of(numeric[::-2]))
+
+
+def test_no_nan_is_taken_for_null():
+    odd_nan = (np.array([np.nan]).view(np.int64) | 1).view(np.float64).item()
+    ((nan, null),) = take_cells(as_bytes(pa.array([[1.0, 2.0], [odd_nan, None]]))[1:], [0, 1]).to_pylist()
+    assert np.isnan(nan) and null is None
+
+
+def test_training_reads_one_value_for_all_numbers_of_a_row(table, monkeypatch):
+    fit, types = training.fit_preprocessing, {}
+    monkeypatch.setattr(training, "fit_preprocessing", lambda train: types.update(train.rows.dtypes) or fit(train))
+    payments = table.withColumnRenamed("id", "TransactionID").withColumn("isFraud", F.lit(0))
+    data = training.learn_features(payments, F.lit(False))
+    from_arrays = data.preprocessing.vectors(data.preprocessing.pack(payments, ["TransactionID"]))
+    assert types[NUMBERS] == "binary"
+    assert dict(data.train.select("TransactionID", "features").collect()) == dict(from_arrays.collect())
