@@ -69,11 +69,12 @@ class JaccardJoin:
             sets = keep(self._shingle_sets(documents))
             classes = keep(_classes(sets, keep))
             members = keep(self._canopy_members(sets, classes, keep))
-            links = self._bridges(_local_tiles(members), sets).union(classes.select("doc", "representative"))
+            links = self._bridges(_local_tiles(members)).union(classes.select("doc", "representative"))
             components = connected_components(links, keep)
             crowded = members.where("n_parts > 1")
             if crowded.count():
-                links = self._bridges(self._outsider_tiles(keep(with_root(crowded, "doc", components)), keep), sets)
+                tiles = self._outsider_tiles(keep(with_root(crowded.drop("shared"), "doc", components)), keep)
+                links = self._bridges(tiles.join(crowded.select(*KEY, "canopy", "shared"), [*KEY, "canopy"]))
                 components = connected_components(links.union(components), keep)
             labelled = with_root(sets, "doc", components).select(
                 *KEY, F.col("size").alias("n_shingles"), F.nullif("root", F.lit(NO_ID)).alias("component_id")
@@ -98,7 +99,7 @@ class JaccardJoin:
             sets = keep(self._shingle_sets(documents))
             classes = keep(_classes(sets, keep))
             members = keep(self._canopy_members(sets, classes, keep)).withColumn("n_rows", F.col("n_parts"))
-            tiles = _grid(members, members).where("row <= column").join(sets.select(*KEY, "size", "shared"), list(KEY))
+            tiles = _grid(members, members).where("row <= column")
             links = tiles.groupBy("canopy", "row", "column").applyInArrow(join_tile, schema)
             membership = classes.select("doc", "representative").toDF("doc_id", "representative_id").distinct()
             return stage(links.where("left_id != right_id").distinct()), stage(membership)
@@ -135,8 +136,14 @@ class JaccardJoin:
         return judge_by_census(texts, shingles, describe, _SETS, self.block_bytes)
 
     def _canopy_members(self, sets: DataFrame, classes: DataFrame, keep: Stage) -> DataFrame:
-        """One row per distinct set and canopy in which it may have a partner, with the canopy's ``n_parts``."""
-        representatives = sets.join(classes.where("doc = representative"), list(KEY), "left_semi")
+        """One row per distinct set and canopy in which it may have a partner, with the canopy's ``n_parts``.
+
+        The larger a corpus, the more sets share their shingles without resembling any other. ``shared`` is therefore
+        fetched once, here, and later steps move only that of members.
+        """
+        candidates = sets.where("digest IS NOT NULL")
+        chosen = classes.where("doc = representative")
+        representatives = keep(candidates.drop("digest", "shared").join(chosen, list(KEY), "left_semi"))
         # A set enters the band of its own size and those of its smaller partners.
         bands = (F.floor(F.log2(F.greatest(F.floor(F.col("size") * share), F.lit(1)))) for share in (self.threshold, 1))
         banded = representatives.select("doc", "prefix", F.explode(F.sequence(*bands)).alias("band"))
@@ -150,7 +157,8 @@ class JaccardJoin:
         totals = members.groupBy("canopy").agg(F.min("size").alias("min_size"), self._n_parts().alias("n_parts"), hub)
         top, bottom = self._fraction().as_integer_ratio()
         can_link = F.col("n_shared") * (top + bottom) >= (F.col("size") + F.col("min_size")) * top
-        return join_back(members, totals, "canopy", keep).where(can_link).drop("size", "min_size", "rarest")
+        members = join_back(members, totals, "canopy", keep).where(can_link).drop("min_size", "rarest")
+        return members.join(candidates.select(*KEY, "shared"), list(KEY))
 
     def _n_parts(self) -> Column:
         return F.ceil(F.sum(F.greatest("n_shared", F.lit(_MIN_WEIGHT))) / self.tile_shingles).cast("int")
@@ -163,15 +171,14 @@ class JaccardJoin:
         rows = keep(outsiders.groupBy("canopy").agg(self._n_parts().alias("n_rows")))
         return _grid(outsiders.join(rows, "canopy"), crowded.join(rows, "canopy"))
 
-    def _bridges(self, tiles: DataFrame, sets: DataFrame) -> DataFrame:
+    def _bridges(self, tiles: DataFrame) -> DataFrame:
         threshold, n_orders, schema = self._fraction(), self.n_orders, "node long, root long"
         output = arrow_schema(schema)
 
         def connect_tile(rows: pa.Table) -> pa.Table:
             return table_of(list(Tile(rows, threshold, n_orders).bridges(rows["root"].to_numpy())), output)
 
-        loaded = tiles.join(sets.select(*KEY, "size", "shared").where("shared IS NOT NULL"), list(KEY))
-        return loaded.groupBy("canopy", "row", "column").applyInArrow(connect_tile, schema)
+        return tiles.groupBy("canopy", "row", "column").applyInArrow(connect_tile, schema)
 
 
 def _classes(sets: DataFrame, keep: Stage) -> DataFrame:

@@ -1,6 +1,8 @@
 """The Jaccard join and connected components against comparing all pairs."""
 
 import random
+import re
+from contextlib import nullcontext
 from fractions import Fraction
 from itertools import combinations
 
@@ -12,9 +14,9 @@ from paysieve.llm import jaccard
 from paysieve.llm.components import connected_components
 from paysieve.llm.jaccard import JaccardJoin
 from paysieve.llm.jaccard_tiles import Tile
-from paysieve.sources.scratch import workspace
+from paysieve.sources.scratch import stage, workspace
 from paysieve.sources.tables import small_table
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.corpora import clashing_columns_survive, documents, edited, prose, with_clashing_columns, words
 
 
@@ -67,6 +69,20 @@ def test_a_crowd_that_resembles_only_its_original_needs_no_tile_of_all_pairs(spa
     assert n_outsiders == [0]
 
 
+def test_the_shingles_of_sets_outside_all_canopies_are_read_once(spark, monkeypatch):
+    scans = []
+
+    def keep(rows):
+        listed = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(rows))
+        scans.extend(re.findall(r"(\w+)#", columns) for columns in listed)
+        return stage(rows)
+
+    monkeypatch.setattr(jaccard, "workspace", lambda _: nullcontext(keep))
+    rows = documents(spark, [(n, f"{prose(1, 80)} end{n}") for n in range(30)])
+    assert {row.component_id for row in JaccardJoin(tile_shingles=3000).components(rows).collect()} == {0}
+    assert sum("shared" in columns and "canopy" not in columns for columns in scans) == 1
+
+
 def test_pairs_and_membership_hold_every_link(spark):
     sets = {doc_id: shingles(text, 5) for doc_id, text in tangled_corpus()}
     representative = {doc_id: min(other for other in sets if sets[other] == sets[doc_id]) for doc_id in sets}
