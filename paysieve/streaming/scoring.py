@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paysieve.models.answers import ANSWER, REJECTION, answer_records, answer_uploads
 from paysieve.models.store import load_model, load_versioned_model
 from paysieve.operators.conform import accepted
+from paysieve.operators.identity import Unjoined
 from paysieve.operators.uploads import summarize_uploads
 from paysieve.plans.daily import score_load, scoring_columns
 from paysieve.plans.scoring import quarantine
@@ -60,7 +61,7 @@ def start_record_scoring(
 
 
 def retrain_and_swap(
-    running: StreamingQuery, labelled: DataFrame, model_folder: str, restart: Callable[[], StreamingQuery]
+    running: StreamingQuery, labelled: DataFrame | Unjoined, model_folder: str, restart: Callable[[], StreamingQuery]
 ) -> StreamingQuery:
     """Replace the model of a scoring stream with boosted trees trained on ``labelled``.
 
