@@ -13,6 +13,7 @@ from paysieve.models.trees import BoostedTrees
 from paysieve.operators.columns import keep_columns, normalize_names, require_columns
 from paysieve.plans.inputs import joined
 from paysieve.plans.scoring import write_predictions
+from paysieve.session import handling_wide_rows
 from paysieve.sources.scratch import scratch_folder
 from paysieve.sources.tables import read_parquet, small_table
 
@@ -35,7 +36,8 @@ def score_with_imported_model(
     by_source = source.transform(keep_columns(table, dict.fromkeys([KEY, *model.preprocessing.columns])))
     by_source = by_source.withColumn("source_probability", fraud_entry(source.classifier.getProbabilityCol()))
     by_both = model.score(by_source, [KEY, "source_probability"])
-    return write_predictions(by_both.select(KEY, PROBABILITY, "source_probability", prediction()), output)
+    with handling_wide_rows(spark):
+        return write_predictions(by_both.select(KEY, PROBABILITY, "source_probability", prediction()), output)
 
 
 def export_model(spark: SparkSession, model_folder: str, output: str) -> DataFrame:
