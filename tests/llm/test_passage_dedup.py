@@ -161,6 +161,24 @@ def test_holders_of_a_common_line_and_copies_of_a_source_are_not_paired(spark):
     assert n_pairs == [1]
 
 
+def test_a_crowd_behind_unresolved_fragments_is_not_paired_with_itself(spark):
+    texts = [[word for i in range(5) for word in ["again"] * 10 + words(10 * seed + i, 10)] for seed in (1, 2)]
+    texts += [["again"] * size for size in range(90, 60, -1)]
+    n_pairs = []
+    with workspace(spark) as keep:
+
+        def keep_and_count(rows):
+            rows = keep(rows)
+            if "source_variant" in rows.columns:
+                n_pairs.append(rows.count())
+            return rows
+
+        found = PassageDedup()._matches(documents(spark, enumerate(map(" ".join, texts))), keep_and_count).collect()
+    removed = {(row.doc, at) for row in found for at in range(row.start, row.end)}
+    assert removed == {(doc, at) for doc in range(3, len(texts)) for at in range(len(texts[doc]))}
+    assert n_pairs == [3]
+
+
 def test_odd_rows(spark):
     passage, long_text = prose(1, 50), prose(2, 100_000)
     expected = [
