@@ -4,11 +4,16 @@ import random
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from paysieve.llm.chaining import GAP_COST, Anchor, chain, edit_distance, join_all_seeds
+from paysieve.llm import passage_dedup
+from paysieve.llm.chaining import GAP_COST, Anchor, chain, edit_distance, editable_spans, join_all_seeds
+from paysieve.llm.documents import sift
 from paysieve.llm.passage_dedup import PassageDedup
+from paysieve.llm.sketches import may_match, source_sketch, target_sketch
 from paysieve.sources.scratch import workspace
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import clashing_columns_survive, documents, edited, prose, with_clashing_columns, words
@@ -179,6 +184,72 @@ def test_a_crowd_behind_unresolved_fragments_is_not_paired_with_itself(spark):
     assert n_pairs == [3]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(4, 55), max_size=12), st.sets(st.integers(0, 99)), st.integers(1, 4))
+def test_no_allowed_edits_put_a_passage_outside_the_editable_spans(edits, shared_by_chance, width):
+    unspoilt = {20 + at for at in range(61 - width) if not any(at <= edit < at + width for edit in edits)}
+    spans = editable_spans(np.array(sorted(unspoilt | shared_by_chance)), width, 50, 0.2, max_gap=60)
+    assert any(start <= 20 and 80 <= end for start, end in spans)
+
+
+@pytest.fixture
+def n_compared(monkeypatch):
+    """How many pairs of texts each pass compares."""
+    n_pairs, flat_map = [], passage_dedup._flat_map
+
+    def count_and_map(rows, step, schema):
+        if "source_text" in rows.columns:
+            n_pairs.append(rows.count())
+        return flat_map(rows, step, schema)
+
+    monkeypatch.setattr(passage_dedup, "_flat_map", count_and_map)
+    return n_pairs
+
+
+def test_scattered_phrases_are_not_compared_with_their_holders(spark, n_compared):
+    phrases = [words(seed, 5) for seed in range(20)]
+    orders = [random.Random(seed).sample(phrases, 20) for seed in range(10)]
+    texts = [[word for each in order for word in [*each, *[f"own{n}"] * 3]] for n, order in enumerate(orders)]
+    assert_same_rows(matches(spark, [*texts, texts[5]]), [(10, 5, 0, 160, 0, 160, 0)])
+    assert sum(n_compared) == 1
+
+
+def test_a_crowd_that_shares_lines_but_too_few_words_is_not_compared_in_pairs(spark, n_compared):
+    texts = [words(1, 20) + words(seed, 15) + words(2, 20) for seed in range(10, 50)]
+    assert matches(spark, texts) == [] and max(n_compared) < len(texts)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.lists(st.integers(0, 7), min_size=1), st.lists(st.integers(0, 3))), min_size=1))
+def test_screening_passes_the_pairs_with_a_span_of_mostly_shared_words(pairs):
+    targets, sources, expected = [], [], []
+    for marks, source in pairs:
+        target, is_covered = np.array(marks, np.uint64) // 2, np.array(marks) % 2 == 1
+        targets.append(target_sketch(target, is_covered))
+        sources.append(source_sketch(np.array(source, np.uint64)))
+        spans = [slice(start, end) for end in range(len(marks) + 1) for start in range(end - 3)]
+        shared = [np.isin(target[span], source) for span in spans if not is_covered[span].all()]
+        expected.append(any(each[0] and each[-1] and each.mean() >= 0.75 for each in shared))
+    assert may_match(pa.array(targets), pa.array(sources), min_words=4, max_edit_share=0.25).tolist() == expected
+
+
+def test_texts_that_lose_nothing_are_not_joined(spark, monkeypatch):
+    attach, joined = passage_dedup.attach, []
+    monkeypatch.setattr(passage_dedup, "attach", lambda rows, *rest: joined.append(rows) or attach(rows, *rest))
+    texts = [prose(seed % 9, 60) for seed in range(10)]
+    cleaned = PassageDedup().remove(documents(spark, enumerate(texts)))
+    assert_same_rows(cleaned.select("doc_id", "text"), enumerate([*texts[:9], ""]))
+    assert [row.doc_id for rows in joined for row in rows.collect()] == [9]
+
+
+def test_sifting_loses_and_repeats_no_row(spark):
+    wanted, others = [None, -5, 63, 63, 64, 2**40], [-6, 0, 0, 62, 65, 2**41]
+    rows = documents(spark, [(doc_id, "") for doc_id in wanted + others]).select("doc_id")
+    parts = sift(rows, documents(spark, [(doc_id, "") for doc_id in wanted]).select("doc_id"), "doc_id")
+    for part, ids in zip(parts, (wanted, others)):
+        assert_same_rows(part, zip(ids))
+
+
 def test_odd_rows(spark):
     passage, long_text = prose(1, 50), prose(2, 100_000)
     expected = [
